@@ -213,6 +213,22 @@ def hot_pages_report(spark: SparkSession, data_dir: str, n: int = 3) -> DataFram
     return ranking_report(hot_pages(spark, data_dir, n), "window_end", "url")
 
 
+HOT_PAGES_REPORT_SQL = (
+    "WITH "
+    + _LATENESS_CTE
+    + """,
+x AS (SELECT url, e FROM c, LATERAL (SELECT unnest(range(lo, hi + 1)) AS e) WHERE hi >= lo),
+k AS (SELECT e, url, count(*) AS cnt FROM x GROUP BY e, url),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY cnt DESC, url) AS rk FROM k)
+SELECT to_timestamp(e * 5) AS window_end,
+       'Time: ' || strftime(to_timestamp(e * 5) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('Top' || rk || ': url = ' || url || ' count = ' || cnt, chr(10) ORDER BY rk)
+       || chr(10) || repeat('=', 27) || chr(10) || chr(10) AS report
+FROM ranked WHERE rk <= 3 GROUP BY e
+"""
+)
+
+
 def hot_client_ips(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Top ``n`` client IPs per sliding page window (every hit counts), to spot crawlers."""
     hits = parse_access_log(spark, data_dir).select("ip", "ts")

@@ -28,9 +28,12 @@ from tidemark.operators.distinct import (
 from tidemark.operators.ranking import ranking_report, top_n_by_count
 from tidemark.operators.windows import sliding_agg, sliding_count, tumbling_agg
 from tidemark.session import use_utc
-from tidemark.sources.tables import read_table
+from tidemark.sources.sinks import VERSION_COL, read_latest, upsert_by_key, write_versioned
+from tidemark.operators.ordering import scan_sum
+from tidemark.sources.tables import read_table, with_file_order
 
 PAGE_VIEW = "pv"
+ARRIVAL_BLOCK_ROWS = 1 << 20
 
 
 def page_view_rows(df: DataFrame) -> DataFrame:
@@ -241,6 +244,100 @@ SELECT view_date, CAST(rk AS INTEGER) AS rank, item_id, cnt FROM r WHERE rk <= 1
 """
 
 
+def running_visitors(pv: DataFrame, size: str = "1 hour",
+                     block_rows: int = ARRIVAL_BLOCK_ROWS) -> DataFrame:
+    """After every page view, in arrival order, the distinct viewers of its hour so far.
+
+    ``pv`` carries ``source_file`` and ``row_index`` (arrival order). A row
+    adds one when it is the first arrival of its (hour, user); the revised
+    count is the running sum of those flags within the hour, computed in
+    blocks of arrivals so that a busy hour is spread over many tasks.
+    """
+    hour = F.window("ts", size).end.alias("window_end")
+    order = F.struct(F.col("source_file"), F.col("row_index"))
+    rows = pv.select(hour, "user_id", "source_file", "row_index", order.alias("_arrival"))
+    first = rows.groupBy("window_end", "user_id").agg(F.min("_arrival").alias("_first"))
+    flagged = rows.join(first, ["window_end", "user_id"]).withColumn(
+        "_new", (F.col("_arrival") == F.col("_first")).cast("long")
+    )
+    block = F.struct(F.col("source_file"), F.floor(F.col("row_index") / F.lit(block_rows)))
+    scanned = scan_sum(flagged, ["window_end"], block, ["source_file", "row_index"], F.col("_new"), "uv")
+    return scanned.select("window_end", "source_file", "row_index", "user_id", "uv")
+
+
+def unique_visitors_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A revised distinct-viewer count of the current hour after each arriving page view."""
+    pv = page_view_rows(with_file_order(_behavior(spark, data_dir)))
+    return running_visitors(pv)
+
+
+# --------------------------------------------------------------------------
+# Incremental exact hourly visitors in a keyed table
+# --------------------------------------------------------------------------
+
+def _hour_index(ts: str = "ts") -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("long")
+
+
+def merge_uv_increment(spark: SparkSession, increment: DataFrame, state_path: str,
+                       result_path: str, number: int) -> None:
+    """Merge increment ``number`` of the feed into the exact hourly visitor table.
+
+    State is the set of (hour, user) pairs seen so far, one folder per
+    increment. New pairs are the increment's pairs missing from earlier
+    increments of the same hours (the join prunes to the hours touched);
+    each touched hour's count grows by its new pairs and is upserted as
+    version ``number`` of the keyed result table. Re-running an increment
+    rewrites the same folders, so a retry never double counts.
+    """
+    pairs = page_view_rows(increment).select(_hour_index().alias("hour"), "user_id").distinct()
+    touched = pairs.select("hour").distinct()
+    try:
+        seen = spark.read.parquet(state_path).where(F.col("increment") < number)
+        seen = seen.join(touched, "hour", "left_semi").select("hour", "user_id")
+        new_pairs = pairs.join(seen, ["hour", "user_id"], "left_anti")
+    except Exception:
+        new_pairs = pairs
+    (
+        new_pairs.withColumn("increment", F.lit(number))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("increment")
+        .parquet(state_path)
+    )
+    added = (
+        spark.read.parquet(state_path)
+        .where(F.col("increment") == number)
+        .groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("_added"))
+    )
+    try:
+        current = _latest_before(spark, result_path, number)
+    except Exception:
+        current = None
+    hours = added.select(
+        "hour", F.timestamp_micros((F.col("hour") + 1) * F.lit(3_600_000_000)).alias("window_end"), "_added"
+    )
+    if current is not None:
+        hours = hours.join(current, "window_end", "left")
+        uv = F.coalesce(F.col("uv"), F.lit(0)) + F.col("_added")
+    else:
+        uv = F.col("_added")
+    updates = hours.select("window_end", uv.cast("long").alias("uv"))
+    write_versioned(updates, result_path, number)
+
+
+def _latest_before(spark: SparkSession, path: str, number: int) -> DataFrame:
+    log = spark.read.parquet(path).where(F.col(VERSION_COL) < number)
+    latest = log.groupBy("window_end").agg(F.max_by("uv", VERSION_COL).alias("uv"))
+    return latest
+
+
+def hourly_visitor_table(spark: SparkSession, result_path: str) -> DataFrame:
+    """Current rows of the keyed hourly visitor table: ``window_end, uv``."""
+    return read_latest(spark, result_path, ["window_end"]).select("window_end", "uv")
+
+
 # --------------------------------------------------------------------------
 # Bitmap visitors
 # --------------------------------------------------------------------------
@@ -251,12 +348,33 @@ def user_bitmap_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.select("user_id", id_bit(F.col("user_id")).alias("bit"))
 
 
+USER_BIT_POSITIONS_SQL = """
+SELECT user_id,
+       list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: ascii(c)::BIGINT),
+                   lambda h, c: (55 * h + c) % 1073741824, 0::BIGINT) AS bit
+FROM (SELECT DISTINCT user_id FROM user_behavior)
+"""
+
+
 def unique_visitors_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct 2^30-bitmap positions of viewing users per hour."""
     pv = page_view_rows(_behavior(spark, data_dir)).select("user_id", "ts")
     return window_distinct_bitmap(pv, "ts", "1 hour", "user_id", "uv").select("window_end", "uv")
 
 
+BITMAP_VISITORS_PER_HOUR_SQL = """
+WITH u AS (SELECT DISTINCT user_id, epoch_us(ts) // 3600000000 AS h FROM user_behavior WHERE behavior = 'pv'),
+b AS (SELECT h, list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: ascii(c)::BIGINT),
+                            lambda x, c: (55 * x + c) % 1073741824, 0::BIGINT) AS bit FROM u)
+SELECT to_timestamp((h + 1) * 3600) AS window_end, count(DISTINCT bit) AS uv FROM b GROUP BY h
+"""
+
+
+def write_bitmap_visitors(spark: SparkSession, data_dir: str, path: str) -> int:
+    """Upsert the hourly bitmap visitor counts into the keyed table at ``path``."""
+    return upsert_by_key(spark, unique_visitors_bitmap(spark, data_dir), path, ["window_end"])
+
+
 # --------------------------------------------------------------------------
 # Text lines of the feed
 # --------------------------------------------------------------------------

@@ -8,6 +8,7 @@ without inference (a streaming file source needs an explicit schema).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 USER_BEHAVIOR = T.StructType(
@@ -97,3 +98,16 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(table_path(data_dir, name))
+
+
+def with_file_order(df: DataFrame) -> DataFrame:
+    """Add ``source_file`` and ``row_index``: where each row sits in the files it was read from.
+
+    For a feed landed as files, (source_file, row_index) is its arrival
+    order. Must be applied to a DataFrame read straight from Parquet files.
+    """
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.row_index").alias("row_index"),
+    )
