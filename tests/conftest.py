@@ -36,6 +36,7 @@ def spark():
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -140,3 +141,34 @@ def assert_same_rows(df, data_dir: str, sql: str, float_tol: float = 1e-6):
             f"only in spark {only_s}; only in sql {only_d}"
         )
     assert sum(s.values()) > 0, "no rows"
+
+
+def assert_same_table(df, data_dir: str, sql: str, digits: int = 6):
+    """Like ``assert_same_rows`` for large results: Spark writes Parquet, DuckDB diffs it.
+
+    Both sides are compared as multisets with ``EXCEPT ALL``; doubles are
+    rounded to ``digits`` places first.
+    """
+    import duckdb
+
+    out = os.path.join(tempfile.mkdtemp(prefix="tidemark-cmp-"), "result")
+    df.write.parquet(out)
+    doubles = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    cols = ", ".join(
+        f"round({c}, {digits}) AS {c}" if c in doubles else c for c in df.columns
+    )
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    con.execute(f"CREATE VIEW spark_out AS SELECT {cols} FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE VIEW sql_out AS SELECT {cols} FROM ({sql})")
+    sql_cols = [d[0] for d in con.execute("SELECT * FROM sql_out LIMIT 0").description]
+    assert sql_cols == df.columns, f"columns differ: {df.columns} vs {sql_cols}"
+    only_spark = con.execute("SELECT * FROM (SELECT * FROM spark_out EXCEPT ALL SELECT * FROM sql_out) LIMIT 5").fetchall()
+    only_sql = con.execute("SELECT * FROM (SELECT * FROM sql_out EXCEPT ALL SELECT * FROM spark_out) LIMIT 5").fetchall()
+    n = con.execute("SELECT count(*) FROM spark_out").fetchone()[0]
+    assert not only_spark and not only_sql, f"rows differ; only in spark {only_spark}; only in sql {only_sql}"
+    return n
