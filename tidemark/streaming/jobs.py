@@ -24,6 +24,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.hashing import id_bit
@@ -100,9 +101,16 @@ def for_each_batch(
     return _trigger(writer, available_now).start()
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by ``for_each_batch``, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH_COL)
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All rows written by ``for_each_batch``, without the batch column.
+
+    With ``schema`` (the table's columns, without ``batch_id``) a table that
+    got no rows yet reads as empty instead of failing.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())]))
+    return reader.parquet(path).drop(BATCH_COL)
 
 
 def read_keyed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
