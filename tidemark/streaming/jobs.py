@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.hashing import id_bit
 from tidemark.operators.ranking import top_n_by_count
+from tidemark.operators.windows import duration_us
+from tidemark.plans import access
 from tidemark.plans.behavior import page_view_rows
 from tidemark.plans.market import TOTAL, counted_events
 from tidemark.session import use_utc
@@ -291,6 +294,194 @@ def marketing_total(spark: SparkSession, source_dir: str, out: str, checkpoint:
     return append_to_table(labelled, out, checkpoint, available_now=available_now)
 
 
+# --------------------------------------------------------------------------
+# Hot pages with revisions for late hits
+# --------------------------------------------------------------------------
+
+# Disorder (1 s) plus allowed lateness (1 min): a page window stops counting
+# hits once the largest event time seen is this far past its end.
+PAGE_LATENESS = "61 seconds"
+RANKING_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("cnt", T.LongType()),
+        T.StructField("window_hour", T.LongType()),
+        T.StructField(BATCH_COL, T.LongType()),
+    ]
+)
+PROGRESS_SCHEMA = T.StructType([T.StructField("max_ts_us", T.LongType())])
+
+
+def _hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    lines = stream_table(spark, source_dir, "access_log", max_files_per_trigger=1)
+    return access.parse_hits(lines).select(*access.HIT_COLUMNS)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def _hour_of(ts: str) -> Column:
+    """Hours since 1970-01-01 00:00 UTC, the partition of a window in the rankings table."""
+    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(3600))
+
+
+def revise_rankings(batch: DataFrame, previous: DataFrame, n: int) -> DataFrame:
+    """New top ``n`` per window from its previous top ``n`` and the counts that changed.
+
+    Counts only grow. A URL that did not change and was outside the
+    previous top ``n`` still has ``n`` URLs ahead of it (their counts can
+    only have risen), so the previous top ``n`` plus the changed URLs, at
+    their new counts, hold the new top ``n``. Only windows present in
+    ``batch`` are ranked.
+    """
+    windows = batch.select("window_end").distinct()
+    candidates = (
+        previous.select("window_start", "window_end", "url", "cnt")
+        .join(windows, "window_end", "left_semi")
+        .unionByName(batch.select("window_start", "window_end", "url", "cnt"))
+        .groupBy("window_start", "window_end", "url")
+        .agg(F.max("cnt").alias("cnt"))
+    )
+    ranked = top_n_by_count(candidates, "window_end", "url", n)
+    return ranked.select(
+        "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "url", "cnt"
+    )
+
+
+def hot_pages(spark: SparkSession, source_dir: str, out: str, checkpoint: str, n: int = 3,
+              available_now: bool = True) -> list[StreamingQuery]:
+    """Top ``n`` URLs per 10 minute window sliding by 5 s, revised as late hits arrive.
+
+    Two queries over the access log folder, each with its own checkpoint:
+
+    * ``out/rankings``: hits per (window, url) are an update-mode
+      aggregation with a 61 s watermark, so a hit still counts in every
+      window whose end is less than 61 s behind the largest event time of
+      earlier micro-batches; Spark drops it from older windows and evicts
+      their state. Each micro-batch re-ranks the windows it changed (see
+      ``revise_rankings``) and writes them under ``window_hour`` (the hour
+      of ``window_end`` since 1970, so reading the previous ranking of a window only
+      lists a few hour folders) and ``batch_id``. ``read_rankings`` gives
+      the latest ranking per window.
+    * ``out/too_late``: hits whose last window is already past the same
+      watermark, i.e. that count nowhere, as a side table. The largest event
+      time up to each micro-batch is kept in ``out/progress`` (one row per
+      micro-batch, replaced on replay), so each micro-batch reads one row.
+    """
+    hits = _hits(spark, source_dir)
+    counts = (
+        hits.withWatermark("ts", PAGE_LATENESS)
+        .groupBy(F.window("ts", access.PAGE_WINDOW, access.PAGE_SLIDE).alias("w"), "url")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .select(*_window_cols(), "url", "cnt")
+    )
+    rankings = f"{out}/rankings"
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            hours = [r[0] for r in batch.select(_hour_of("window_end")).distinct().collect()]
+            if not hours:
+                return
+            seen = _read_or_empty(batch.sparkSession, rankings, RANKING_SCHEMA).where(
+                F.col("window_hour").isin(hours)
+            )
+            latest = seen.groupBy("window_end", "rank").agg(
+                F.max_by(F.struct("window_start", "url", "cnt"), F.col(BATCH_COL)).alias("_r")
+            )
+            previous = latest.select("window_end", "_r.window_start", "_r.url", "_r.cnt")
+            revised = revise_rankings(batch, previous, n)
+            (
+                revised.withColumn("window_hour", _hour_of("window_end"))
+                .withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("window_hour", BATCH_COL)
+                .parquet(rankings)
+            )
+        finally:
+            batch.unpersist()
+
+    ranking_query = _trigger(
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoint}/rankings")
+        .foreachBatch(revise),
+        available_now,
+    ).start()
+
+    progress, too_late = f"{out}/progress", f"{out}/too_late"
+    size_us, slide_us = duration_us(access.PAGE_WINDOW), duration_us(access.PAGE_SLIDE)
+    lateness_us = duration_us(PAGE_LATENESS)
+
+    def split_off(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            session = batch.sparkSession
+            before = None
+            if batch_id > 0:
+                row = _read_or_empty(session, f"{progress}/{BATCH_COL}={batch_id - 1}",
+                                     PROGRESS_SCHEMA).first()
+                before = row[0] if row else None
+            if before is not None:
+                wm_us = F.lit(before - lateness_us)
+                last_end_us = (
+                    F.floor(F.unix_micros("ts") / F.lit(slide_us)) * F.lit(slide_us) + F.lit(size_us)
+                )
+                write_batch(batch.where(last_end_us <= wm_us), too_late, batch_id)
+            newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+            known = [t for t in (before, newest) if t is not None]
+            running = max(known) if known else None
+            (
+                session.createDataFrame([(running,)], PROGRESS_SCHEMA)
+                .coalesce(1)
+                .write.mode("overwrite")
+                .parquet(f"{progress}/{BATCH_COL}={batch_id}")
+            )
+        finally:
+            batch.unpersist()
+
+    side_query = _trigger(
+        hits.writeStream.option("checkpointLocation", f"{checkpoint}/too_late").foreachBatch(split_off),
+        available_now,
+    ).start()
+    return [ranking_query, side_query]
+
+
+def read_rankings(spark: SparkSession, out: str) -> DataFrame:
+    """Latest ranking of every window written by ``hot_pages``."""
+    seen = spark.read.schema(RANKING_SCHEMA).parquet(f"{out}/rankings")
+    latest = seen.groupBy("window_end", "rank").agg(
+        F.max_by(F.struct("window_start", "url", "cnt"), F.col(BATCH_COL)).alias("_r")
+    )
+    return latest.select("_r.window_start", "window_end", "rank", "_r.url", "_r.cnt")
+
+
+def read_too_late(spark: SparkSession, out: str) -> DataFrame:
+    """Hits split off by ``hot_pages`` because they count in no window."""
+    schema = T.StructType(
+        [
+            T.StructField("line_no", T.LongType()),
+            T.StructField("ip", T.StringType()),
+            T.StructField("user_id", T.StringType()),
+            T.StructField("ts", T.TimestampType()),
+            T.StructField("method", T.StringType()),
+            T.StructField("url", T.StringType()),
+        ]
+    )
+    return read_batches(spark, f"{out}/too_late", schema)
+
+
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery], timeout: float | None = None) -> None:
     """Wait for draining queries to stop, re-raising a failure."""
     qs = [queries] if isinstance(queries, StreamingQuery) else list(queries)
