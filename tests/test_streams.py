@@ -77,3 +77,65 @@ def test_revise_rankings_keeps_unchanged_leaders(spark):
     changed = spark.createDataFrame([(s, e, "/w", 4), (s, e, "/z", 6)], cols)
     got = [tuple(r) for r in jobs.revise_rankings(changed, previous, 3).orderBy("rank").collect()]
     assert got == [(s, e, 1, "/z", 6), (s, e, 2, "/x", 5), (s, e, 3, "/w", 4)]
+
+
+# Clicks made up for the test: one (user, ad, day) goes over a cap of 3 with
+# ties, a repeated row, a null city and a late arrival after a restart.
+CAP_FIRST = [
+    (1, 7, "P", "c", "2025-06-02T10:00:05"),
+    (1, 7, "P", None, "2025-06-02T10:00:05"),
+    (1, 7, "P", "c", "2025-06-02T10:00:05"),
+    (2, 7, "Q", "x", "2025-06-02T10:01:00"),
+    (1, 8, "P", "c", "2025-06-02T10:02:00"),
+]
+CAP_SECOND = [
+    # Late but within the disorder bound: sorts first on its province.
+    (1, 7, "O", "z", "2025-06-02T10:00:05"),
+    (1, 7, "P", "d", "2025-06-02T10:00:06"),
+    (1, 7, "P", "c", "2025-06-02T10:03:00"),
+    # The next UTC day counts afresh.
+    (1, 7, "P", "a", "2025-06-03T00:00:01"),
+]
+# Far-future markers move the watermark past every click above.
+CAP_MARKERS = [
+    (-1, -1, "marker", None, "2100-01-01T00:00:00"),
+    (-1, -1, "marker", None, "2100-01-03T00:00:00"),
+]
+
+
+def _clicks(spark, rows):
+    typed = [(u, a, p, c, dt.datetime.fromisoformat(t)) for u, a, p, c, t in rows]
+    return spark.createDataFrame(typed, SCHEMAS["ad_clicks"])
+
+
+def test_capped_click_stream_matches_the_batch_cap(spark, scratch_dir):
+    from tidemark.plans import ads
+    from tidemark.streaming import stateful
+
+    src, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+
+    def land(rows):
+        _clicks(spark, rows).coalesce(1).write.mode("append").parquet(table_path(src, "ad_clicks"))
+
+    def run():
+        jobs.await_all(stateful.capped_clicks(spark, src, out, ckpt, cap=3, buckets=2))
+
+    land(CAP_FIRST)
+    run()
+    land(CAP_SECOND)
+    land(CAP_MARKERS)
+    run()
+
+    got = spark.read.parquet(out).where("user_id <> -1")
+    fields = ["user_id", "ad_id", "province", "city", "ts"]
+    clicks = _clicks(spark, CAP_FIRST + CAP_SECOND)
+    passed = sorted((tuple(r) for r in got.where("kind = 'click'").select(*fields).collect()), key=repr)
+    expected_passed = (tuple(r) for r in ads.cap_clicks(clicks, 3).select(*fields).collect())
+    assert passed == sorted(expected_passed, key=repr)
+    assert len(passed) == 6
+    assert (1, 7, "P", None, dt.datetime(2025, 6, 2, 10, 0, 5)) in passed
+
+    warnings = [tuple(r) for r in got.where("kind = 'warning'").select(*fields, "msg").collect()]
+    assert warnings == [(1, 7, "P", "c", dt.datetime(2025, 6, 2, 10, 0, 5), ads.blacklist_message(3))]
+    expected = ads.blacklist_warnings(clicks, 3).select("user_id", "ad_id", "ts").collect()
+    assert [(w[0], w[1], w[4]) for w in warnings] == [tuple(r) for r in expected]
