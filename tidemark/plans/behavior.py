@@ -1,8 +1,9 @@
 """Jobs over the shop behaviour feed (``user_behavior``).
 
 Trending items and categories over sliding hours, hourly and daily page
-views, exact / bitmap / approximate unique visitors, and the text-line form
-of the feed (publish and parse). A *page view* is a row whose ``behavior``
+views, exact / bitmap / approximate unique visitors, the daily conversion
+funnel and browsing sessions, and the text-line form of the feed (publish
+and parse). A *page view* is a row whose ``behavior``
 is exactly ``'pv'``: case and white space matter, null never counts.
 Repeated and late rows count like any other.
 
@@ -15,7 +16,7 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import id_bit
@@ -26,7 +27,7 @@ from tidemark.operators.distinct import (
     window_distinct_bitmap,
 )
 from tidemark.operators.ranking import ranking_report, top_n_by_count
-from tidemark.operators.windows import sliding_agg, sliding_count, tumbling_agg
+from tidemark.operators.windows import duration_us, sliding_agg, sliding_count, tumbling_agg
 from tidemark.session import use_utc
 from tidemark.sources.sinks import VERSION_COL, read_latest, upsert_by_key, write_versioned
 from tidemark.operators.ordering import scan_sum
@@ -460,3 +461,108 @@ def parse_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSED_BEHAVIOR_LINES_SQL = """
 SELECT user_id, item_id, category_id, behavior, ts FROM user_behavior
 """
+
+
+# --------------------------------------------------------------------------
+# Shopper journeys: daily conversion funnel and browsing sessions
+# --------------------------------------------------------------------------
+
+FUNNEL_STEPS = {"pv": "viewers", "cart": "carters", "fav": "favouriters", "buy": "buyers"}
+
+
+def conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per UTC day and category who viewed, carted, favourited and bought.
+
+    Behaviors count only as exactly ``pv``, ``cart``, ``fav`` and ``buy``;
+    a null category is a group of its own. ``view_to_buy`` is buyers over
+    viewers (null without viewers). One ``distinct`` on (day, category,
+    behavior, user) serves all four counts, so there is a single distinct
+    aggregation instead of four, and a hot category spreads over its users.
+    """
+    steps = (
+        _behavior(spark, data_dir)
+        .where(F.col("behavior").isin(*FUNNEL_STEPS))
+        .select(F.to_date("ts").alias("event_date"), "category_id", "behavior", "user_id")
+        .distinct()
+    )
+    counts = [
+        F.count(F.when(F.col("behavior") == F.lit(step), F.lit(1))).alias(name)
+        for step, name in FUNNEL_STEPS.items()
+    ]
+    funnel = steps.groupBy("event_date", "category_id").agg(*counts)
+    rate = F.when(F.col("viewers") > 0, F.col("buyers") / F.col("viewers"))
+    return funnel.select("event_date", "category_id", *FUNNEL_STEPS.values(), rate.alias("view_to_buy"))
+
+
+CONVERSION_FUNNEL_DAILY_SQL = """
+WITH s AS (SELECT DISTINCT CAST(to_timestamp(epoch_us(ts) // 86400000000 * 86400) AT TIME ZONE 'UTC' AS DATE)
+                           AS event_date, category_id, behavior, user_id
+           FROM user_behavior WHERE behavior IN ('pv', 'cart', 'fav', 'buy')),
+f AS (SELECT event_date, category_id,
+             count(*) FILTER (WHERE behavior = 'pv') AS viewers,
+             count(*) FILTER (WHERE behavior = 'cart') AS carters,
+             count(*) FILTER (WHERE behavior = 'fav') AS favouriters,
+             count(*) FILTER (WHERE behavior = 'buy') AS buyers
+      FROM s GROUP BY 1, 2)
+SELECT *, CASE WHEN viewers > 0 THEN buyers / viewers END AS view_to_buy FROM f
+"""
+
+SESSION_GAP = "30 minutes"
+
+
+def item_view_sessions(spark: SparkSession, data_dir: str, gap: str = SESSION_GAP) -> DataFrame:
+    """Page-view sessions per user: a pause of ``gap`` or more starts a new session.
+
+    Returns ``user_id, session_start, session_end`` (first and last view),
+    ``views`` and ``items`` (distinct items viewed). Repeated rows count as
+    views. Two views in one tile of ``gap`` length are less than ``gap``
+    apart, so a session can only break between a user's non-empty tiles:
+    views are first summarised per (user, tile) with partial aggregation, and
+    the ordered gap check runs over those summaries. A user's ordered work is
+    one row per active tile, bounded by time, not by the user's volume; the
+    distinct items are counted per (user, tile, item) and joined to the
+    sessions on (user, tile).
+    """
+    gap_us = duration_us(gap)
+    pv = page_view_rows(_behavior(spark, data_dir)).select(
+        "user_id", "item_id", F.unix_micros("ts").alias("us")
+    )
+    pv = pv.withColumn("tile", F.floor(F.col("us") / F.lit(gap_us)).cast("long"))
+    tiles = pv.groupBy("user_id", "tile").agg(
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).alias("views")
+    )
+    w = Window.partitionBy("user_id").orderBy("tile")
+    starts = F.coalesce(F.col("first_us") - F.lag("last_us").over(w) >= F.lit(gap_us), F.lit(True))
+    numbered = tiles.withColumn("_new", starts.cast("int")).withColumn(
+        "session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    sessions = numbered.groupBy("user_id", "session").agg(
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("views").alias("views")
+    )
+    tile_session = numbered.select("user_id", "tile", "session")
+    items = (
+        pv.select("user_id", "tile", "item_id").distinct()
+        .join(tile_session, ["user_id", "tile"])
+        .groupBy("user_id", "session").agg(F.count_distinct("item_id").alias("items"))
+    )
+    return sessions.join(items, ["user_id", "session"]).select(
+        "user_id",
+        F.timestamp_micros("first_us").alias("session_start"),
+        F.timestamp_micros("last_us").alias("session_end"),
+        "views",
+        "items",
+    )
+
+
+ITEM_VIEW_SESSIONS_SQL = """
+WITH pv AS (SELECT user_id, item_id, ts,
+                   lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev
+            FROM user_behavior WHERE behavior = 'pv'),
+f AS (SELECT *, CASE WHEN prev IS NULL OR ts - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM pv),
+n AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY ts, new DESC ROWS UNBOUNDED PRECEDING) AS session
+      FROM f)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end,
+       count(*) AS views, count(DISTINCT item_id) AS items
+FROM n GROUP BY user_id, session
+"""
