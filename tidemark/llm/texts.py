@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from tidemark.session import work_dir
+
 SLICE_BYTES = 2 << 20
 """Text bytes handled at once; a single longer document makes a slice of its own."""
 
@@ -61,6 +63,18 @@ def map_texts(
     return df.select(*{text_col: 0, **dict.fromkeys(kept, 0)}).mapInArrow(run, schema)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Cuts the lineage: later steps survive lost executors without repeating earlier
+    ones, and several readers see the same rows. The tables stay until the folder is
+    cleaned, as results may still be read from them.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hash_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, picked by a hash of the id: the same ones each time."""
     total, cells = df.count(), 1 << 30
