@@ -29,7 +29,7 @@ LENGTH, ANCHOR = 50, 24
 STEPS = LENGTH - ANCHOR + 1
 """Anchors to choose from in a window, and so the most windows in a row with one anchor."""
 AROUND = LENGTH + STEPS - 1
-ANCHORS_HELD, SUFFIXES_HELD = 3_000_000, 250_000
+HASHES_HELD, SUFFIXES_HELD = 3_000_000, 250_000
 BITMAP_BITS = 27
 _TAIL = 1 + 8 + 8 + 4  # length, document, row, position
 
@@ -59,10 +59,18 @@ def anchored_windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     return starts[first], starts[last], hashes[at[first]]
 
 
-def _shared_anchors(texts: DataFrame, buckets_log2: int) -> np.ndarray:
-    """Bitmap over anchor hashes that occur in more than one document.
+def _anchors_by_document(batches) -> Iterator[np.ndarray]:
+    for part in slices(batches, "text"):
+        data, bounds = text_bytes(part.column("text"))
+        starts, _, anchors = anchored_windows(data, bounds)
+        edges = np.searchsorted(starts, bounds).tolist()
+        yield from (np.unique(anchors[a:b]) for a, b in zip(edges, edges[1:]) if a < b)
 
-    Its size is fixed. Once very many anchors are shared it lets others through too,
+
+def _shared_hashes(rows: DataFrame, hashes_of, buckets_log2: int) -> np.ndarray:
+    """Bitmap over hashes that ``hashes_of`` yields for more than one document.
+
+    Its size is fixed. Once very many hashes are shared it lets others through too,
     which costs time but changes no result.
     """
     low = np.uint64((1 << 32) - 1)
@@ -71,25 +79,19 @@ def _shared_anchors(texts: DataFrame, buckets_log2: int) -> np.ndarray:
         held, size = [], 0
 
         def flush():
-            anchors = np.sort(np.concatenate(held))
-            keep = np.ones(len(anchors), bool)
-            keep[2:] = anchors[2:] != anchors[:-2]  # two tell as much as more
-            anchors = anchors[keep]
-            cuts = np.searchsorted(anchors >> np.uint64(32), np.arange((1 << buckets_log2) + 1, dtype=np.uint64))
+            hashes = np.sort(np.concatenate(held) >> np.uint64(32 - buckets_log2))
+            keep = np.ones(len(hashes), bool)
+            keep[2:] = hashes[2:] != hashes[:-2]  # two tell as much as more
+            hashes = hashes[keep]
+            cuts = np.searchsorted(hashes >> np.uint64(32), np.arange((1 << buckets_log2) + 1, dtype=np.uint64))
             full = np.flatnonzero(np.diff(cuts)).tolist()
-            parts = [(anchors[cuts[b] : cuts[b + 1]] & low).astype(np.uint32).tobytes() for b in full]
-            return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(parts, pa.binary())], names=["bucket", "anchors"])
+            parts = [(hashes[cuts[b] : cuts[b + 1]] & low).astype(np.uint32).tobytes() for b in full]
+            return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(parts, pa.binary())], names=["bucket", "hashes"])
 
-        for part in slices(batches, "text"):
-            data, bounds = text_bytes(part.column("text"))
-            starts, _, anchors = anchored_windows(data, bounds)
-            anchors = anchors >> np.uint64(32 - buckets_log2)
-            edges = np.searchsorted(starts, bounds).tolist()
-            for a, b in zip(edges, edges[1:]):
-                if a < b:
-                    held.append(np.unique(anchors[a:b]))
-                    size += len(held[-1])
-            if size >= ANCHORS_HELD:
+        for hashes in hashes_of(batches):
+            held.append(hashes)
+            size += len(hashes)
+            if size >= HASHES_HELD:
                 yield flush()
                 held, size = [], 0
         if held:
@@ -98,18 +100,23 @@ def _shared_anchors(texts: DataFrame, buckets_log2: int) -> np.ndarray:
     part_bits = BITMAP_BITS - buckets_log2
 
     def shared(key, table):
-        anchors = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("anchors").to_pylist()]))
+        hashes = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("hashes").to_pylist()]))
         bits = np.zeros(1 << part_bits, bool)
-        bits[anchors[1:][anchors[1:] == anchors[:-1]] >> np.uint32(32 - part_bits)] = True
+        bits[hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint32(32 - part_bits)] = True
         return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
     bitmap = np.zeros((1 << buckets_log2, (1 << part_bits) // 8), np.uint8)
-    found = texts.select("text").mapInArrow(run, "bucket int, anchors binary").groupBy("bucket")
+    found = rows.mapInArrow(run, "bucket int, hashes binary").groupBy("bucket")
     for r in found.applyInArrow(shared, "bucket int, bits binary").collect():  # BITMAP_BITS / 8 bytes in all
         bitmap[r.bucket] = np.frombuffer(r.bits, np.uint8)
     return bitmap.ravel()
 
 
+def _may_be_shared(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = (hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+    return bitmap[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
+
+
 def _records(groups, data, starts, lengths, docs, rows, places, width: int) -> np.ndarray:
     """One row of bytes per suffix: group, text, its length, document, row, position. Sorting them sorts by all."""
     made = np.zeros((len(starts), 8 + width + _TAIL), np.uint8)
@@ -156,7 +163,7 @@ def _sorted_runs(records: np.ndarray, width: int, buckets: int) -> Iterator[pa.R
     covered = (records[:, 9 + width : 17 + width] != records[owner, 9 + width : 17 + width]).any(axis=1)
     if covered.any():
         rows, starts, ends = _spans(records[covered], width)
-        yield _row(rows=rows.tobytes(), starts=starts.tobytes(), ends=ends.tobytes())
+        yield _row(bucket=int(rows[0] % buckets), rows=rows.tobytes(), starts=starts.tobytes(), ends=ends.tobytes())
     records = records[~covered]
     bucket = mix(np.ascontiguousarray(records[:, :8]).view(">u8").ravel().astype(np.uint64)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
@@ -206,7 +213,7 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]], size: int) -> Iterator[t
         a, b = winners[2 * node], winners[2 * node + 1]
         winners[node], losers[node] = (a, b) if beats(a, b) else (b, a)
     best = winners[1] if count > 1 else 0
-    while known[best] >= 0:
+    while count and known[best] >= 0:
         yield known[best], record[best]
         known[best], record[best] = next(runs[best], ended)
         node = (best + count) >> 1
@@ -226,7 +233,8 @@ def _merge(runs: DataFrame, width: int, split: bool) -> DataFrame:
     text_end, doc_end = 9 + width, 17 + width
 
     def run(key, table):
-        sources = [_decode(s, r, size) for s, r in zip(table.column("shared").to_pylist(), table.column("rest").to_pylist())]
+        coded = zip(table.column("shared").to_pylist(), table.column("rest").to_pylist())
+        sources = [_decode(s, r, size) for s, r in coded if s]
         covered, opened, waiting = [], [], []
         several = in_first = False
         for same, record in merge_runs(sources, size):
@@ -242,39 +250,56 @@ def _merge(runs: DataFrame, width: int, split: bool) -> DataFrame:
             elif split:
                 (opened if several else waiting).append(record)
         spans = _spans(np.frombuffer(b"".join(covered), np.uint8).reshape(-1, size), width)
-        return pa.Table.from_batches([_row(rows=spans[0].tobytes(), starts=spans[1].tobytes(), ends=spans[2].tobytes(), open=b"".join(opened))])
+        settled = [b"".join([v.tobytes(), *filter(None, table.column(n).to_pylist())]) for n, v in zip(("rows", "starts", "ends"), spans)]
+        return pa.Table.from_batches([_row(rows=settled[0], starts=settled[1], ends=settled[2], open=b"".join(opened))])
 
-    return runs.where("bucket is not null").select("bucket", "shared", "rest").groupBy("bucket").applyInArrow(run, _OUT)
+    return runs.groupBy("bucket").applyInArrow(run, _OUT)
 
 
-def _single_windows(merged: DataFrame, buckets: int) -> DataFrame:
-    """Runs of the single windows in records that were left open."""
+def _windows_in(batches) -> Iterator[tuple[np.ndarray, ...]]:
+    """Hash, text buffer, start, document, row and position of every window in open records."""
     size = 8 + AROUND + _TAIL
+    for batch in batches:
+        for data in batch.column("open").to_pylist():
+            records = np.frombuffer(data, np.uint8).reshape(-1, size)
+            for at in range(0, len(records), 20_000):
+                part = records[at : at + 20_000]
+                text = part[:, 8 : 8 + AROUND].ravel()
+                number = part[:, 8 + AROUND].astype(np.int64) - LENGTH + 1
+                record = np.repeat(np.arange(len(part)), number)
+                step = np.arange(len(record)) - np.repeat(np.cumsum(number) - number, number)
+                starts = record * AROUND + step
+                docs = np.ascontiguousarray(part[:, 9 + AROUND : 17 + AROUND]).view(">u8").ravel().astype(np.uint64) ^ np.uint64(1 << 63)
+                rows, places, _ = _spans(part, AROUND)
+                yield RollingHash(text).ranges(starts, starts + LENGTH), text, starts, docs.view(np.int64)[record], rows[record], places[record] + step
+
+
+def _single_windows(opened: DataFrame, buckets: int, buckets_log2: int) -> DataFrame:
+    """Runs of the single windows in open records, as far as several documents may hold them."""
+
+    def hashes_of(batches):
+        for hashes, _, _, docs, _, _ in _windows_in(batches):
+            order = np.lexsort((docs, hashes))
+            hashes, docs = hashes[order], docs[order]
+            yield hashes[np.append(True, (hashes[1:] != hashes[:-1]) | (docs[1:] != docs[:-1]))]
+
+    sent = opened.sparkSession.sparkContext.broadcast(_shared_hashes(opened, hashes_of, buckets_log2))
 
     def run(batches):
         held, count = [], 0
-        for batch in batches:
-            for data in batch.column("open").to_pylist():
-                records = np.frombuffer(data, np.uint8).reshape(-1, size)
-                for at in range(0, len(records), 20_000):
-                    part = records[at : at + 20_000]
-                    text = part[:, 8 : 8 + AROUND].ravel()
-                    number = part[:, 8 + AROUND].astype(np.int64) - LENGTH + 1
-                    record = np.repeat(np.arange(len(part)), number)
-                    step = np.arange(len(record)) - np.repeat(np.cumsum(number) - number, number)
-                    starts = record * AROUND + step
-                    docs = np.ascontiguousarray(part[:, 9 + AROUND : 17 + AROUND]).view(">u8").ravel().astype(np.uint64) ^ np.uint64(1 << 63)
-                    rows, places, _ = _spans(part, AROUND)
-                    groups = RollingHash(text).ranges(starts, starts + LENGTH)
-                    held.append(_records(groups, text, starts, np.full(len(starts), LENGTH), docs.view(np.int64)[record], rows[record], places[record] + step, LENGTH))
-                    count += len(starts)
-                    if count >= SUFFIXES_HELD:
-                        yield from _sorted_runs(np.concatenate(held), LENGTH, buckets)
-                        held, count = [], 0
+        for hashes, text, *rest in _windows_in(batches):
+            may = _may_be_shared(sent.value, hashes)
+            starts, docs, rows, places = (x[may] for x in rest)
+            if len(starts):
+                held.append(_records(hashes[may], text, starts, np.full(len(starts), LENGTH), docs, rows, places, LENGTH))
+                count += len(starts)
+            if count >= SUFFIXES_HELD:
+                yield from _sorted_runs(np.concatenate(held), LENGTH, buckets)
+                held, count = [], 0
         if held:
             yield from _sorted_runs(np.concatenate(held), LENGTH, buckets)
 
-    return merged.where("octet_length(open) > 0").select("open").mapInArrow(run, _OUT)
+    return opened.mapInArrow(run, _OUT)
 
 
 def _joined_spans(parts: list[DataFrame], buckets: int) -> DataFrame:
@@ -324,17 +349,15 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
     buckets = 4 * max(32, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sent = spark.sparkContext.broadcast(_shared_anchors(texts, min(16, max(9, buckets.bit_length()))))
-    shift = min(16, max(9, buckets.bit_length()))
+    buckets_log2 = min(16, max(9, buckets.bit_length()))
+    sent = spark.sparkContext.broadcast(_shared_hashes(texts.select("text"), _anchors_by_document, buckets_log2))
 
     def suffixes(batches):
         bitmap, held, count = sent.value, [], 0
         for part in slices(batches, "text"):
             data, bounds = text_bytes(part.column("text"))
             first, last, anchors = anchored_windows(data, bounds)
-            place = ((anchors >> np.uint64(32 - shift)) & np.uint64((1 << 32 + shift) - 1)) >> np.uint64(32 + shift - BITMAP_BITS)
-            place = place.astype(np.int64)
-            found = bitmap[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
+            found = _may_be_shared(bitmap, anchors)
             first, last, anchors = first[found], last[found], anchors[found]
             if not len(first):
                 continue
@@ -348,10 +371,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield from _sorted_runs(np.concatenate(held), AROUND, buckets)
 
-    runs = written(texts.mapInArrow(suffixes, _OUT), "suffix_runs")
-    merged = written(_merge(runs, AROUND, split=True), "merged_suffixes")
-    singles = written(_single_windows(merged, buckets), "window_runs")
-    settled = [runs.where("bucket is null"), merged, singles.where("bucket is null"), _merge(singles, LENGTH, split=False)]
+    merged = written(_merge(texts.mapInArrow(suffixes, _OUT), AROUND, split=True), "merged_suffixes")
+    opened = merged.where("octet_length(open) > 0").select("open")
+    settled = [merged, _merge(_single_windows(opened, buckets, buckets_log2), LENGTH, split=False)]
     return _joined_spans(settled, buckets)
 
 
