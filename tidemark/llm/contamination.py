@@ -14,11 +14,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from tidemark.llm.texts import mix, slices
+from tidemark.llm.texts import map_texts, mix
 
 _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?\n]")
 _MARKS = frozenset(".!?\n")
@@ -83,8 +83,11 @@ class Items:
     def __init__(self, items: list[tuple[int, str]], size: int):
         templates, self.places = Templates(), defaultdict(list)
         self.size, self.count, self.filled = size, {}, {}
+        joined: dict[int, list[str]] = defaultdict(list)
         for item, text in items:
-            codes, values, slots = templates(text)
+            joined[item].append(text)
+        for item, texts in joined.items():
+            codes, values, slots = templates("\n".join(texts))
             width = min(size, len(codes))
             if not width:
                 continue
@@ -125,50 +128,48 @@ def match(text: str, templates: Templates, items: Items) -> list[tuple[int, floa
     return result
 
 
-def find_leaks(
+LEAK = StructType([StructField("item_id", LongType()), StructField("coverage", DoubleType()), StructField("kept_values", DoubleType())])
+
+
+def mark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     size: int = 8,
     least: float = 0.5,
-    id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Pairs of document and benchmark item where the document holds ``least`` of the item's windows.
+    """Add ``leaks``: the benchmark items of which a text holds at least ``least`` of the windows.
 
-    Returns the document's id, ``item_id``, ``coverage`` and ``kept_values``, the share
-    of slots with the item's own value: below 1 the question was given new figures or
-    names. Items shorter than ``size`` words have to occur whole. Null and empty texts
-    match nothing; rows with one id are matched each for itself.
+    Each has ``item_id``, ``coverage`` and ``kept_values``, the share of slots with the
+    item's own value: below 1 the question was given new figures or names. Items shorter
+    than ``size`` words have to occur whole. Null and empty texts match nothing, nor do
+    null items; items with one id count as parts of one.
     """
     usable = benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
     usable = usable.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).dropDuplicates()
     letters = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = int(letters // (2 * MAX_WINDOWS)) + 1  # a word and the space behind it take two letters at least
-    schema = docs.select(F.col(id_col)).schema.add("item_id", "long").add("coverage", "double").add("kept_values", "double")
-    found = []
+    result, names = docs if keep is None else docs.select(*{text_col: 0, **dict.fromkeys(keep, 0)}), []
     for part in range(parts):
         own = usable.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).orderBy("item", "text").collect()
         sent = docs.sparkSession.sparkContext.broadcast([(r.item, r.text) for r in own])
 
-        def run(batches, sent=sent):
+        def prepare(sent=sent):
             templates, items = Templates(), Items(sent.value, size)
-            for batch in slices(batches, text_col):
-                rows = [(i, *hit) for i, t in enumerate(batch.column(text_col).to_pylist()) if t for hit in match(t, templates, items) if hit[1] >= least]
-                if rows:
-                    at, item, share, same = zip(*rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(id_col).take(pa.array(at)), pa.array(item, pa.int64()), pa.array(share), pa.array(same)], names=schema.names
-                    )
-
-        found.append(docs.select(id_col, text_col).mapInArrow(run, schema))
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionAll(more)
-    return result
+            names = LEAK.fieldNames()
+            return lambda texts: [[[dict(zip(names, hit)) for hit in match(t, templates, items) if hit[1] >= least] if t else [] for t in texts]]
+
+        names.append(f"_leaks_{part}")
+        result = map_texts(result, [StructField(names[-1], ArrayType(LEAK))], prepare, text_col)
+    result = result.withColumn("leaks", F.concat(*names)).drop(*names)
+    return result if keep is None else result.select(*keep, "leaks")
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold an item of the benchmark, with the item and how much of it."""
-    return find_leaks(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    marked = mark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), keep=["doc_id"])
+    return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
