@@ -9,9 +9,11 @@ occur in several documents is sorted at all.
 The sort is distributed: each task sorts its suffixes into runs, codes every suffix by
 the length of the prefix that it shares with the one before and the rest, and the runs
 of a bucket are merged by a tree of losers. The tree keeps the shared lengths, so bytes
-that are known to be equal are never compared again. First the text around whole
-anchors is merged; only where one anchor has different surroundings, the single windows
-are.
+that are known to be equal are never compared again.
+
+This is done three times with ever shorter suffixes. Long passages settle most of the
+text. What no equal passage covers is cut into the text around single anchors, and where
+one anchor has different surroundings, into single windows.
 """
 
 from __future__ import annotations
@@ -25,32 +27,52 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.texts import RollingHash, mix, slices, text_bytes, written
 
-LENGTH, ANCHOR = 50, 24
-STEPS = LENGTH - ANCHOR + 1
-"""Anchors to choose from in a window, and so the most windows in a row with one anchor."""
-AROUND = LENGTH + STEPS - 1
-HASHES_HELD, SUFFIXES_HELD = 3_000_000, 250_000
+LENGTH = 50
+ANCHOR, FINE_ANCHOR = 24, 40
+"""Longer anchors are found by chance less often, but there are more of them."""
+PASSAGE_STEPS = 166
+PASSAGE = PASSAGE_STEPS + 2 * LENGTH - ANCHOR
+AROUND = 2 * LENGTH - FINE_ANCHOR
+"""Longest passage and longest text around a fine anchor."""
+HASHES_HELD, BYTES_HELD = 3_000_000, 30 << 20
 BITMAP_BITS = 27
 _TAIL = 1 + 8 + 8 + 4  # length, document, row, position
 
 
-def anchored_windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_starts(bounds: np.ndarray) -> np.ndarray:
+    """Where windows begin that end within the same text."""
+    number = np.maximum(np.diff(bounds) - LENGTH + 1, 0)
+    return np.repeat(bounds[:-1] - (np.cumsum(number) - number), number) + np.arange(number.sum())
+
+
+def passages(first: np.ndarray, last: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join neighbouring anchors' windows into passages, cut where the text itself says so.
+
+    Equal text is cut at equal places, whatever stands around it.
+    """
+    begins = (anchors & np.uint64(7)) == 0
+    begins[:1] = True
+    begins[1:] |= first[1:] != last[:-1] + 1
+    step = (first - first[begins][np.cumsum(begins) - 1]) // PASSAGE_STEPS
+    begins[1:] |= step[1:] != step[:-1]
+    cuts = np.flatnonzero(begins)
+    return first[cuts], last[np.append(cuts[1:], len(first)) - 1] if len(cuts) else last
+
+
+def anchored_windows(data: np.ndarray, bounds: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last start of the windows with one anchor, and the anchor's hash."""
     empty = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return empty, empty, empty.astype(np.uint64)
-    hashes = RollingHash(data).windows(ANCHOR)
+    hashes, steps = RollingHash(data).windows(anchor), LENGTH - anchor + 1
     least, at, reach = hashes, np.arange(len(hashes), dtype=np.int32), 1
-    while reach < STEPS:  # leftmost least hash of ever wider ranges
-        step = min(reach, STEPS - reach)
+    while reach < steps:  # leftmost least hash of ever wider ranges
+        step = min(reach, steps - reach)
         later = least[step:] < least[:-step]
         at = np.where(later, at[step:], at[:-step])
         least = np.where(later, least[step:], least[:-step])
         reach += step
-    inside = np.ones(len(at), bool)
-    for end in bounds[1:-1].tolist():
-        inside[max(0, end - LENGTH + 1) : end] = False
-    starts = np.flatnonzero(inside)
+    starts = window_starts(bounds)
     at = at[starts]
     new = np.ones(len(starts), bool)
     new[1:] = at[1:] != at[:-1]
@@ -62,7 +84,7 @@ def anchored_windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
 def _anchors_by_document(batches) -> Iterator[np.ndarray]:
     for part in slices(batches, "text"):
         data, bounds = text_bytes(part.column("text"))
-        starts, _, anchors = anchored_windows(data, bounds)
+        starts, _, anchors = anchored_windows(data, bounds, ANCHOR)
         edges = np.searchsorted(starts, bounds).tolist()
         yield from (np.unique(anchors[a:b]) for a, b in zip(edges, edges[1:]) if a < b)
 
@@ -223,11 +245,11 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]], size: int) -> Iterator[t
             node >>= 1
 
 
-def _merge(runs: DataFrame, width: int, split: bool) -> DataFrame:
+def _merge(runs: DataFrame, width: int, leave: str) -> DataFrame:
     """Merge each bucket's runs into the spans that a smaller document covers.
 
-    With ``split``, the records that no equal text covers are also returned if their
-    group holds different texts.
+    Records that no equal text covers are left open for a finer comparison: ``all`` of
+    them, those of groups with ``different`` texts, or ``none``.
     """
     size = 8 + width + _TAIL
     text_end, doc_end = 9 + width, 17 + width
@@ -236,7 +258,7 @@ def _merge(runs: DataFrame, width: int, split: bool) -> DataFrame:
         coded = zip(table.column("shared").to_pylist(), table.column("rest").to_pylist())
         sources = [_decode(s, r, size) for s, r in coded if s]
         covered, opened, waiting = [], [], []
-        several = in_first = False
+        several, in_first = False, False
         for same, record in merge_runs(sources, size):
             if same < 8:
                 waiting, several = [], False
@@ -247,7 +269,9 @@ def _merge(runs: DataFrame, width: int, split: bool) -> DataFrame:
                 in_first = same < text_end
             if not in_first:
                 covered.append(record)
-            elif split:
+            elif leave == "all":
+                opened.append(record)
+            elif leave == "different":
                 (opened if several else waiting).append(record)
         spans = _spans(np.frombuffer(b"".join(covered), np.uint8).reshape(-1, size), width)
         settled = [b"".join([v.tobytes(), *filter(None, table.column(n).to_pylist())]) for n, v in zip(("rows", "starts", "ends"), spans)]
@@ -256,50 +280,67 @@ def _merge(runs: DataFrame, width: int, split: bool) -> DataFrame:
     return runs.groupBy("bucket").applyInArrow(run, _OUT)
 
 
-def _windows_in(batches) -> Iterator[tuple[np.ndarray, ...]]:
-    """Hash, text buffer, start, document, row and position of every window in open records."""
-    size = 8 + AROUND + _TAIL
+def _open_texts(batches, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Open records as texts laid end to end, with bounds, documents, rows and positions."""
+    size = 8 + width + _TAIL
     for batch in batches:
         for data in batch.column("open").to_pylist():
             records = np.frombuffer(data, np.uint8).reshape(-1, size)
-            for at in range(0, len(records), 20_000):
-                part = records[at : at + 20_000]
-                text = part[:, 8 : 8 + AROUND].ravel()
-                number = part[:, 8 + AROUND].astype(np.int64) - LENGTH + 1
-                record = np.repeat(np.arange(len(part)), number)
-                step = np.arange(len(record)) - np.repeat(np.cumsum(number) - number, number)
-                starts = record * AROUND + step
-                docs = np.ascontiguousarray(part[:, 9 + AROUND : 17 + AROUND]).view(">u8").ravel().astype(np.uint64) ^ np.uint64(1 << 63)
-                rows, places, _ = _spans(part, AROUND)
-                yield RollingHash(text).ranges(starts, starts + LENGTH), text, starts, docs.view(np.int64)[record], rows[record], places[record] + step
+            for at in range(0, len(records), 10_000):
+                part = records[at : at + 10_000]
+                lengths = part[:, 8 + width].astype(np.int64)
+                text = part[:, 8 : 8 + width][np.arange(width) < lengths[:, None]]
+                docs = np.ascontiguousarray(part[:, 9 + width : 17 + width]).view(">u8").ravel().astype(np.uint64) ^ np.uint64(1 << 63)
+                rows, places, _ = _spans(part, width)
+                yield text, np.append(0, np.cumsum(lengths)), docs.view(np.int64), rows, places
+
+
+def _around_anchors(data: np.ndarray, bounds: np.ndarray):
+    first, last, anchors = anchored_windows(data, bounds, FINE_ANCHOR)
+    return anchors, first, last - first + LENGTH
 
 
-def _single_windows(opened: DataFrame, buckets: int, buckets_log2: int) -> DataFrame:
-    """Runs of the single windows in open records, as far as several documents may hold them."""
+def _single_windows(data: np.ndarray, bounds: np.ndarray):
+    starts = window_starts(bounds)
+    return RollingHash(data).ranges(starts, starts + LENGTH), starts, np.full(len(starts), LENGTH)
+
+
+def _finer_runs(merged: DataFrame, width: int, cut, new_width: int, buckets: int, buckets_log2: int) -> DataFrame:
+    """Runs of the parts that ``cut`` makes of open texts, as far as several documents may hold them."""
+    opened = merged.where("octet_length(open) > 0").select("open")
 
     def hashes_of(batches):
-        for hashes, _, _, docs, _, _ in _windows_in(batches):
+        for data, bounds, docs, _, _ in _open_texts(batches, width):
+            hashes, starts, _ = cut(data, bounds)
+            docs = docs[np.searchsorted(bounds, starts, side="right") - 1]
             order = np.lexsort((docs, hashes))
             hashes, docs = hashes[order], docs[order]
-            yield hashes[np.append(True, (hashes[1:] != hashes[:-1]) | (docs[1:] != docs[:-1]))]
+            yield hashes[np.append(True, (hashes[1:] != hashes[:-1]) | (docs[1:] != docs[:-1]))[: len(hashes)]]
 
     sent = opened.sparkSession.sparkContext.broadcast(_shared_hashes(opened, hashes_of, buckets_log2))
 
-    def run(batches):
-        held, count = [], 0
-        for hashes, text, *rest in _windows_in(batches):
+    def parts(batches):
+        for data, bounds, docs, rows, places in _open_texts(batches, width):
+            hashes, starts, lengths = cut(data, bounds)
             may = _may_be_shared(sent.value, hashes)
-            starts, docs, rows, places = (x[may] for x in rest)
-            if len(starts):
-                held.append(_records(hashes[may], text, starts, np.full(len(starts), LENGTH), docs, rows, places, LENGTH))
-                count += len(starts)
-            if count >= SUFFIXES_HELD:
-                yield from _sorted_runs(np.concatenate(held), LENGTH, buckets)
-                held, count = [], 0
-        if held:
-            yield from _sorted_runs(np.concatenate(held), LENGTH, buckets)
+            hashes, starts, lengths = hashes[may], starts[may], lengths[may]
+            text = np.searchsorted(bounds, starts, side="right") - 1
+            yield _records(hashes, data, starts, lengths, docs[text], rows[text], places[text] + starts - bounds[text], new_width)
 
-    return opened.mapInArrow(run, _OUT)
+    return opened.mapInArrow(lambda batches: _held_runs(parts(batches), new_width, buckets), _OUT)
+
+
+def _held_runs(parts: Iterator[np.ndarray], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of as many records as fit in the memory of a task."""
+    held, size = [], 0
+    for records in parts:
+        held.append(records)
+        size += records.size
+        if size >= BYTES_HELD:
+            yield from _sorted_runs(np.concatenate(held), width, buckets)
+            held, size = [], 0
+    if size:
+        yield from _sorted_runs(np.concatenate(held), width, buckets)
 
 
 def _joined_spans(parts: list[DataFrame], buckets: int) -> DataFrame:
@@ -353,27 +394,23 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sent = spark.sparkContext.broadcast(_shared_hashes(texts.select("text"), _anchors_by_document, buckets_log2))
 
     def suffixes(batches):
-        bitmap, held, count = sent.value, [], 0
         for part in slices(batches, "text"):
             data, bounds = text_bytes(part.column("text"))
-            first, last, anchors = anchored_windows(data, bounds)
-            found = _may_be_shared(bitmap, anchors)
-            first, last, anchors = first[found], last[found], anchors[found]
-            if not len(first):
-                continue
-            doc = np.searchsorted(bounds, first, side="right") - 1
-            ids, rows = part.column("id").to_numpy(), part.column("row").to_numpy()
-            held.append(_records(anchors, data, first, last - first + LENGTH, ids[doc], rows[doc], first - bounds[doc], AROUND))
-            count += len(first)
-            if count >= SUFFIXES_HELD:
-                yield from _sorted_runs(np.concatenate(held), AROUND, buckets)
-                held, count = [], 0
-        if held:
-            yield from _sorted_runs(np.concatenate(held), AROUND, buckets)
-
-    merged = written(_merge(texts.mapInArrow(suffixes, _OUT), AROUND, split=True), "merged_suffixes")
-    opened = merged.where("octet_length(open) > 0").select("open")
-    settled = [merged, _merge(_single_windows(opened, buckets, buckets_log2), LENGTH, split=False)]
+            first, last, anchors = anchored_windows(data, bounds, ANCHOR)
+            found = _may_be_shared(sent.value, anchors)
+            first, last = passages(first[found], last[found], anchors[found])
+            if len(first):
+                doc = np.searchsorted(bounds, first, side="right") - 1
+                ids, rows = part.column("id").to_numpy(), part.column("row").to_numpy()
+                hashes, lengths = RollingHash(data).ranges(first, last + LENGTH), last - first + LENGTH
+                yield _records(hashes, data, first, lengths, ids[doc], rows[doc], first - bounds[doc], PASSAGE)
+
+    runs = texts.mapInArrow(lambda batches: _held_runs(suffixes(batches), PASSAGE, buckets), _OUT)
+    long = written(_merge(runs, PASSAGE, "all"), "merged_passages")
+    runs = _finer_runs(long, PASSAGE, _around_anchors, AROUND, buckets, buckets_log2)
+    short = written(_merge(runs, AROUND, "different"), "merged_anchors")
+    runs = _finer_runs(short, AROUND, _single_windows, LENGTH, buckets, buckets_log2)
+    settled = [long, short, _merge(runs, LENGTH, "none")]
     return _joined_spans(settled, buckets)
 
 
