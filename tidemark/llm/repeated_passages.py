@@ -34,7 +34,7 @@ PASSAGE_STEPS = 166
 PASSAGE = PASSAGE_STEPS + 2 * LENGTH - ANCHOR
 AROUND = 2 * LENGTH - FINE_ANCHOR
 """Longest passage and longest text around a fine anchor."""
-HASHES_HELD, BYTES_HELD = 3_000_000, 30 << 20
+HASHES_HELD, BYTES_HELD = 1_500_000, 12 << 20
 BITMAP_BITS = 27
 _TAIL = 1 + 8 + 8 + 4  # length, document, row, position
 
@@ -389,7 +389,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
-    buckets = 4 * max(32, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = 8 * max(32, int(spark.conf.get("spark.sql.shuffle.partitions")))
     buckets_log2 = min(16, max(9, buckets.bit_length()))
     sent = spark.sparkContext.broadcast(_shared_hashes(texts.select("text"), _anchors_by_document, buckets_log2))
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, Str
 from tidemark.llm.texts import RollingHash, mix, slices, text_bytes
 
 SPACE = "▁"
-SLICE = 4 << 20
+SLICE = 2 << 20
 _CELLS = 22
 _REDRAWS = 8
 

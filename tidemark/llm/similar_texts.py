@@ -26,7 +26,7 @@ SHARE = (3, 4)
 """Least Jaccard similarity of a link, as a fraction."""
 MOST_MATCHES = 4
 CELL_BITS, CHUNK = 20, 8192
-POSTINGS_HELD = 2_000_000
+POSTINGS_HELD = 1_000_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tidemark.session import work_dir
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 """Text bytes handled at once; a single longer document makes a slice of its own."""
 
 
