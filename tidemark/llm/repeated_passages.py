@@ -36,7 +36,7 @@ AROUND = 2 * LENGTH - FINE_ANCHOR
 """Longest passage and longest text around a fine anchor."""
 HASHES_HELD, BYTES_HELD = 1_500_000, 12 << 20
 BITMAP_BITS = 27
-_TAIL = 1 + 8 + 8 + 4  # length, document, row, position
+_TAIL = 8 + 8 + 4  # document, row, position
 
 
 def window_starts(bounds: np.ndarray) -> np.ndarray:
@@ -140,15 +140,15 @@ def _may_be_shared(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _records(groups, data, starts, lengths, docs, rows, places, width: int) -> np.ndarray:
-    """One row of bytes per suffix: group, text, its length, document, row, position. Sorting them sorts by all."""
-    made = np.zeros((len(starts), 8 + width + _TAIL), np.uint8)
+    """One row of bytes per suffix: group, length, text filled up with zeros, document, row, position."""
+    made = np.zeros((len(starts), 9 + width + _TAIL), np.uint8)
     as_bytes = lambda x, kind: np.ascontiguousarray(x).astype(kind).view(np.uint8).reshape(len(starts), -1)
     made[:, :8] = as_bytes(groups, ">u8")
     steps = np.arange(width)
     text = data[np.minimum(starts[:, None] + steps, len(data) - 1)]
     text[steps >= lengths[:, None]] = 0
-    made[:, 8 : 8 + width] = text
-    made[:, 8 + width] = lengths
+    made[:, 8] = lengths
+    made[:, 9 : 9 + width] = text
     made[:, 9 + width : 17 + width] = as_bytes(docs.astype(np.int64).view(np.uint64) ^ np.uint64(1 << 63), ">u8")
     made[:, 17 + width : 25 + width] = as_bytes(rows, ">i8")
     made[:, 25 + width :] = as_bytes(places, ">u4")
@@ -159,10 +159,10 @@ def _spans(records: np.ndarray, width: int) -> list[np.ndarray]:
     """Row, start and end of the text of each record."""
     field = lambda a, b, kind: np.ascontiguousarray(records[:, a:b]).view(kind).ravel().astype(np.int64)
     start = field(25 + width, 29 + width, ">u4")
-    return [field(17 + width, 25 + width, ">i8"), start, start + records[:, 8 + width]]
+    return [field(17 + width, 25 + width, ">i8"), start, start + records[:, 8]]
 
 
-_OUT = "bucket int, shared binary, rest binary, rows binary, starts binary, ends binary, open binary"
+_OUT = "bucket int, shared binary, rest binary, rows binary, starts binary, ends binary, open binary, texts binary"
 _NAMES = [c.split()[0] for c in _OUT.split(", ")]
 
 
@@ -191,20 +191,30 @@ def _sorted_runs(records: np.ndarray, width: int, buckets: int) -> Iterator[pa.R
     order = np.argsort(bucket, kind="stable")
     records, bucket = records[order], bucket[order]
     different = records[1:] != records[:-1]
-    equal = np.zeros(len(records), np.uint8)
+    equal = np.zeros(len(records), np.int64)
     equal[1:] = np.where(different.any(axis=1), different.argmax(axis=1), size)
     cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
     equal[cuts[:-1][cuts[:-1] < len(records)]] = 0
+    column = np.arange(size)
     for b in np.flatnonzero(np.diff(cuts)).tolist():
         part, known = records[cuts[b] : cuts[b + 1]], equal[cuts[b] : cuts[b + 1]]
-        yield _row(bucket=b, shared=known.tobytes(), rest=part[np.arange(size) >= known[:, None]].tobytes())
-
-
-def _decode(shared: bytes, rest: bytes, size: int) -> Iterator[tuple[int, bytes]]:
-    at, record = 0, b""
-    for known in shared:
-        end = at + size - known
-        record, at = record[:known] + rest[at:end], end
+        filling = (column >= 9 + part[:, 8:9].astype(np.int64)) & (column < 9 + width)
+        yield _row(bucket=b, shared=known.astype(np.uint16).tobytes(), rest=part[(column >= known[:, None]) & ~filling].tobytes())
+
+
+def _decode(shared: bytes, rest: bytes, width: int) -> Iterator[tuple[int, bytes]]:
+    """Records of a front-coded run, each with the length of the prefix shared with the one before."""
+    at, record, doc = 0, b"", 9 + width
+    for known in np.frombuffer(shared, np.uint16).tolist():
+        text_end = 9 + (record[8] if known > 8 else rest[at + 8 - known])
+        if known < text_end:
+            record = record[:known] + rest[at : at + text_end - known] + bytes(doc - text_end)
+            at += text_end - known
+            known_doc = doc
+        else:
+            known_doc = max(known, doc)
+        end = at + doc + _TAIL - known_doc
+        record, at = record[:known_doc] + rest[at:end], end
         yield known, record
 
 
@@ -251,12 +261,12 @@ def _merge(runs: DataFrame, width: int, leave: str) -> DataFrame:
     Records that no equal text covers are left open for a finer comparison: ``all`` of
     them, those of groups with ``different`` texts, or ``none``.
     """
-    size = 8 + width + _TAIL
+    size = 9 + width + _TAIL
     text_end, doc_end = 9 + width, 17 + width
 
     def run(key, table):
         coded = zip(table.column("shared").to_pylist(), table.column("rest").to_pylist())
-        sources = [_decode(s, r, size) for s, r in coded if s]
+        sources = [_decode(s, r, width) for s, r in coded if s]
         covered, opened, waiting = [], [], []
         several, in_first = False, False
         for same, record in merge_runs(sources, size):
@@ -274,25 +284,25 @@ def _merge(runs: DataFrame, width: int, leave: str) -> DataFrame:
             elif leave == "different":
                 (opened if several else waiting).append(record)
         spans = _spans(np.frombuffer(b"".join(covered), np.uint8).reshape(-1, size), width)
+        left = np.frombuffer(b"".join(opened), np.uint8).reshape(-1, size)
+        text = left[:, 9:text_end][np.arange(width) < left[:, 8:9]]
         settled = [b"".join([v.tobytes(), *filter(None, table.column(n).to_pylist())]) for n, v in zip(("rows", "starts", "ends"), spans)]
-        return pa.Table.from_batches([_row(rows=settled[0], starts=settled[1], ends=settled[2], open=b"".join(opened))])
+        return pa.Table.from_batches([_row(rows=settled[0], starts=settled[1], ends=settled[2], open=left[:, [8, *range(text_end, size)]].tobytes(), texts=text.tobytes())])
 
     return runs.groupBy("bucket").applyInArrow(run, _OUT)
 
 
-def _open_texts(batches, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Open records as texts laid end to end, with bounds, documents, rows and positions."""
-    size = 8 + width + _TAIL
+def _open_texts(batches) -> Iterator[tuple[np.ndarray, ...]]:
+    """Texts left open, laid end to end, with bounds, documents, rows and positions."""
     for batch in batches:
-        for data in batch.column("open").to_pylist():
-            records = np.frombuffer(data, np.uint8).reshape(-1, size)
-            for at in range(0, len(records), 10_000):
-                part = records[at : at + 10_000]
-                lengths = part[:, 8 + width].astype(np.int64)
-                text = part[:, 8 : 8 + width][np.arange(width) < lengths[:, None]]
-                docs = np.ascontiguousarray(part[:, 9 + width : 17 + width]).view(">u8").ravel().astype(np.uint64) ^ np.uint64(1 << 63)
-                rows, places, _ = _spans(part, width)
-                yield text, np.append(0, np.cumsum(lengths)), docs.view(np.int64), rows, places
+        for heads, data in zip(batch.column("open").to_pylist(), batch.column("texts").to_pylist()):
+            heads, data = np.frombuffer(heads, np.uint8).reshape(-1, 1 + _TAIL), np.frombuffer(data, np.uint8)
+            bounds = np.append(0, np.cumsum(heads[:, 0], dtype=np.int64))
+            for at in range(0, len(heads), 10_000):
+                part, own = heads[at : at + 10_000], bounds[at : at + 10_001]
+                field = lambda a, b, kind: np.ascontiguousarray(part[:, a:b]).view(kind).ravel()
+                docs = (field(1, 9, ">u8").astype(np.uint64) ^ np.uint64(1 << 63)).view(np.int64)
+                yield data[own[0] : own[-1]], own - own[0], docs, field(9, 17, ">i8").astype(np.int64), field(17, 21, ">u4").astype(np.int64)
 
 
 def _around_anchors(data: np.ndarray, bounds: np.ndarray):
@@ -305,12 +315,12 @@ def _single_windows(data: np.ndarray, bounds: np.ndarray):
     return RollingHash(data).ranges(starts, starts + LENGTH), starts, np.full(len(starts), LENGTH)
 
 
-def _finer_runs(merged: DataFrame, width: int, cut, new_width: int, buckets: int, buckets_log2: int) -> DataFrame:
+def _finer_runs(merged: DataFrame, cut, width: int, buckets: int, buckets_log2: int) -> DataFrame:
     """Runs of the parts that ``cut`` makes of open texts, as far as several documents may hold them."""
-    opened = merged.where("octet_length(open) > 0").select("open")
+    opened = merged.where("octet_length(open) > 0").select("open", "texts")
 
     def hashes_of(batches):
-        for data, bounds, docs, _, _ in _open_texts(batches, width):
+        for data, bounds, docs, _, _ in _open_texts(batches):
             hashes, starts, _ = cut(data, bounds)
             docs = docs[np.searchsorted(bounds, starts, side="right") - 1]
             order = np.lexsort((docs, hashes))
@@ -320,14 +330,14 @@ def _finer_runs(merged: DataFrame, width: int, cut, new_width: int, buckets: int
     sent = opened.sparkSession.sparkContext.broadcast(_shared_hashes(opened, hashes_of, buckets_log2))
 
     def parts(batches):
-        for data, bounds, docs, rows, places in _open_texts(batches, width):
+        for data, bounds, docs, rows, places in _open_texts(batches):
             hashes, starts, lengths = cut(data, bounds)
             may = _may_be_shared(sent.value, hashes)
             hashes, starts, lengths = hashes[may], starts[may], lengths[may]
             text = np.searchsorted(bounds, starts, side="right") - 1
-            yield _records(hashes, data, starts, lengths, docs[text], rows[text], places[text] + starts - bounds[text], new_width)
+            yield _records(hashes, data, starts, lengths, docs[text], rows[text], places[text] + starts - bounds[text], width)
 
-    return opened.mapInArrow(lambda batches: _held_runs(parts(batches), new_width, buckets), _OUT)
+    return opened.mapInArrow(lambda batches: _held_runs(parts(batches), width, buckets), _OUT)
 
 
 def _held_runs(parts: Iterator[np.ndarray], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -407,9 +417,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     runs = texts.mapInArrow(lambda batches: _held_runs(suffixes(batches), PASSAGE, buckets), _OUT)
     long = written(_merge(runs, PASSAGE, "all"), "merged_passages")
-    runs = _finer_runs(long, PASSAGE, _around_anchors, AROUND, buckets, buckets_log2)
+    runs = _finer_runs(long, _around_anchors, AROUND, buckets, buckets_log2)
     short = written(_merge(runs, AROUND, "different"), "merged_anchors")
-    runs = _finer_runs(short, AROUND, _single_windows, LENGTH, buckets, buckets_log2)
+    runs = _finer_runs(short, _single_windows, LENGTH, buckets, buckets_log2)
     settled = [long, short, _merge(runs, LENGTH, "none")]
     return _joined_spans(settled, buckets)
 
