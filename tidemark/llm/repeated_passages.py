@@ -22,18 +22,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import RollingHash, mix, slices, text_bytes, written
 
 LENGTH = 50
-ANCHOR, FINE_ANCHOR = 24, 40
-"""Longer anchors are found by chance less often, but there are more of them."""
+ANCHOR = 24
+"""Longer anchors would be found by chance less often, but there would be more of them."""
 PASSAGE_STEPS = 166
 PASSAGE = PASSAGE_STEPS + 2 * LENGTH - ANCHOR
-AROUND = 2 * LENGTH - FINE_ANCHOR
-"""Longest passage and longest text around a fine anchor."""
+AROUND = 2 * LENGTH - ANCHOR
+"""Longest passage and longest text around a single anchor."""
 HASHES_HELD, BYTES_HELD = 1_500_000, 12 << 20
 BITMAP_BITS = 27
 _TAIL = 8 + 8 + 4  # document, row, position
@@ -59,12 +60,12 @@ def passages(first: np.ndarray, last: np.ndarray, anchors: np.ndarray) -> tuple[
     return first[cuts], last[np.append(cuts[1:], len(first)) - 1] if len(cuts) else last
 
 
-def anchored_windows(data: np.ndarray, bounds: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchored_windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last start of the windows with one anchor, and the anchor's hash."""
     empty = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return empty, empty, empty.astype(np.uint64)
-    hashes, steps = RollingHash(data).windows(anchor), LENGTH - anchor + 1
+    hashes, steps = RollingHash(data).windows(ANCHOR), LENGTH - ANCHOR + 1
     least, at, reach = hashes, np.arange(len(hashes), dtype=np.int32), 1
     while reach < steps:  # leftmost least hash of ever wider ranges
         step = min(reach, steps - reach)
@@ -84,7 +85,7 @@ def anchored_windows(data: np.ndarray, bounds: np.ndarray, anchor: int) -> tuple
 def _anchors_by_document(batches) -> Iterator[np.ndarray]:
     for part in slices(batches, "text"):
         data, bounds = text_bytes(part.column("text"))
-        starts, _, anchors = anchored_windows(data, bounds, ANCHOR)
+        starts, _, anchors = anchored_windows(data, bounds)
         edges = np.searchsorted(starts, bounds).tolist()
         yield from (np.unique(anchors[a:b]) for a, b in zip(edges, edges[1:]) if a < b)
 
@@ -170,6 +171,15 @@ def _row(**values) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([values.get(n)], pa.int32() if n == "bucket" else pa.binary()) for n in _NAMES], names=_NAMES)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Texts are most of what is exchanged; this halves what Spark's own compression leaves."""
+    return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(values))
+
+
+def _unpack(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
 def _sorted_runs(records: np.ndarray, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Front-coded runs by bucket, and the spans that a smaller document in the same run settles already."""
     size = records.shape[1]
@@ -199,7 +209,7 @@ def _sorted_runs(records: np.ndarray, width: int, buckets: int) -> Iterator[pa.R
     for b in np.flatnonzero(np.diff(cuts)).tolist():
         part, known = records[cuts[b] : cuts[b + 1]], equal[cuts[b] : cuts[b + 1]]
         filling = (column >= 9 + part[:, 8:9].astype(np.int64)) & (column < 9 + width)
-        yield _row(bucket=b, shared=known.astype(np.uint16).tobytes(), rest=part[(column >= known[:, None]) & ~filling].tobytes())
+        yield _row(bucket=b, shared=_pack(known.astype(np.uint16)), rest=_pack(part[(column >= known[:, None]) & ~filling]))
 
 
 def _decode(shared: bytes, rest: bytes, width: int) -> Iterator[tuple[int, bytes]]:
@@ -266,7 +276,7 @@ def _merge(runs: DataFrame, width: int, leave: str) -> DataFrame:
 
     def run(key, table):
         coded = zip(table.column("shared").to_pylist(), table.column("rest").to_pylist())
-        sources = [_decode(s, r, width) for s, r in coded if s]
+        sources = [_decode(_unpack(s), _unpack(r), width) for s, r in coded if s]
         covered, opened, waiting = [], [], []
         several, in_first = False, False
         for same, record in merge_runs(sources, size):
@@ -287,7 +297,7 @@ def _merge(runs: DataFrame, width: int, leave: str) -> DataFrame:
         left = np.frombuffer(b"".join(opened), np.uint8).reshape(-1, size)
         text = left[:, 9:text_end][np.arange(width) < left[:, 8:9]]
         settled = [b"".join([v.tobytes(), *filter(None, table.column(n).to_pylist())]) for n, v in zip(("rows", "starts", "ends"), spans)]
-        return pa.Table.from_batches([_row(rows=settled[0], starts=settled[1], ends=settled[2], open=left[:, [8, *range(text_end, size)]].tobytes(), texts=text.tobytes())])
+        return pa.Table.from_batches([_row(rows=settled[0], starts=settled[1], ends=settled[2], open=_pack(left[:, [8, *range(text_end, size)]]), texts=_pack(text))])
 
     return runs.groupBy("bucket").applyInArrow(run, _OUT)
 
@@ -296,7 +306,7 @@ def _open_texts(batches) -> Iterator[tuple[np.ndarray, ...]]:
     """Texts left open, laid end to end, with bounds, documents, rows and positions."""
     for batch in batches:
         for heads, data in zip(batch.column("open").to_pylist(), batch.column("texts").to_pylist()):
-            heads, data = np.frombuffer(heads, np.uint8).reshape(-1, 1 + _TAIL), np.frombuffer(data, np.uint8)
+            heads, data = np.frombuffer(_unpack(heads), np.uint8).reshape(-1, 1 + _TAIL), np.frombuffer(_unpack(data), np.uint8)
             bounds = np.append(0, np.cumsum(heads[:, 0], dtype=np.int64))
             for at in range(0, len(heads), 10_000):
                 part, own = heads[at : at + 10_000], bounds[at : at + 10_001]
@@ -306,7 +316,7 @@ def _open_texts(batches) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _around_anchors(data: np.ndarray, bounds: np.ndarray):
-    first, last, anchors = anchored_windows(data, bounds, FINE_ANCHOR)
+    first, last, anchors = anchored_windows(data, bounds)
     return anchors, first, last - first + LENGTH
 
 
@@ -317,7 +327,7 @@ def _single_windows(data: np.ndarray, bounds: np.ndarray):
 
 def _finer_runs(merged: DataFrame, cut, width: int, buckets: int, buckets_log2: int) -> DataFrame:
     """Runs of the parts that ``cut`` makes of open texts, as far as several documents may hold them."""
-    opened = merged.where("octet_length(open) > 0").select("open", "texts")
+    opened = merged.where("open is not null").select("open", "texts")
 
     def hashes_of(batches):
         for data, bounds, docs, _, _ in _open_texts(batches):
@@ -406,13 +416,14 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def suffixes(batches):
         for part in slices(batches, "text"):
             data, bounds = text_bytes(part.column("text"))
-            first, last, anchors = anchored_windows(data, bounds, ANCHOR)
+            first, last, anchors = anchored_windows(data, bounds)
             found = _may_be_shared(sent.value, anchors)
             first, last = passages(first[found], last[found], anchors[found])
             if len(first):
                 doc = np.searchsorted(bounds, first, side="right") - 1
                 ids, rows = part.column("id").to_numpy(), part.column("row").to_numpy()
                 hashes, lengths = RollingHash(data).ranges(first, last + LENGTH), last - first + LENGTH
+                hashes &= np.uint64((1 << 32) - 1)  # enough to deal them out; the texts themselves are compared
                 yield _records(hashes, data, first, lengths, ids[doc], rows[doc], first - bounds[doc], PASSAGE)
 
     runs = texts.mapInArrow(lambda batches: _held_runs(suffixes(batches), PASSAGE, buckets), _OUT)
