@@ -30,6 +30,8 @@ from tidemark.llm.texts import RollingHash, mix, slices, text_bytes
 SPACE = "▁"
 SLICE = 2 << 20
 _CELLS = 22
+_PLACE, _PIECE = 21, 15
+"""Bits below an edge's place and below its length."""
 _REDRAWS = 8
 
 
@@ -88,36 +90,43 @@ class Lattice:
         heads = (data & 0xC0) != 0x80
         width = np.select([data < 0x80, data < 0xE0, data < 0xF0], [1, 2, 3], 4)
         whole = np.zeros(len(data), bool)
-        at, piece, size = [], [], []
+        # An edge is one number: its place, its length and its piece. Plain numbers sort fastest.
+        edges = []
         for length in pieces.lengths:
             places = places[left[places] >= length]
             here = places[heads[places]]
             found = pieces.find(hashes.ranges(here, here + length))
             here, found = here[found >= 0], found[found >= 0]
-            at.append(here)
-            piece.append(found)
-            size.append(np.full(len(here), length))
+            edges.append((here << _PLACE) + (length << _PIECE) + found)
             whole[here[width[here] == length]] = True
         head = np.maximum.accumulate(np.where(heads, np.arange(len(data)), 0))
         alone = np.flatnonzero(~whole[head])  # bytes of characters that have no piece
-        at, piece = np.concatenate([*at, alone]), np.concatenate([*piece, pieces.of_byte[data[alone]]])
-        target = at + np.concatenate([*size, np.ones(len(alone), np.int64)])
-        order = np.lexsort((at, left[at]))
-        at, piece, target = at[order], piece[order], target[order]
+        edges = np.concatenate([*edges, (alone << _PLACE) + (1 << _PIECE) + pieces.of_byte[data[alone]]])
+        rest = (1 << _PLACE) - 1
         # Places by what is left of their unit, so that all targets are done before.
+        order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        first_pass = np.sort((rank[edges >> _PLACE] << _PLACE) + (edges & rest))
+        at = order[first_pass >> _PLACE]
+        target, weight = at + ((first_pass & rest) >> _PIECE), pieces.weights[first_pass & (1 << _PIECE) - 1]
+        # What is left behind the last piece of a unit has no mass of its own; its place begins another unit.
+        open_end = left[at] > target - at
         mass = np.zeros(len(data) + 1)
-        closed = target == np.repeat(ends, ends - starts)[at]
-        weight = pieces.weights[piece]
-        rounds = np.flatnonzero(np.append(True, left[at][1:] != left[at][:-1])).tolist() if len(at) else []
-        for a, b in zip(rounds, [*rounds[1:], len(at)]):
-            values = weight[a:b] + np.where(closed[a:b], 0.0, mass[target[a:b]])
-            first = np.flatnonzero(np.append(True, at[a + 1 : b] != at[a : b - 1]))
-            top = np.maximum.reduceat(values, first)
-            total = np.add.reduceat(np.exp(values - np.repeat(top, np.diff(np.append(first, b - a)))), first)
-            mass[at[a:b][first]] = top + np.log(total)
-        order = np.argsort(at, kind="stable")
-        self.at, self.piece, self.target, closed = at[order], piece[order], target[order], closed[order]
-        self.log_p = weight[order] + np.where(closed, 0.0, mass[self.target]) - mass[self.at]
+        place_starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        by_left = left[at[place_starts]]
+        rounds = np.flatnonzero(np.append(True, by_left[1:] != by_left[:-1])).tolist()
+        bounds = np.append(place_starts, len(at))
+        for a, b in zip(rounds, [*rounds[1:], len(place_starts)]):
+            x, y = bounds[a], bounds[b]
+            values, cuts = weight[x:y] + mass[target[x:y]] * open_end[x:y], bounds[a:b] - x
+            top = np.maximum.reduceat(values, cuts)
+            total = np.add.reduceat(np.exp(values - np.repeat(top, np.diff(np.append(cuts, y - x)))), cuts)
+            mass[at[place_starts[a:b]]] = top + np.log(total)
+        edges.sort()
+        self.at, self.piece = edges >> _PLACE, edges & (1 << _PIECE) - 1
+        self.target = self.at + ((edges & rest) >> _PIECE)
+        self.log_p = pieces.weights[self.piece] + mass[self.target] * (left[self.at] > self.target - self.at) - mass[self.at]
         self.first = np.searchsorted(self.at, np.arange(len(data) + 1))
         # Place number plus cumulated probability: one sorted array serves draws at every place.
         total = np.append(0.0, np.cumsum(np.exp(self.log_p)))
@@ -165,7 +174,9 @@ def _sample_slice(texts: pa.Array, keys: np.ndarray, samples: int, pieces: Piece
     data, bounds = text_bytes(texts)
     if not len(data):
         return [(i, 1, 0.0, 1.0, b"") for i in range(len(texts))]
-    starts = np.union1d(np.flatnonzero(data == 32), bounds[:-1][np.diff(bounds) > 0])
+    begins = data == 32
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.flatnonzero(begins)
     ends = np.append(starts[1:], len(data))
     hashes, which = np.unique(RollingHash(data).ranges(starts, ends), return_index=True, return_inverse=True)[1:]
     own_sizes = (ends - starts)[hashes]
