@@ -23,12 +23,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from tidemark.llm.texts import RollingHash, mix, slices, text_bytes
 
 SPACE = "▁"
-SLICE = 2 << 20
+SLICE = 1 << 20
 _CELLS = 22
 _PLACE, _PIECE = 21, 15
 """Bits below an edge's place and below its length."""
@@ -72,6 +72,10 @@ class Pieces:
             else:
                 raise ValueError("two pieces share both cells of the hash table")
 
+    def decode(self, packed: bytes | None) -> str:
+        """Text of packed piece ids, without the space that encoding puts in front."""
+        return b"".join(map(self.texts.__getitem__, np.frombuffer(packed or b"", np.uint16).tolist()))[1:].decode(errors="replace")
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Piece with each hash, or -1."""
         found = np.full(len(hashes), -1, np.int64)
@@ -254,22 +258,23 @@ def _sample_slice(texts: pa.Array, keys: np.ndarray, samples: int, pieces: Piece
 
 
 def sample_pieces(
-    docs: DataFrame, model_path: str, samples: int = 2, sharpness: float = 1.0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model_path: str, samples: int = 2, sharpness: float = 1.0, id_col: str = "doc_id", text_col: str = "text", verify: bool = False
 ) -> DataFrame:
     """Add up to ``samples`` distinct segmentations to each row, a row for each.
 
     New columns: ``sample`` from 1, ``log_prob``, ``inclusion`` (the chance that a sample
     of this size holds the segmentation), ``n_pieces`` and ``pieces``, the ids as packed
-    16-bit numbers. Texts with fewer segmentations have fewer rows; null and empty texts
-    have one without pieces. Rows with equal id and text get equal samples. The model
-    file is read on the driver.
+    16-bit numbers. With ``verify`` the pieces are decoded again and ``restored`` tells
+    whether that gave the text. Texts with fewer segmentations have fewer rows; null and
+    empty texts have one without pieces. Rows with equal id and text get equal samples.
+    The model file is read on the driver.
     """
     with open(model_path, "rb") as f:
         sent = docs.sparkSession.sparkContext.broadcast(f.read())  # one tokenizer file
     new = [
         StructField("sample", IntegerType()), StructField("log_prob", DoubleType()), StructField("inclusion", DoubleType()),
         StructField("n_pieces", LongType()), StructField("pieces", BinaryType()),
-    ]
+    ] + [StructField("restored", BooleanType())] * verify
     kept = [c for c in docs.columns if c not in {f.name for f in new}]
     schema = StructType([docs.schema[c] for c in kept] + new)
 
@@ -280,6 +285,9 @@ def sample_pieces(
             at, number, log_p, included, paths = zip(*rows)
             taken = part.select(kept).take(pa.array(at))
             arrays = [pa.array(number, pa.int32()), pa.array(log_p), pa.array(included), pa.array([len(p) // 2 for p in paths], pa.int64()), pa.array(paths, pa.binary())]
+            if verify:
+                texts = [(t or "").replace(SPACE, " ") for t in part.column(text_col).to_pylist()]
+                arrays.append(pa.array([pieces.decode(p) == texts[i] for i, p in zip(at, paths)]))
             yield pa.RecordBatch.from_arrays([*taken.columns, *arrays], names=schema.names)
 
     return docs.select(*kept, F.xxhash64(F.col(id_col)).alias("_key")).mapInArrow(run, schema)
@@ -292,9 +300,9 @@ def join_pieces(sampled: DataFrame, model_path: str, pieces_col: str = "pieces")
     schema = StructType([f for f in sampled.schema if f.name != "decoded"]).add("decoded", "string")
 
     def run(batches):
-        texts = Pieces(sent.value, 1.0).texts
+        pieces = Pieces(sent.value, 1.0)
         for part in slices(batches, pieces_col):
-            decoded = [b"".join(map(texts.__getitem__, np.frombuffer(p or b"", np.uint16).tolist()))[1:].decode(errors="replace") for p in part.column(pieces_col).to_pylist()]
+            decoded = [pieces.decode(p) for p in part.column(pieces_col).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.select(schema.names[:-1]).columns, pa.array(decoded, pa.string())], names=schema.names)
 
     return sampled.mapInArrow(run, schema)
@@ -304,7 +312,5 @@ def document_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     """Two sampled segmentations of every document, and whether their pieces give back its text."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    restored = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), SPACE, " ")
-    return join_pieces(sample_pieces(docs, model), model).select(
-        "doc_id", "sample", "n_pieces", "log_prob", "inclusion", "pieces", restored.alias("restored")
-    )
+    sampled = sample_pieces(docs, model, verify=True)
+    return sampled.select("doc_id", "sample", "n_pieces", "log_prob", "inclusion", "pieces", "restored")

@@ -26,7 +26,9 @@ SHARE = (3, 4)
 """Least Jaccard similarity of a link, as a fraction."""
 MOST_MATCHES = 4
 CELL_BITS, CHUNK = 20, 8192
+PLACE_BITS = 24
 POSTINGS_HELD = 1_000_000
+NO_ID = (1 << 63) - 1
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -186,45 +188,62 @@ def _shared_tokens(postings: DataFrame) -> DataFrame:
     return postings.groupBy("bucket").applyInArrow(run, "token long, key long, size short, matches short")
 
 
-def _sets_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Shingles of the sets with the given keys, once each.
+def _place(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return (mix(keys.view(np.uint64) ^ mix(ids.view(np.uint64))) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
-    A bitmap of fixed size says which sets can be wanted, so the others never leave
-    their task. With very many keys it lets more through, and the join drops them.
+
+def _sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Shingles of the wanted sets, given by ``key`` and the ``id`` of one row that has it.
+
+    A bitmap of fixed size says which rows can be wanted, so the others never leave
+    their task. With very many keys it lets more through, and the joins drop them.
     """
-    bits = 24
-    places = keys.select(F.shiftrightunsigned("key", 64 - bits).alias("place"))
-    words = places.groupBy(F.expr("shiftright(place, 5)").alias("w")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 32 as int)))").alias("b"))
-    bitmap = np.zeros(1 << (bits - 5), np.int64)
-    found = words.toPandas()
+
+    def places(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_place(batch.column("key").to_numpy(), batch.column("id").to_numpy()))], names=["place"])
+
+    words = wanted.select("key", "id").mapInArrow(places, "place long").groupBy(F.expr("shiftright(place, 5)").alias("w"))
+    found = words.agg(F.expr("bit_or(shiftleft(1L, cast(place % 32 as int)))").alias("b")).toPandas()  # 2^PLACE_BITS / 32 rows at most
+    bitmap = np.zeros(1 << (PLACE_BITS - 5), np.int64)
     bitmap[found["w"].to_numpy(np.int64)] = found["b"].to_numpy(np.int64)
     sent = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches):
         bitmap, seen = sent.value, set()
         for part in slices(batches, "text"):
-            rows = []
-            for hashes in shingle_sets(part.column("text")):
-                if len(hashes) and (key := set_key(hashes)) not in seen:
-                    at = (key & (1 << 64) - 1) >> 64 - bits
-                    if bitmap[at >> 5] >> (at & 31) & 1:
-                        rows.append((key, hashes.tobytes()))
-                        if len(seen) < 1_000_000:
-                            seen.add(key)
+            sets = shingle_sets(part.column("text"))
+            keys = np.array([set_key(s) if len(s) else 0 for s in sets], np.int64)
+            place = _place(keys, part.column("id").to_numpy())
+            rows = {}
+            for i in np.flatnonzero(bitmap[place >> 5] >> (place & 31) & 1).tolist():
+                if len(sets[i]) and int(keys[i]) not in seen:
+                    seen.add(int(keys[i]))
+                    # 40 bits tell the tokens of two texts apart.
+                    rows[int(keys[i])] = np.ascontiguousarray(sets[i].view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["key", "hashes"])
+                yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int64()), pa.array(list(rows.values()), pa.binary())], names=["key", "hashes"])
+
+    return texts.mapInArrow(run, "key long, hashes binary")
+
 
-    return texts.select("text").mapInArrow(run, "key long, hashes binary").dropDuplicates(["key"])
+def _tokens(packed: bytes) -> np.ndarray:
+    parts = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    full = np.zeros((len(parts), 8), np.uint8)
+    full[:, 3:] = parts
+    return full.view(np.uint64).ravel()
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, owners: DataFrame) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets are similar enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(owners, "key")
+    sets = _sets_of(texts, wanted)
 
     def run(batches):
         for batch in batches:
             rows = []
             for a, b, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "x", "y"))):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                x, y = _tokens(x), _tokens(y)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 if both * SHARE[1] >= SHARE[0] * (len(x) + len(y) - both):
                     rows.append((a, b))
@@ -246,19 +265,20 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    with_ids = texts.withColumn("id", F.coalesce("id", F.lit(NO_ID)))
     summary = written(_summarise(texts), "shingle_sets")
     rows = summary.where(F.col("chunk").isNull()).select("id", "n", "key")
     total = rows.agg(F.sum("n")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, int(total // 1_000_000) + 1)
     shared = written(_shared_tokens(_postings(texts, _cell_counts(summary), buckets)), "shared_tokens")
-    sets = written(_sets_of(texts, shared.select("key").distinct()), "candidate_sets")
+    owners = rows.where("key is not null").groupBy("key").agg(F.min(F.coalesce("id", F.lit(NO_ID))).alias("id"))
 
     near = lambda a, b: F.abs(F.col(a) - F.col(b)) <= 1
     by_token = Window.partitionBy("token")
     with_hub = shared.withColumn("hub", F.min(F.struct("key", "size")).over(by_token))
     first = with_hub.where(F.col("key") != F.col("hub.key")).where(near("size", "hub.size"))
     first = written(first.select(F.col("hub.key").alias("a"), F.col("key").alias("b")).distinct(), "first_pairs")
-    links = written(_links(first, sets), "first_links")
+    links = written(_links(first, with_ids, owners), "first_links")
     groups = written(connected_components(links), "first_components")
 
     # Members that are still apart: every pair of them that shares enough prefix tokens.
@@ -271,7 +291,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     pairs = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(
         F.count("*").alias("n"), F.min(F.least("matches_a", "matches_b")).alias("least")
     )
-    more = _links(pairs.where("n >= least").join(first, ["a", "b"], "left_anti"), sets)
+    pairs = written(pairs.where("n >= least").select("a", "b").join(first, ["a", "b"], "left_anti"), "further_pairs")
+    more = _links(pairs, with_ids, owners)
     groups = connected_components(links.unionAll(written(more, "more_links")))
 
     keyed = rows.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
