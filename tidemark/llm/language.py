@@ -52,14 +52,24 @@ class LanguageModel:
     def __init__(self, languages: list[str], grams: dict[str, np.ndarray], floor: np.ndarray, scripts: dict[str, np.ndarray]):
         self.languages, self.grams, self.floor, self.scripts = languages, grams, floor, scripts
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Score of a lower-case word in each language, against their mean."""
-        if (known := self.scripts.get(script_of(word[0]))) is None:
-            return np.zeros(len(self.languages))
-        found = [self.grams.get(g, self.floor) for g in _grams(word)]
-        scores = np.sum(found, axis=0) / len(found) * min(len(word), 8) ** 0.5
-        scores -= scores.mean()
-        return np.where(known, scores, scores.min() - 4.0)
+        self._rows = {g: i for i, g in enumerate(grams)}
+        self._table = np.vstack([*grams.values(), floor])
+        nowhere = np.zeros(len(languages), bool)
+        self._script_rows = {s: i for i, s in enumerate(scripts)}
+        self._written_in = np.vstack([*scripts.values(), nowhere])
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Scores of lower-case words in each language, against their mean."""
+        grams = [_grams(w) for w in words]
+        sizes = np.fromiter(map(len, grams), np.int64, len(words))
+        rows, unseen = self._rows, len(self._rows)
+        found = self._table[np.fromiter((rows.get(g, unseen) for g in chain.from_iterable(grams)), np.int64, sizes.sum())]
+        scores = np.add.reduceat(found, np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
+        scores *= np.sqrt(np.minimum([len(w) for w in words], 8))[:, None]
+        scores -= scores.mean(axis=1, keepdims=True)
+        known = self._written_in[[self._script_rows.get(script_of(w[0]), len(self._script_rows)) for w in words]]
+        scores = np.where(known, scores, scores.min(axis=1, keepdims=True) - 4.0)
+        return np.where(known.any(axis=1, keepdims=True), scores, 0.0)
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_grams: int = 60_000) -> LanguageModel:
@@ -146,19 +156,21 @@ def identify(
         known: dict[str, int] = {}
         table = np.zeros((1024, max(1, len(m.languages))))
 
-        def rows_of(words: list[str]) -> np.ndarray:
+        def learn_words(texts: list[list[str]]) -> None:
             nonlocal table
             if len(known) > _WORDS_KEPT:
                 known.clear()
-            for w in set(words).difference(known):
-                known[w] = len(known)
-                if len(known) > len(table):
+            if new := list(set().union(*texts).difference(known)):
+                start, stop = len(known), len(known) + len(new)
+                while stop > len(table):
                     table = np.vstack([table, np.zeros_like(table)])
-                table[len(known) - 1] = m.word_scores(w)
+                table[start:stop] = m.word_scores(new)
+                known.update(zip(new, range(start, stop)))
+
+        def rows_of(words: list[str]) -> np.ndarray:
             return table[np.fromiter(map(known.__getitem__, words), np.int64, len(words))]
 
-        def one(text: str | None):
-            words = _WORD.findall((text or "").replace("İ", "I").lower())
+        def one(text: str | None, words: list[str]):
             if not words or not m.languages:
                 return UNDETERMINED, 0.0, []
             path = label_words(rows_of(words), penalty)
@@ -174,7 +186,13 @@ def identify(
                 spans = [(m.languages[path[a]], places[a][0], places[b - 1][1]) for a, b in zip(cuts, cuts[1:])]
             return m.languages[lang], share, [dict(zip(("lang", "start", "end"), s)) for s in spans]
 
-        return lambda texts: list(zip(*map(one, texts)))[: len(fields)]
+        def work(texts: list[str | None]) -> list:
+            words = [_WORD.findall((t or "").replace("İ", "I").lower()) for t in texts]
+            if m.languages:
+                learn_words(words)
+            return list(zip(*map(one, texts, words)))[: len(fields)]
+
+        return work
 
     return map_texts(docs, fields, prepare, text_col, keep)
 
