@@ -151,8 +151,9 @@ def test_daily_cap_passes_first_rows_and_warns_once(spark):
 def test_cap_plan_limits_rows_before_the_shuffle(spark):
     df = spark.createDataFrame([(1, 9, "P", "c", T0)], CLICKS)
     plan = daily_cap(df, ["user_id", "ad_id"], "ts", ads.click_order(), 100)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Exchange"):]
     warn = cap_warnings(df, ["user_id", "ad_id"], "ts", ads.click_order(), 100, "d")
-    assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
+    assert "WindowGroupLimit" in below
     assert warn.count() == 0
 
 

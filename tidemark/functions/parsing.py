@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_INTEGER = r"^-?[0-9]+$"
-ACCESS_LOG_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DECIMAL_INTEGER = r"^-?[0-9]+\z"
+ACCESS_LOG_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Largest distance from the epoch, in seconds, that a timestamp in microseconds can hold.
+MAX_EPOCH_SECONDS = 9_223_372_036_854
 ACCESS_LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 
 
@@ -38,6 +40,12 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_INTEGER), text.try_cast("int"))
 
 
+def epoch_seconds(text: Column) -> Column:
+    """Seconds since the epoch as a decimal integer, null if no timestamp can hold them."""
+    secs = strict_long(text)
+    return F.when(secs.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), secs)
+
+
 def is_strict_long(text: Column) -> Column:
     return F.coalesce(strict_long(text).isNotNull(), F.lit(False))
 

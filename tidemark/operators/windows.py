@@ -285,9 +285,9 @@ def window_avg(
     keys: Sequence[str] | str | None = None,
     name: str = "avg",
 ) -> DataFrame:
-    """Mean of ``value`` per key in sliding windows (sum and count, both additive)."""
-    out = sliding_agg(df, ts, size, slide, keys, {"_sum": value.cast("double")})
-    return out.withColumn(name, F.col("_sum") / F.col("cnt")).drop("_sum")
+    """Mean of ``value`` per key in sliding windows, nulls left out; null if all are null."""
+    out = sliding_agg(df, ts, size, slide, keys, {"_sum": F.coalesce(value.cast("double"), F.lit(0.0)), "_n": value.isNotNull().cast("double")})
+    return out.withColumn(name, F.col("_sum") / F.nullif(F.col("_n"), F.lit(0.0))).drop("_sum", "_n")
 
 
 def native_sliding_count(

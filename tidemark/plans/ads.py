@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import csv_field, strict_long, token, tokens
+from tidemark.functions.parsing import csv_field, epoch_seconds, strict_long, token, tokens
 from tidemark.operators.caps import cap_warnings, daily_cap
 from tidemark.operators.ranking import top_n_by_count
 from tidemark.operators.windows import sliding_count, tumbling_agg
@@ -182,7 +182,7 @@ def _click_fields(lines: DataFrame, value: str) -> DataFrame:
         strict_long(token(parts, 1)).alias("_ad"),
         token(parts, 2).alias("_province"),
         token(parts, 3).alias("_city"),
-        strict_long(token(parts, 4)).alias("_secs"),
+        epoch_seconds(token(parts, 4)).alias("_secs"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import id_bit
-from tidemark.functions.parsing import csv_field, strict_int, strict_long, token, tokens
+from tidemark.functions.parsing import csv_field, epoch_seconds, strict_int, strict_long, token, tokens
 from tidemark.operators.distinct import (
     window_distinct,
     window_distinct_approx,
@@ -29,7 +29,7 @@ from tidemark.operators.distinct import (
 from tidemark.operators.ranking import ranking_report, top_n_by_count
 from tidemark.operators.windows import duration_us, sliding_agg, sliding_count, tumbling_agg
 from tidemark.session import use_utc
-from tidemark.sources.sinks import VERSION_COL, read_latest, upsert_by_key, write_versioned
+from tidemark.sources.sinks import VERSION_COL, read_if_present, read_latest, upsert_by_key, write_versioned
 from tidemark.operators.ordering import scan_sum
 from tidemark.sources.tables import read_table, with_file_order
 
@@ -280,6 +280,9 @@ def _hour_index(ts: str = "ts") -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("long")
 
 
+_SEEN_SCHEMA = "hour long, user_id long, increment int"
+
+
 def merge_uv_increment(spark: SparkSession, increment: DataFrame, state_path: str,
                        result_path: str, number: int) -> None:
     """Merge increment ``number`` of the feed into the exact hourly visitor table.
@@ -293,12 +296,11 @@ def merge_uv_increment(spark: SparkSession, increment: DataFrame, state_path: st
     """
     pairs = page_view_rows(increment).select(_hour_index().alias("hour"), "user_id").distinct()
     touched = pairs.select("hour").distinct()
-    try:
-        seen = spark.read.parquet(state_path).where(F.col("increment") < number)
-        seen = seen.join(touched, "hour", "left_semi").select("hour", "user_id")
-        new_pairs = pairs.join(seen, ["hour", "user_id"], "left_anti")
-    except Exception:
-        new_pairs = pairs
+    state = read_if_present(spark, state_path, _SEEN_SCHEMA)
+    new_pairs = pairs
+    if state is not None:
+        seen = state.where(F.col("increment") < number).join(touched, "hour", "left_semi")
+        new_pairs = pairs.join(seen.select("hour", "user_id"), ["hour", "user_id"], "left_anti")
     (
         new_pairs.withColumn("increment", F.lit(number))
         .write.mode("overwrite")
@@ -307,15 +309,12 @@ def merge_uv_increment(spark: SparkSession, increment: DataFrame, state_path: st
         .parquet(state_path)
     )
     added = (
-        spark.read.parquet(state_path)
+        spark.read.schema(_SEEN_SCHEMA).parquet(state_path)
         .where(F.col("increment") == number)
         .groupBy("hour")
         .agg(F.count(F.lit(1)).alias("_added"))
     )
-    try:
-        current = _latest_before(spark, result_path, number)
-    except Exception:
-        current = None
+    current = _latest_before(spark, result_path, number)
     hours = added.select(
         "hour", F.timestamp_micros((F.col("hour") + 1) * F.lit(3_600_000_000)).alias("window_end"), "_added"
     )
@@ -328,9 +327,11 @@ def merge_uv_increment(spark: SparkSession, increment: DataFrame, state_path: st
     write_versioned(updates, result_path, number)
 
 
-def _latest_before(spark: SparkSession, path: str, number: int) -> DataFrame:
-    log = spark.read.parquet(path).where(F.col(VERSION_COL) < number)
-    latest = log.groupBy("window_end").agg(F.max_by("uv", VERSION_COL).alias("uv"))
+def _latest_before(spark: SparkSession, path: str, number: int) -> DataFrame | None:
+    log = read_if_present(spark, path, f"window_end timestamp, uv long, {VERSION_COL} long")
+    if log is None:
+        return None
+    latest = log.where(F.col(VERSION_COL) < number).groupBy("window_end").agg(F.max_by("uv", VERSION_COL).alias("uv"))
     return latest
 
 
@@ -420,7 +421,7 @@ def _behavior_fields(lines: DataFrame, value: str = "value") -> DataFrame:
         f[2].alias("_cat_text"),
         strict_int(f[2]).alias("_cat"),
         f[3].alias("_behavior"),
-        strict_long(f[4]).alias("_secs"),
+        epoch_seconds(f[4]).alias("_secs"),
     )
 
 
