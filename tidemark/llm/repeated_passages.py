@@ -343,6 +343,8 @@ def _finer_runs(merged: DataFrame, cut, width: int, buckets: int, buckets_log2:
         for data, bounds, docs, rows, places in _open_texts(batches):
             hashes, starts, lengths = cut(data, bounds)
             may = _may_be_shared(sent.value, hashes)
+            if not may.any():
+                continue
             hashes, starts, lengths = hashes[may], starts[may], lengths[may]
             text = np.searchsorted(bounds, starts, side="right") - 1
             yield _records(hashes, data, starts, lengths, docs[text], rows[text], places[text] + starts - bounds[text], width)

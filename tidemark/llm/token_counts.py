@@ -100,6 +100,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     # One row stands for each text. Joining on its id too spreads much copied texts over all tasks.
     misses = texts.join(wanted.hint("shuffle_hash"), ["digest", "id"])
     counted = map_texts(misses, [StructField("n_tokens", LongType())], lambda: _columns(TokenCounter(sent.value, is_json)), "text", ["digest"])
+    counted = counted.dropDuplicates(["digest"])  # wholly equal rows pass the join together
     counted.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache_path)
     rows = docs.withColumn("_digest", digest)
     counts = stored().withColumnRenamed("digest", "_digest")
