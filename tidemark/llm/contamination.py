@@ -27,6 +27,7 @@ UNITS = frozenset(
     "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year "
     "years dollar dollars euro euros cent cents percent meter meters metre metres kilometer kilometers kilometre kilometres".split()
 )
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 WORD, NUMBER, NAME, UNIT, MARK = range(5)
 _WORDS_KEPT = 500_000
 MAX_WINDOWS = 2_000_000
@@ -73,8 +74,8 @@ def windows(codes: np.ndarray, size: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     total = np.zeros(len(codes) - size + 1, np.uint64)
     for i in range(size):
-        total = mix(total + codes[i : len(codes) - size + 1 + i])
-    return total
+        total = total * _FACTOR + codes[i : len(codes) - size + 1 + i]
+    return mix(total)
 
 
 class Items:

@@ -100,6 +100,11 @@ def _compare(k: int, rotation: np.ndarray):
                     floor = np.partition(scores, len(some) - k, axis=1)[:, len(some) - k]
                     scores[scores < np.maximum(floor, least)[:, None]] = -np.inf
                 at, found = np.nonzero(scores > -np.inf)
+                # Of many equal scores, only the smallest ids can be among the best k.
+                order = np.lexsort((c_ids[some[found]], -scores[at, found], at))
+                at, found = at[order], found[order]
+                best = np.arange(len(at)) - np.searchsorted(at, at) < k
+                at, found = at[best], found[best]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(q_ids[at]), pa.array(c_ids[some[found]]), pa.array(scores[at, found]), pa.array(np.full(len(at), r["q_block"]))],
                     names=["query_id", "id", "score", "q_block"],
