@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the data folders.
+"""Shared fixtures: one local Spark session and the data folders.
 
 The data folder comes from ``TEST_DATA_DIR`` (the folder that holds
 ``sf0.001``, ``sf0.01`` and ``sf0.1``); there is no default.
