@@ -4,7 +4,8 @@ Two sets with a Jaccard similarity of at least 3/4 share at least 3/4 of the lar
 so they share a token among the first quarter of each, in any common order. Tokens are
 ordered from rare to frequent. A document whose first quarter would still meet many
 others takes a longer prefix and in return asks for as many more shared prefix tokens.
-Only pairs that pass are compared in full.
+How many a pair has to share follows from both sizes. Only pairs that pass are compared
+in full.
 
 Copies with equal sets count as one node throughout. Most pairs of a large group never
 need a comparison: each member is first compared with one other, and after that only
@@ -25,6 +26,10 @@ WORDS = 5
 SHARE = (3, 4)
 """Least Jaccard similarity of a link, as a fraction."""
 MOST_MATCHES = 4
+ASKED_PART = 6
+"""A pair is asked for this part of the prefix tokens that it could be asked for.
+
+Asking for more rules out more pairs but looks at more frequent tokens. The result is the same."""
 CELL_BITS, CHUNK = 20, 8192
 PLACE_BITS = 24
 POSTINGS_HELD = 1_000_000
@@ -126,9 +131,17 @@ def choose_prefix(hashes: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray
     return hashes[order[: shortest + matches]], matches
 
 
-def _size_class(n: int) -> int:
-    """Sets of similar texts differ by a factor of 4/3 at most, so by one class at most."""
-    return int(np.log(n) / np.log(SHARE[1] / SHARE[0]) + 1e-9)
+def _close_sizes(a: str, b: str):
+    """Whether two sets of these sizes can be similar enough at all."""
+    return F.least(a, b) * SHARE[1] >= F.greatest(a, b) * SHARE[0]
+
+
+def _least_shared(both: str, size: str, matches: str) -> str:
+    """Prefix tokens that a set shares with another one at least, if they share ``both`` in all.
+
+    Behind its prefix a set has only so many tokens left to share.
+    """
+    return f"{both} - ceil({SHARE[0]} * {size} / {SHARE[1]}) + {matches}"
 
 
 def _postings(texts: DataFrame, cells: np.ndarray, buckets: int) -> DataFrame:
@@ -139,13 +152,14 @@ def _postings(texts: DataFrame, cells: np.ndarray, buckets: int) -> DataFrame:
         cells, seen, held, size = sent.value, set(), [], 0
 
         def flush():
-            tokens, keys, marks = (np.concatenate([h[i] for h in held]) for i in range(3))
+            tokens, keys, sizes, places = (np.concatenate([h[i] for h in held]) for i in range(4))
             bucket = ((tokens >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             full = np.flatnonzero(np.diff(cuts)).tolist()
-            columns = [[x[order[cuts[b] : cuts[b + 1]]].tobytes() for b in full] for x in (tokens.astype(np.uint32), keys, marks)]
-            return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names=["bucket", "tokens", "keys", "marks"])
+            columns = [[x[order[cuts[b] : cuts[b + 1]]].tobytes() for b in full] for x in (tokens.astype(np.uint32), keys, sizes, places)]
+            arrays = [pa.array(full, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)]
+            return pa.RecordBatch.from_arrays(arrays, names=["bucket", "tokens", "keys", "sizes", "places"])
 
         for part in slices(batches, "text"):
             for hashes in shingle_sets(part.column("text")):
@@ -154,8 +168,8 @@ def _postings(texts: DataFrame, cells: np.ndarray, buckets: int) -> DataFrame:
                 if len(seen) < 1_000_000:  # only saves work; equal sets are merged later anyway
                     seen.add(key)
                 prefix, matches = choose_prefix(hashes, cells[(hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)])
-                mark = _size_class(len(hashes)) * 8 + matches
-                held.append((prefix, np.full(len(prefix), key, np.int64), np.full(len(prefix), mark, np.int16)))
+                mark = len(hashes) * 8 + matches
+                held.append((prefix, np.full(len(prefix), key, np.int64), np.full(len(prefix), mark, np.int64), np.arange(len(prefix), dtype=np.int32)))
                 size += len(prefix)
             if size >= POSTINGS_HELD:
                 yield flush()
@@ -163,29 +177,45 @@ def _postings(texts: DataFrame, cells: np.ndarray, buckets: int) -> DataFrame:
         if held:
             yield flush()
 
-    return texts.select("text").mapInArrow(run, "bucket int, tokens binary, keys binary, marks binary")
+    return texts.select("text").mapInArrow(run, "bucket int, tokens binary, keys binary, sizes binary, places binary")
 
 
 def _shared_tokens(postings: DataFrame) -> DataFrame:
     """Postings of the tokens that at least two different sets have in their prefixes."""
 
     def run(key, table):
-        tokens, keys, marks = (
-            np.concatenate([np.frombuffer(x, t) for x in table.column(c).to_pylist()]) for c, t in (("tokens", np.uint32), ("keys", np.int64), ("marks", np.int16))
-        )
+        packed = (("tokens", np.uint32), ("keys", np.int64), ("sizes", np.int64), ("places", np.int32))
+        tokens, keys, sizes, places = (np.concatenate([np.frombuffer(x, t) for x in table.column(c).to_pylist()]) for c, t in packed)
         order = np.lexsort((keys, tokens))
-        tokens, keys, marks = tokens[order], keys[order], marks[order]
+        tokens, keys, sizes, places = tokens[order], keys[order], sizes[order], places[order]
         new = np.ones(len(tokens), bool)
         new[1:] = (tokens[1:] != tokens[:-1]) | (keys[1:] != keys[:-1])
-        tokens, keys, marks = tokens[new], keys[new], marks[new]
+        tokens, keys, sizes, places = tokens[new], keys[new], sizes[new], places[new]
         same = tokens[1:] == tokens[:-1]
         shared = np.zeros(len(tokens), bool)
         shared[1:] |= same
         shared[:-1] |= same
         token = (np.int64(key[0].as_py()) << np.int64(32)) + tokens[shared].astype(np.int64)
-        return pa.table({"token": token, "key": keys[shared], "size": marks[shared] // 8, "matches": marks[shared] % 8})
+        sizes, matches = np.divmod(sizes[shared], 8)
+        return pa.table({"token": token, "key": keys[shared], "size": sizes, "matches": matches.astype(np.int16), "place": places[shared]})
 
-    return postings.groupBy("bucket").applyInArrow(run, "token long, key long, size short, matches short")
+    return postings.groupBy("bucket").applyInArrow(run, "token long, key long, size long, matches short, place int")
+
+
+def _candidates(postings: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that share enough of their prefix tokens.
+
+    The closer two sizes are, the more tokens similar sets share. So a pair looks only at
+    the rarer part of both prefixes, and still has to share several tokens there.
+    """
+    left, right = (postings.select("token", *(F.col(c).alias(f"{c}_{side}") for c in postings.columns if c != "token")) for side in "ab")
+    both = f"ceil({SHARE[0]} * (size_a + size_b) / {sum(SHARE)})"
+    most = f"least({', '.join(_least_shared(both, f'size_{x}', f'matches_{x}') for x in 'ab')})"
+    asked = f"greatest(least(matches_a, matches_b), ceil({most} / {ASKED_PART}))"
+    met = left.join(right, "token").where("key_a < key_b and component_a <> component_b").where(_close_sizes("size_a", "size_b"))
+    met = met.where(f"place_a < size_a - {both} + {asked} and place_b < size_b - {both} + {asked}")
+    pairs = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(F.count("*").alias("n"), F.first(F.expr(asked)).alias("asked"))
+    return pairs.where("n >= asked").select("a", "b")
 
 
 def _place(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -273,10 +303,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     shared = written(_shared_tokens(_postings(texts, _cell_counts(summary), buckets)), "shared_tokens")
     owners = rows.where("key is not null").groupBy("key").agg(F.min(F.coalesce("id", F.lit(NO_ID))).alias("id"))
 
-    near = lambda a, b: F.abs(F.col(a) - F.col(b)) <= 1
     by_token = Window.partitionBy("token")
     with_hub = shared.withColumn("hub", F.min(F.struct("key", "size")).over(by_token))
-    first = with_hub.where(F.col("key") != F.col("hub.key")).where(near("size", "hub.size"))
+    first = with_hub.where(F.col("key") != F.col("hub.key")).where(_close_sizes("size", "hub.size"))
     first = written(first.select(F.col("hub.key").alias("a"), F.col("key").alias("b")).distinct(), "first_pairs")
     links = written(_links(first, with_ids, owners), "first_links")
     groups = written(connected_components(links), "first_components")
@@ -285,15 +314,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     grouped = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     apart = grouped.withColumn("low", F.min("component").over(by_token)).withColumn("high", F.max("component").over(by_token)).where("low <> high")
     apart = written(apart.drop("low", "high"), "tokens_apart")
-    left = apart.select("token", *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "matches", "component")))
-    right = apart.select("token", *(F.col(c).alias(f"{c}_b") for c in ("key", "size", "matches", "component")))
-    met = left.join(right, "token").where("key_a < key_b and component_a <> component_b").where(near("size_a", "size_b"))
-    pairs = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(
-        F.count("*").alias("n"), F.min(F.least("matches_a", "matches_b")).alias("least")
-    )
-    pairs = written(pairs.where("n >= least").select("a", "b").join(first, ["a", "b"], "left_anti"), "further_pairs")
-    more = _links(pairs, with_ids, owners)
-    groups = connected_components(links.unionAll(written(more, "more_links")))
+    pairs = written(_candidates(apart).join(first, ["a", "b"], "left_anti"), "further_pairs")
+    groups = connected_components(links.unionAll(written(_links(pairs, with_ids, owners), "more_links")))
 
     keyed = rows.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = keyed.where("key is not null").groupBy("component").agg(F.min("id").alias("component_id"))
