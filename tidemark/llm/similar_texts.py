@@ -8,8 +8,8 @@ How many a pair has to share follows from both sizes. Only pairs that pass are c
 in full.
 
 Copies with equal sets count as one node throughout. Most pairs of a large group never
-need a comparison: each member is first compared with one other, and after that only
-members that are still apart.
+need a comparison: each member is first compared with one other, then every component
+with its most promising partners, and after that only members that are still apart.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ ASKED_PART = 6
 """A pair is asked for this part of the prefix tokens that it could be asked for.
 
 Asking for more rules out more pairs but looks at more frequent tokens. The result is the same."""
+PARTNERS = 64
+"""Pairs that each component tries before all that remain."""
 CELL_BITS, CHUNK = 20, 8192
 PLACE_BITS = 24
 POSTINGS_HELD = 1_000_000
@@ -214,8 +216,25 @@ def _candidates(postings: DataFrame) -> DataFrame:
     asked = f"greatest(least(matches_a, matches_b), ceil({most} / {ASKED_PART}))"
     met = left.join(right, "token").where("key_a < key_b and component_a <> component_b").where(_close_sizes("size_a", "size_b"))
     met = met.where(f"place_a < size_a - {both} + {asked} and place_b < size_b - {both} + {asked}")
-    pairs = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(F.count("*").alias("n"), F.first(F.expr(asked)).alias("asked"))
-    return pairs.where("n >= asked").select("a", "b")
+    pairs = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(
+        F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("component_a", "component_b")), F.first(F.expr(asked)).alias("asked")
+    )
+    return pairs.where("n >= asked").drop("asked")
+
+
+def _most_promising(pairs: DataFrame) -> DataFrame:
+    """For each component, up to PARTNERS of its pairs, chosen for many shared tokens."""
+    sides = pairs.select("a", "b", "n", F.explode(F.array("component_a", "component_b")).alias("component"))
+    best = sides.groupBy("component", F.pmod(F.xxhash64("a", "b"), F.lit(PARTNERS))).agg(F.max(F.struct("n", "a", "b")).alias("pair"))
+    return best.select("pair.a", "pair.b").distinct()
+
+
+def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of the pairs whose components have not been joined by newer links."""
+    for side in "ab":
+        now = groups.select(F.col("node").alias(f"component_{side}"), F.col("component").alias(f"now_{side}"))
+        pairs = pairs.join(now, f"component_{side}", "left")
+    return pairs.where("coalesce(now_a, component_a) <> coalesce(now_b, component_b)").select("a", "b")
 
 
 def _place(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -315,7 +334,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     apart = grouped.withColumn("low", F.min("component").over(by_token)).withColumn("high", F.max("component").over(by_token)).where("low <> high")
     apart = written(apart.drop("low", "high"), "tokens_apart")
     pairs = written(_candidates(apart).join(first, ["a", "b"], "left_anti"), "further_pairs")
-    groups = connected_components(links.unionAll(written(_links(pairs, with_ids, owners), "more_links")))
+    second = written(_most_promising(pairs), "second_pairs")
+    links = links.unionAll(written(_links(second, with_ids, owners), "second_links"))
+    groups = written(connected_components(links), "second_components")
+    last = written(_still_apart(pairs, groups).join(second, ["a", "b"], "left_anti"), "last_pairs")
+    groups = connected_components(links.unionAll(written(_links(last, with_ids, owners), "last_links")))
 
     keyed = rows.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = keyed.where("key is not null").groupBy("component").agg(F.min("id").alias("component_id"))
