@@ -113,8 +113,9 @@ def _columns(counter: TokenCounter):
 
 def document_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    # Taken before the counts are joined, so that the texts stay out of that join.
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", n_bytes.alias("n_bytes"))
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counted = count_tokens(docs, path, work_dir(spark, "token_counts"))
-    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
