@@ -52,13 +52,3 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{checkpoint_root(spark)}/tidemark/{name}{suffix}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use ``default`` as the checkpoint root only where none is configured."""
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        spark.conf.set(CHECKPOINT_DIR_CONF, default)
-        spark.sparkContext.setCheckpointDir(default)
-        root = default
-    return root
