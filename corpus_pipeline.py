@@ -20,7 +20,8 @@ from tidemark.session import work_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null and empty texts, and those without a letter."""
     found = language.identify(docs, language.train_on_documents(docs), with_spans=False)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    # Without usable labels nothing is learned and no text gets a language; those with letters stay.
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -232,6 +232,13 @@ def test_sampled_pieces_are_distinct_restored_and_unbiased(spark):
     assert sum(math.exp(p) / included for _, _, p, included, _ in drawn) / 4000 == pytest.approx(1, abs=0.05)
 
 
+def test_texts_with_letters_stay_when_no_language_can_be_learned(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some words"), (2, "Ж"), (3, "12 %"), (4, ""), (5, None)], "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
 def test_pipeline_keeps_columns_and_handles_an_empty_table(spark, corpus):
     import corpus_pipeline
 
