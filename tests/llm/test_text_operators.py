@@ -217,6 +217,19 @@ def test_inner_products_equal_a_full_product(spark):
     assert _sorted(found) == _sorted(expected)
 
 
+def test_repeated_queries_each_get_all_their_neighbours(spark):
+    vectors = np.floor(np.random.default_rng(3).normal(size=(80, 6)) * 9)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    asked = [(0, vectors[0]), (0, vectors[0]), (0, vectors[1]), (5, vectors[5])]
+    expected = []
+    for q, vector in asked:
+        scores = vectors @ vector
+        best = [i for i in np.lexsort((np.arange(80), -scores)).tolist() if i != q][:7]
+        expected += [(q, rank + 1, i, scores[i]) for rank, i in enumerate(best)]
+    queries = spark.createDataFrame([(q, v.tolist()) for q, v in asked], table.schema)
+    assert _sorted(inner_products.top_inner_products(queries, table, 7).collect()) == _sorted(expected)
+
+
 def test_sampled_pieces_are_distinct_restored_and_unbiased(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ["the cat  sat", "", None, "中𓀀 é\n", "a", _text(random.Random(1), 300)]

@@ -106,8 +106,8 @@ def _compare(k: int, rotation: np.ndarray):
                 best = np.arange(len(at)) - np.searchsorted(at, at) < k
                 at, found = at[best], found[best]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(q_ids[at]), pa.array(c_ids[some[found]]), pa.array(scores[at, found]), pa.array(np.full(len(at), r["q_block"]))],
-                    names=["query_id", "id", "score", "q_block"],
+                    [pa.array(q_ids[at]), pa.array(c_ids[some[found]]), pa.array(scores[at, found]), pa.array(np.full(len(at), r["q_block"])), pa.array(at)],
+                    names=["query_id", "id", "score", "q_block", "q_row"],
                 )
 
     return run
@@ -119,8 +119,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, id_col
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``; ties go to the smaller
     id. Fewer candidates than ``k`` are all returned. Vectors that are null or hold
     nulls, NaN or infinity take no part. Rows with one id are separate candidates, but
-    none of them is a candidate for a query of that id. Products are exact for whole
-    numbers up to 2^53.
+    none of them is a candidate for a query of that id. Each row of ``queries`` gets its
+    own ``k`` results, also if its id or the whole row is repeated. Products are exact for
+    whole numbers up to 2^53.
     """
     found, asked = _usable(candidates, id_col, vector_col), _usable(queries, id_col, vector_col)
     size = found.agg(F.max(F.size("v"))).first()[0] or 1
@@ -130,18 +131,18 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, id_col
     asked_blocks = written(_blocks(asked, size, QUERY_ROWS), "query_blocks").select(
         F.col("block").alias("q_block"), F.col("longest").alias("q_longest"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors")
     )
-    by_query = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    pairs = "query_id long, id long, score double, q_block long"
+    # Ids of queries may repeat, so a query is known by its block and its row in it.
+    by_query = Window.partitionBy("q_block", "q_row").orderBy(F.desc("score"), "id")
+    pairs = "query_id long, id long, score double, q_block long, q_row long"
 
     # The longest vectors give each query a first k-th score; nothing below it can be a result.
     first = blocks.orderBy(F.desc("longest"), "block").limit(1)
     seeds = asked_blocks.join(F.broadcast(first)).mapInArrow(compare, pairs)  # one block, CANDIDATE_ROWS rows
-    least = seeds.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") == k).select("q_block", "query_id", "score")
+    least = seeds.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") == k).select("q_block", "q_row", "score")
 
     def attach(key, left, right):
-        ids = np.frombuffer(left.column("q_ids")[0].as_py(), np.int64)
-        known = dict(zip(right.column("query_id").to_pylist(), right.column("score").to_pylist()))
-        values = np.array([known.get(i, -np.inf) for i in ids.tolist()])
+        values = np.full(len(left.column("q_ids")[0].as_py()) // 8, -np.inf)
+        values[right.column("q_row").to_numpy()] = right.column("score").to_numpy()
         return pa.table({"q_block": [key[0].as_py()], "least": pa.array([values.tobytes()], pa.binary()), "lowest": [float(values.min())]})
 
     limits = asked_blocks.select("q_block", "q_ids").groupBy("q_block").cogroup(least.groupBy("q_block")).applyInArrow(
