@@ -245,6 +245,24 @@ def test_sampled_pieces_are_distinct_restored_and_unbiased(spark):
     assert sum(math.exp(p) / included for _, _, p, included, _ in drawn) / 4000 == pytest.approx(1, abs=0.05)
 
 
+def test_runs_of_spaces_are_sampled_with_all_pieces():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    runs = {i for i in range(library.get_piece_size()) if set(library.id_to_piece(i)) == {sampled_pieces.SPACE} and len(library.id_to_piece(i)) > 1}
+    with open(path, "rb") as f:
+        model = f.read()
+    text, seen = "if x:" + " " * 8 + "y" + " " * 3, []
+    for sharpness in (1.0, 0.05):  # with the lower one, rare pieces turn up as well
+        pieces = sampled_pieces.Pieces(model, sharpness)
+        drawn = sampled_pieces._sample_slice(pa.array([text] * 3000), np.arange(3000) * 7919, 1, pieces)
+        assert all(pieces.decode(p) == text for *_, p in drawn)
+        seen += [np.frombuffer(p, np.uint16).tolist() for *_, p in drawn]
+    assert library.encode(text) in seen
+    assert runs and {i for i in runs if len(library.id_to_piece(i)) <= 8} <= set().union(*seen)
+
+
 def test_texts_with_letters_stay_when_no_language_can_be_learned(spark):
     import corpus_pipeline
 

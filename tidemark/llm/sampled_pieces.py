@@ -45,6 +45,8 @@ class Pieces:
         self.texts = [b""] * library.get_piece_size()
         self.weights = np.full(len(self.texts), -sharpness * math.log(len(self.texts)))
         self.of_byte = np.zeros(256, np.int64)
+        self.crossing = False
+        """Whether a piece goes on behind a space that follows other characters."""
         usable = []
         for i in range(len(self.texts)):
             piece, score = library.id_to_piece(i), library.get_score(i)
@@ -53,10 +55,9 @@ class Pieces:
                 self.of_byte[self.texts[i][0]] = i
             elif not library.is_control(i) and not library.is_unknown(i):
                 self.texts[i] = piece.replace(SPACE, " ").encode()
-                # Runs of spaces are cut into single ones, so a space always starts a new unit.
-                if b" " not in self.texts[i][1:]:
-                    self.weights[i] = -sharpness * math.log(2 - score)
-                    usable.append(i)
+                self.crossing |= b" " in self.texts[i].lstrip(b" ")
+                self.weights[i] = -sharpness * math.log(2 - score)
+                usable.append(i)
         sizes = np.array([len(self.texts[i]) for i in usable])
         ends = np.cumsum(sizes)
         hashes = RollingHash(np.frombuffer(b"".join(self.texts[i] for i in usable), np.uint8)).ranges(ends - sizes, ends)
@@ -178,7 +179,10 @@ def _sample_slice(texts: pa.Array, keys: np.ndarray, samples: int, pieces: Piece
     data, bounds = text_bytes(texts)
     if not len(data):
         return [(i, 1, 0.0, 1.0, b"") for i in range(len(texts))]
-    begins = data == 32
+    # A unit is a run of spaces and the word behind it, or the whole text if pieces go across words.
+    begins = np.zeros(len(data), bool)
+    if not pieces.crossing:
+        begins[1:] = (data[1:] == 32) & (data[:-1] != 32)
     begins[bounds[:-1][np.diff(bounds) > 0]] = True
     starts = np.flatnonzero(begins)
     ends = np.append(starts[1:], len(data))
