@@ -179,6 +179,22 @@ def test_benchmark_items_are_found_with_new_figures(spark):
     assert contamination.mark_leaks(docs, items.limit(0)).where(F.size("leaks") > 0).isEmpty()
 
 
+def _leaks(item: str, text: str) -> list[tuple]:
+    return contamination.match(text, contamination.Templates(), contamination.Items([(1, item)], 8))
+
+
+def test_several_versions_of_an_item_in_one_text_are_found():
+    item = "A farmer called Anna sells 12 eggs and 30 apples to Boris for 45 coins and then gives 7 pears to Carla at noon"
+    versions = [item]
+    for old, new in (("Anna Boris Carla 12 30 45 7", "Dora Emil Fritz 13 31 46 8"), ("Anna Boris Carla 12 30 45 7", "Gina Hans Ida 14 32 47 9")):
+        text = item
+        for a, b in zip(old.split(), new.split()):
+            text = text.replace(a, b)
+        versions.append(text)
+    assert _leaks(item, ". ".join(versions)) == [(1, 1.0, 1.0)]
+    assert _leaks(item, ". ".join(versions[1:])) == [(1, 1.0, 0.0)]
+
+
 def test_main_text_leaves_out_what_is_not_the_article():
     page = """<!DOCTYPE html><body><header>Site</header><nav><a href=/>Home</a></nav><script>var a = "<p>no</p>"</script>
     <div class="content"><h1>Title</h1><p>First, with   some words &amp; signs, and more<br>text.<p>Second<ul><li>a<li>b</ul></div>

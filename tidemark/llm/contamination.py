@@ -2,9 +2,9 @@
 
 Items and documents are reduced to templates: numbers, names and units become typed
 placeholders, other words lower case. Windows of template words are matched by their
-hashes. A matched pair then has to fill its slots consistently: each value of the item
-must always stand for the same value in the document. That keeps questions with new
-figures and drops texts that only share a pattern.
+hashes. Each occurrence then has to fill its slots consistently: each value of the item
+must always stand for the same value in it. That keeps questions with new figures, also
+several versions of one question in a text, and drops texts that only share a pattern.
 """
 
 from __future__ import annotations
@@ -102,30 +102,64 @@ class Items:
         self.hashes = {w: np.sort(np.array([h for x, h in self.places if x == w], np.uint64)) for w in sorted(widths)}
 
 
+def _occurrences(places: np.ndarray, words: int) -> list[np.ndarray]:
+    """Matched windows, given as (start in the item, start in the text), dealt to the places where an item of ``words`` words occurs.
+
+    The windows of one occurrence lie at nearly the same distance from the item's; words
+    put in or left out shift it a little. Of several matches of one window the nearest counts.
+    """
+    shifts = places[:, 1] - places[:, 0]
+    order = np.argsort(shifts, kind="stable")
+    places, shifts = places[order], shifts[order]
+    used, found = np.zeros(len(places), bool), []
+    each, first, counts = np.unique(shifts, return_index=True, return_counts=True)
+    for i in np.argsort(-counts, kind="stable").tolist():
+        if used[first[i]]:
+            continue
+        low, high = np.searchsorted(shifts, (each[i] - words // 3, each[i] + words // 3 + 1))
+        own = low + np.flatnonzero(~used[low:high])
+        used[own] = True
+        own = own[np.argsort(np.abs(shifts[own] - each[i]), kind="stable")]
+        found.append(places[own[np.unique(places[own, 0], return_index=True)[1]]])
+    return found
+
+
 def match(text: str, templates: Templates, items: Items) -> list[tuple[int, float, float]]:
-    """(item, share of its windows found, share of its slots with the item's own value) of consistent matches."""
+    """(item, share of its windows found, share of its slots with the item's own value) of the best consistent occurrence."""
     codes, values, slots = templates(text)
-    found: dict[int, set[int]] = defaultdict(set)
-    pairs: dict[int, Counter] = defaultdict(Counter)
+    found: dict[int, set[tuple[int, int]]] = defaultdict(set)
     for width, known in items.hashes.items():
         hashes = windows(codes, width)
         near = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
         for at in np.flatnonzero(near).tolist():
             for item, start in items.places[(width, int(hashes[at]))]:
-                found[item].add(start)
-                own = items.filled[item][0][start : start + width]
-                for t in np.flatnonzero(slots[at : at + width]).tolist():
-                    pairs[item][(int(own[t]), int(values[at + t]))] += 1
-    result = []
-    for item, starts in found.items():
-        total = sum(pairs[item].values())
-        best: dict[int, int] = {}
-        for (own, _), n in pairs[item].items():
+                found[item].add((start, at))
+
+    def judge(item: int, places: np.ndarray) -> tuple[float, float] | None:
+        own_values = items.filled[item][0]
+        within = np.arange(len(own_values) - items.count[item] + 1)
+        at = places[:, 1:] + within
+        filled = slots[at]
+        pairs = Counter(zip(own_values[places[:, :1] + within][filled].tolist(), values[at][filled].tolist()))
+        total, best = sum(pairs.values()), {}
+        for (own, _), n in pairs.items():
             best[own] = max(n, best.get(own, 0))
         if total and sum(best.values()) < 0.8 * total:
-            continue  # one value of the item stands for several here
-        same = sum(n for (own, other), n in pairs[item].items() if own == other)
-        result.append((item, len(starts) / items.count[item], same / total if total else 1.0))
+            return None  # one value of the item stands for several here
+        same = sum(n for (own, other), n in pairs.items() if own == other)
+        return len(np.unique(places[:, 0])) / items.count[item], same / total if total else 1.0
+
+    result = []
+    for item, hits in found.items():
+        places, best = np.array(sorted(hits)), None
+        # All windows together find an item whose parts are spread over the text.
+        for group in (places, *_occurrences(places, len(items.filled[item][0]))):
+            if (judged := judge(item, group)) and (best is None or judged > best):
+                best = judged
+            if best == (1.0, 1.0):
+                break
+        if best:
+            result.append((item, *best))
     return result
 
 
@@ -144,7 +178,7 @@ def mark_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the benchmark items of which a text holds at least ``least`` of the windows.
 
-    Each has ``item_id``, ``coverage`` and ``kept_values``, the share of slots with the
+    The best occurrence of an item counts. Each has ``item_id``, ``coverage`` and ``kept_values``, the share of slots with the
     item's own value: below 1 the question was given new figures or names. Items shorter
     than ``size`` words have to occur whole. Null and empty texts match nothing, nor do
     null items; items with one id count as parts of one.
