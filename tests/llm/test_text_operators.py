@@ -195,6 +195,21 @@ def test_several_versions_of_an_item_in_one_text_are_found():
     assert _leaks(item, ". ".join(versions[1:])) == [(1, 1.0, 0.0)]
 
 
+def test_short_items_and_lists_of_figures_are_found():
+    capital = "What is the capital of France?"
+    for text in (f"Question: {capital}", f"They asked “{capital}”", f'so "{capital}" was next', f"Task {capital}"):
+        assert _leaks(capital, text) == [(1, 1.0, 1.0)]
+    assert _leaks(capital, "Question: What is the capital of Spain?") == [(1, 1.0, 0.0)]
+    assert _leaks(capital, "I know that Paris is the capital of France") == []
+    figures = "Please add up all of these numbers for me: 3 14 15 92 65 35 89 79 32 38 46 26 43 38 32 79"
+    other = re.sub(r"\d+", lambda m: str(int(m[0]) + 100), figures)
+    assert _leaks(figures, f"First this. {figures}. Then that") == [(1, 1.0, 1.0)]
+    assert _leaks(figures, f"First this. {other}. Then that") == [(1, 1.0, 0.0)]
+    assert _leaks(figures, "Results: 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17") == []
+    names = "Anna Boris Carla Dora Emil Fritz Gina Hans Ida Jan Karl Lena"
+    assert _leaks(names, f"Present were {names}.") == [(1, 1.0, 1.0)]
+
+
 def test_main_text_leaves_out_what_is_not_the_article():
     page = """<!DOCTYPE html><body><header>Site</header><nav><a href=/>Home</a></nav><script>var a = "<p>no</p>"</script>
     <div class="content"><h1>Title</h1><p>First, with   some words &amp; signs, and more<br>text.<p>Second<ul><li>a<li>b</ul></div>

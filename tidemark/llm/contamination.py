@@ -20,8 +20,9 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from tidemark.llm.texts import map_texts, mix
 
-_TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?\n]")
-_MARKS = frozenset(".!?\n")
+_TOKEN = re.compile(r"""\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?\n:()\[\]{}“„‘«‹]|["'](?<!\w.)(?=\w)""")
+_MARKS = frozenset(".!?\n:()[]{}“„‘«‹\"'")
+"""Signs behind which a sentence may start; of straight quotes only the opening ones are read."""
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms pound pounds ounce ounces ton tons "
     "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year "
@@ -93,13 +94,19 @@ class Items:
             if not width:
                 continue
             hashes = windows(codes, width)
-            self.count[item], self.filled[item] = len(hashes), (values, slots)
-            for at, h in enumerate(hashes.tolist()):
-                # A window of slots alone fits any list of names or figures.
-                if (~slots[at : at + width]).sum() * 2 > width:
-                    self.places[(width, h)].append((item, at))
-        widths = {w for w, _ in self.places}
-        self.hashes = {w: np.sort(np.array([h for x, h in self.places if x == w], np.uint64)) for w in sorted(widths)}
+            self.count[item], self.filled[item] = len(hashes), (values, codes)
+            for at, (h, literal) in enumerate(zip(hashes.tolist(), windows(values, width).tolist())):
+                # A window mostly of slots fits any list of names or figures, so its own words have to be there.
+                wordy = (~slots[at : at + width]).sum() * 2 > width
+                if wordy:
+                    self.places[(width, False, h)].append((item, at))
+                # The text around a short item decides whether its first word looks like a name.
+                if not wordy or len(hashes) == 1:
+                    self.places[(width, True, literal)].append((item, at))
+        by_kind: dict[tuple[int, bool], list[int]] = defaultdict(list)
+        for width, literal, h in self.places:
+            by_kind[(width, literal)].append(h)
+        self.hashes = {kind: np.sort(np.array(found, np.uint64)) for kind, found in sorted(by_kind.items())}
 
 
 def _occurrences(places: np.ndarray, words: int) -> list[np.ndarray]:
@@ -128,13 +135,29 @@ def match(text: str, templates: Templates, items: Items) -> list[tuple[int, floa
     """(item, share of its windows found, share of its slots with the item's own value) of the best consistent occurrence."""
     codes, values, slots = templates(text)
     found: dict[int, set[tuple[int, int]]] = defaultdict(set)
-    for width, known in items.hashes.items():
-        hashes = windows(codes, width)
+    for (width, literal), known in items.hashes.items():
+        hashes = windows(values if literal else codes, width)
         near = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
         for at in np.flatnonzero(near).tolist():
-            for item, start in items.places[(width, int(hashes[at]))]:
+            for item, start in items.places[(width, literal, int(hashes[at]))]:
                 found[item].add((start, at))
 
+    def complete(item: int, places: np.ndarray) -> np.ndarray:
+        """Add windows with the item's template beside those found: new figures in lists, which match nothing by themselves."""
+        missing = np.setdiff1d(np.arange(items.count[item]), places[:, 0])
+        own_codes = items.filled[item][1]
+        within = np.arange(len(own_codes) - items.count[item] + 1)
+        found = places
+        for step in (-1, 0):  # the window found before a missing one, then the one behind it
+            near = found[np.clip(np.searchsorted(found[:, 0], missing) + step, 0, len(found) - 1)]
+            at = missing + near[:, 1] - near[:, 0]
+            inside = (at >= 0) & (at + len(within) <= len(codes))
+            start, at = missing[inside], at[inside]
+            same = (codes[at[:, None] + within] == own_codes[start[:, None] + within]).all(axis=1)
+            places = np.vstack([places, np.column_stack([start[same], at[same]])])
+            missing = np.setdiff1d(missing, start[same])
+        return places
+
     def judge(item: int, places: np.ndarray) -> tuple[float, float] | None:
         own_values = items.filled[item][0]
         within = np.arange(len(own_values) - items.count[item] + 1)
@@ -153,7 +176,7 @@ def match(text: str, templates: Templates, items: Items) -> list[tuple[int, floa
     for item, hits in found.items():
         places, best = np.array(sorted(hits)), None
         # All windows together find an item whose parts are spread over the text.
-        for group in (places, *_occurrences(places, len(items.filled[item][0]))):
+        for group in (places, *(complete(item, o) for o in _occurrences(places, len(items.filled[item][0])))):
             if (judged := judge(item, group)) and (best is None or judged > best):
                 best = judged
             if best == (1.0, 1.0):
@@ -180,7 +203,7 @@ def mark_leaks(
 
     The best occurrence of an item counts. Each has ``item_id``, ``coverage`` and ``kept_values``, the share of slots with the
     item's own value: below 1 the question was given new figures or names. Items shorter
-    than ``size`` words have to occur whole. Null and empty texts match nothing, nor do
+    than ``size`` words have to occur whole, and those mostly of names or figures verbatim. Null and empty texts match nothing, nor do
     null items; items with one id count as parts of one.
     """
     usable = benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
