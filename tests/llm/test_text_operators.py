@@ -219,6 +219,20 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert main_text.extract("just text < here") == "just text < here"
 
 
+def test_main_text_is_found_in_ordinary_layouts():
+    story = "The river rose in the night, and by the morning, as many had feared, the lower road was under water."
+    site = "<header>Site</header><nav><a href=/>Home</a></nav>"
+    for wrapper in ("<div class='layout has-sidebar'>", "<div class=comments-open>", "<form id=page>", "<div class=widget><div class=sidebar>"):
+        for inner in (f"<article><p>{story}</article>", f"<div class=text><p>{story}</div>"):
+            assert main_text.extract(f"<body>{site}{wrapper}{inner}<div class='site-footer'>Imprint</div>") == story, (wrapper, inner)
+    text = f"<div class=text>{f'<p>{story}' * 9}</div>"
+    page = f"<body>{site}<div><p>{story}</p>{text}<p>Short</p><p><a href=/>{story}</a></p></div>"
+    assert main_text.extract(page) == "\n".join([story] * 10)
+    long_thread = f"<body>{site}<div class=post><p>{story}</div><div id=comments>{f'<p>{story}' * 5}</div>"
+    assert main_text.extract(long_thread) == story
+    assert main_text.extract(f"<p>{story}</p><div hidden><article>{story * 3}</article></div>") == story
+
+
 def test_token_counts_equal_the_library_and_are_stored(spark, scratch_dir):
     from tokenizers import Tokenizer
 

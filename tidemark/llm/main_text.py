@@ -3,8 +3,9 @@
 Each paragraph earns points for its length and commas and passes them on to the
 elements around it, less with every level and less the more of the text is links. The
 container with most points holds the article. Containers beside it that score well
-are kept too. Elements that are never part of an article are left out beforehand:
-menus, forms, scripts, adverts, comments and the like.
+are kept too, as are paragraphs beside it that read like text. Elements that are never
+part of an article are left out beforehand: menus, forms, scripts, adverts, comments and
+the like, unless the article turns out to be inside.
 """
 
 from __future__ import annotations
@@ -31,13 +32,18 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 BOILERPLATE = frozenset("nav footer aside form menu button select dialog head".split())
-# Words in class, id and role names that mark what is not part of an article.
+# Class, id and role names that mark what is not part of an article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog discussion disqus footer login masthead menu modal nav navbar navigation newsletter notice "
     "pager pagination popup promo promotion recommended related replies search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside them in a name, as in "site-footer"; "has-sidebar" or "comments-open" tell of something else.
+NEUTRAL_WORDS = frozenset(
+    "area article bar block body bottom box button buttons container content footer global group head header inner item items left link links "
+    "list main media page panel post posts primary right row secondary section site slot text title top unit wrap wrapper".split()
+)
 # Start tags that end an open element of the listed kinds, up to the nearest list or table.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _LISTS = frozenset("ul ol dl table menu".split())
@@ -45,30 +51,56 @@ _ROOTS = frozenset(("html", "body"))
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "points", "chars", "linked", "children")
+    __slots__ = ("tag", "parent", "skipped", "hidden", "size", "points", "chars", "linked", "children")
+
+    def __init__(self, tag: str, parent: _Element | None, skipped: bool, hidden: bool = False):
+        self.tag, self.parent, self.skipped, self.hidden = tag, parent, skipped, hidden
+        self.size, self.points, self.chars, self.linked, self.children = 0, 0.0, 0, 0, []
+
 
-    def __init__(self, tag: str, parent: _Element | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
-        self.points, self.chars, self.linked, self.children = 0.0, 0, 0, []
+def _marks_boilerplate(name: str) -> bool:
+    words = [w for w in re.split(r"[^a-z]+", name) if len(w) > 1]
+    return any(w in BOILERPLATE_NAMES for w in words) and all(w in BOILERPLATE_NAMES or w in NEUTRAL_WORDS for w in words)
 
 
 def _is_boilerplate(tag: str, attributes: str, parent: _Element) -> bool:
     if tag in _ROOTS or tag in ("article", "main"):
         return False
-    if tag in BOILERPLATE or attributes and _HIDDEN.search(attributes):
+    if tag in BOILERPLATE:
         return True
     if tag == "header":  # an article's own header holds its title
         while parent is not None and parent.tag not in ("article", "main"):
             parent = parent.parent
         return parent is None
-    return any(
-        w in BOILERPLATE_NAMES for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower())
-    )
+    return any(_marks_boilerplate(name) for m in _NAMES.finditer(attributes) for name in (m[2] or m[3] or m[4] or "").lower().split())
+
+
+def _wrappers(elements: list[_Element]) -> set[int]:
+    """Numbers of skipped elements that hold the article after all.
 
+    These are the ones around an ``article`` or ``main`` with more text than all that is
+    not skipped, and forms and elements skipped by name with nearly all text of the page.
+    A mere majority is not enough: comments are often longer than what they are about.
+    """
+    outside = sum(e.size for e in elements if not e.skipped)
+    largest = [0] * len(elements)
+    number = {id(e): i for i, e in enumerate(elements)}
+    for i in range(len(elements) - 1, 0, -1):  # children come behind their parents
+        e, up = elements[i], number[id(elements[i].parent)]
+        if not e.hidden:
+            elements[up].size += e.size
+            largest[up] = max(largest[up], largest[i], e.size if e.tag in ("article", "main") else 0)
+    most, never = 0.9 * elements[0].size, BOILERPLATE - {"form"} | {"header"}
+    return {i for i, e in enumerate(elements) if e.skipped and not e.hidden and (largest[i] > outside or e.size > most and e.tag not in never)}
 
-def _blocks(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
-    """The element tree and, in page order, each block of text with its element."""
+
+def _blocks(page: str, wrappers: set[int] | None = None) -> tuple[_Element, list[tuple[_Element, str]]]:
+    """The element tree and, in page order, each block of text with its element.
+
+    Elements numbered in ``wrappers`` are not skipped; by default they are found first.
+    """
     root = here = _Element("", None, False)
+    elements = [root]
     blocks: list[tuple[_Element, str]] = []
     pieces: list[str] = []
     links = linked = 0
@@ -91,6 +123,7 @@ def _blocks(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
         at, tag = m.end(), m[2]
         if tag is None:
             if (text := m[0])[0] != "<" or len(text) == 1:
+                here.size += len(text.strip())
                 if not here.skipped:
                     pieces.append(html.unescape(text) if "&" in text else text)
                     linked += len(text) if links else 0
@@ -119,11 +152,16 @@ def _blocks(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
                     here = found.parent
                 found = found.parent
             links += tag == "a"
-            child = _Element(tag, here, here.skipped or _is_boilerplate(tag, m[3], here))
+            hidden = here.hidden or tag not in _ROOTS and tag not in ("article", "main") and bool(m[3] and _HIDDEN.search(m[3]))
+            skipped = here.skipped or hidden or len(elements) not in (wrappers or ()) and _is_boilerplate(tag, m[3], here)
+            child = _Element(tag, here, skipped, hidden)
+            elements.append(child)
             here.children.append(child)
             here = child
             links = links if tag not in BLOCKS else 0
     close_block()
+    if wrappers is None and any(e.skipped for e in elements) and (wrappers := _wrappers(elements)):
+        return _blocks(page, wrappers)
     return root, blocks
 
 
@@ -131,13 +169,19 @@ def _value(element: _Element) -> float:
     return element.points * (1 - element.linked / element.chars) if element.chars else 0.0
 
 
+def _reads_like_text(element: _Element, texts: list[str]) -> bool:
+    """Whether a paragraph of its own is long enough, or has enough commas, and few links."""
+    return sum(len(t) + 20 * t.count(",") for t in texts) >= 80 and element.linked <= 0.25 * element.chars
+
+
 def extract(page: str | None) -> str:
     """The article of one page: its blocks joined by line breaks, each with single spaces."""
     root, blocks = _blocks(page or "")
     if not blocks:
         return ""
-    elements = {}
+    elements, texts = {}, {}
     for holder, text in blocks:
+        texts.setdefault(id(holder), []).append(text)
         points, share = 1 + text.count(",") + min(len(text) / 100, 20), 1.0
         # A paragraph's own element can't be the container; text right inside a container counts for it.
         above = holder.parent if holder.parent is not None and holder.tag not in ("div", "section", "article", "main", "body") else holder
@@ -161,6 +205,8 @@ def extract(page: str | None) -> str:
             good = sibling.tag == best.tag or best.tag not in ("article", "main")
             if good and (_value(sibling) >= least or sibling.tag in ("h1", "h2")):
                 kept.add(id(sibling))
+            elif good and sibling.tag == "p" and _reads_like_text(sibling, texts.get(id(sibling), [])):
+                kept.add(id(sibling))
 
     def is_kept(element: _Element | None) -> bool:
         while element is not None and id(element) not in kept:
