@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.places import numbered
 from tidemark.llm.texts import written
 
-FAN_OUT, BAND = 3, 4
+FAN_OUT, BAND = 3, 3
 _RUN = FAN_OUT**BAND
 _NODE = "array<struct<lo:long,hi:long,digest:string>>"
 _PROOF = "array<struct<before:string,after:string>>"
