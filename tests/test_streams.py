@@ -1,84 +1,87 @@
-"""Continuous hot pages: revisions on late hits and the too-late side table.
+"""Continuous jobs over feeds that arrive in several micro-batches, with restarts in between.
 
-The access-log lines below are made up for the test. The log arrives in two
-files; the job drains the first, stops, and restarts from its checkpoint for
-the second, so the second file sees the watermark left by the first:
-largest event time 10:20:00 minus 61 s, i.e. 10:18:59.
+All log lines, clicks and behaviour lines below are made up for the tests.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-from tidemark.sources.tables import SCHEMAS, table_path
+import pytest
+
+from tidemark.operators.lateness import classify_lateness
+from tidemark.operators.ranking import top_n_by_count
+from tidemark.plans import access, behavior
+from tidemark.sources.lines import read_lines
+from tidemark.sources.tables import SCHEMAS, stream_table, table_path
 from tidemark.streaming import jobs
 
 
-def _line(n: int, hhmmss: str, url: str) -> tuple[int, str]:
-    return (n, f"10.0.0.{n} - - 02/06/2025:{hhmmss} +0000 GET {url}")
+def _time(second: int) -> dt.datetime:
+    return dt.datetime(2025, 6, 2, 10) + dt.timedelta(seconds=second)
 
 
-FIRST = [
-    _line(0, "10:00:00", "/a"),
-    _line(1, "10:00:00", "/a"),
-    _line(2, "10:00:00", "/b"),
-    _line(3, "10:20:00", "/c"),
-    (4, "not a log line"),
-]
-SECOND = [
-    # Its last window ends 10:15:00, before the watermark: counts nowhere.
-    _line(5, "10:05:00", "/b"),
-    # Late: counts only in windows ending after 10:18:59.
-    _line(6, "10:16:00", "/b"),
-]
+@pytest.fixture(scope="module")
+def log() -> list[tuple[int, str]]:
+    """An hour of hits; some are minutes late, some too late for every window, some lines are broken."""
+    rng, lines = random.Random(2), []
+    for n in range(600):
+        late = rng.choices((0, 1, 70, 400, 680, 1500), (80, 8, 4, 4, 2, 2))[0]
+        at = _time(n * 6 - late).strftime("%d/%m/%Y:%H:%M:%S")
+        lines.append((n, f"10.0.0.{n % 9} - - {at} +0000 GET /{rng.choice('aaabbcdefgh')}"))
+    return lines + [(600, "broken"), (601, "")]
 
 
-def _t(hhmmss: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(f"2025-06-02T{hhmmss}")
+@pytest.mark.parametrize("cuts, compact_every", [([602], 20), ([200, 210, 602], 1), ([60 * i for i in range(1, 10)] + [602], 3)])
+def test_hot_pages_do_not_depend_on_the_cut(spark, scratch_dir, log, cuts, compact_every):
+    src, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    for start, end in zip([0, *cuts], cuts):
+        part = spark.createDataFrame(log[start:end], SCHEMAS["access_log"])
+        part.repartition(3).write.mode("append").parquet(table_path(src, "access_log"))
+        jobs.await_all(jobs.hot_pages(stream_table(spark, src, "access_log"), out, f"{scratch_dir}/ckpt", compact_every=compact_every))
 
-
-def _land(spark, src: str, rows) -> None:
-    spark.createDataFrame(rows, SCHEMAS["access_log"]).coalesce(1).write.mode("append").parquet(
-        table_path(src, "access_log")
-    )
-
-
-def test_hot_pages_stream_revises_rankings_and_splits_off_too_late_hits(spark, scratch_dir):
-    src, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    _land(spark, src, FIRST)
-    jobs.await_all(jobs.hot_pages(spark, src, out, ckpt))
-    _land(spark, src, SECOND)
-    jobs.await_all(jobs.hot_pages(spark, src, out, ckpt))
-
-    ranked = {}
-    for r in jobs.read_rankings(spark, out).collect():
-        ranked.setdefault(r.window_end, []).append((r.rank, r.url, r.cnt))
-    # First file: both /a hits and the /b hit count in the window ending 10:05.
-    assert sorted(ranked[_t("10:05:00")]) == [(1, "/a", 2), (2, "/b", 1)]
-    # The late /b hit revises the window ending 10:25; /c keeps its count
-    # from the earlier ranking and loses the tie on the URL.
-    assert sorted(ranked[_t("10:25:00")]) == [(1, "/b", 1), (2, "/c", 1)]
-    assert sorted(ranked[_t("10:19:00")]) == [(1, "/b", 1)]
-    # Windows that had closed get nothing from the late hit.
-    assert _t("10:18:55") not in ranked
-    assert _t("10:15:00") not in ranked
-    # Every window holds its full top list, once per rank.
-    for rows in ranked.values():
-        assert [r[0] for r in sorted(rows)] == list(range(1, len(rows) + 1))
-
-    late = jobs.read_too_late(spark, out).collect()
-    assert [(r.line_no, r.url, r.ts) for r in late] == [(5, "/b", _t("10:05:00"))]
+    hits = access.parse_hits(spark.createDataFrame(log, SCHEMAS["access_log"]))
+    judged = classify_lateness(hits, "ts", "line_no", access.PAGE_WINDOW, access.PAGE_SLIDE, access.DISORDER, access.ALLOWED_LATENESS)
+    expected = top_n_by_count(access.page_windows(access.counted_ranges(judged)), "window_end", "url", 3)
+    fields = ["window_start", "window_end", "rank", "url", "cnt"]
+    found = jobs.read_rankings(spark, out).select(*fields).collect()
+    assert sorted(found) == sorted(expected.select(*fields).collect())
+    late = judged.where("windows_counted = 0").select(*access.HIT_COLUMNS).collect()
+    assert late and sorted(jobs.read_too_late(spark, out).collect()) == sorted(late)
 
 
 def test_revise_rankings_keeps_unchanged_leaders(spark):
     cols = ["window_start", "window_end", "url", "cnt"]
-    s, e = _t("10:00:00"), _t("10:10:00")
+    s, e = _time(0), _time(600)
     previous = spark.createDataFrame([(s, e, "/x", 5), (s, e, "/y", 4), (s, e, "/z", 4)], cols)
     changed = spark.createDataFrame([(s, e, "/w", 4), (s, e, "/z", 6)], cols)
     got = [tuple(r) for r in jobs.revise_rankings(changed, previous, 3).orderBy("rank").collect()]
     assert got == [(s, e, 1, "/z", 6), (s, e, 2, "/x", 5), (s, e, 3, "/w", 4)]
 
 
+def test_item_reports_from_text_lines(spark, scratch_dir):
+    rng, rows = random.Random(6), []
+    for n in range(900):
+        at = _time(n * 20 - rng.choice((0, 0, 0, 600, 1780)))
+        rows.append((n, rng.randrange(12), None, rng.choice(("pv", "pv", "PV", "buy", None)), at))
+    feed = spark.createDataFrame(rows, SCHEMAS["user_behavior"])
+    lines = [r.value for r in behavior.behavior_lines(feed).collect()]
+    bad = ["", "1,2,3", "x,2,3,pv,1748858400", "1,2,3,pv,soon", "1,2,many,pv,1748858400", "1,99999999999999999999,3,pv,1748858400"]
+    lines = [*lines[:300], *bad[:3], *lines[300:305], *lines[305:], *bad[3:], "-1,-1,,end,4102444800"]
+    for start, end in ((0, 302), (302, 310), (310, len(lines))):
+        spark.createDataFrame([(x,) for x in lines[start:end]], "value string").write.mode("append").text(f"{scratch_dir}/lines")
+        stream = read_lines(spark, f"{scratch_dir}/lines", streaming=True)
+        jobs.await_all(jobs.hot_items_report(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt"))
+    feed.write.parquet(table_path(scratch_dir, "user_behavior"))
+    expected = behavior.hot_items_report(spark, scratch_dir).collect()
+    assert sorted(jobs.read_item_reports(spark, f"{scratch_dir}/out").collect()) == sorted(expected)
+    quarantine = spark.read.parquet(f"{scratch_dir}/out/quarantine")
+    reasons = {r.line: r.reason for r in quarantine.collect()}
+    assert quarantine.count() == len(bad)
+    assert reasons == dict(zip(bad, ("too_few_fields", "too_few_fields", "bad_user", "bad_time", "bad_category", "bad_item")))
+
+
 # Clicks made up for the test: one (user, ad, day) goes over a cap of 3 with
 # ties, a repeated row, a null city and a late arrival after a restart.
 CAP_FIRST = [
@@ -115,10 +118,10 @@ def test_capped_click_stream_matches_the_batch_cap(spark, scratch_dir):
     src, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
 
     def land(rows):
-        _clicks(spark, rows).coalesce(1).write.mode("append").parquet(table_path(src, "ad_clicks"))
+        _clicks(spark, rows).write.mode("append").parquet(table_path(src, "ad_clicks"))
 
     def run():
-        jobs.await_all(stateful.capped_clicks(spark, src, out, ckpt, cap=3, buckets=2))
+        jobs.await_all(stateful.capped_clicks(stream_table(spark, src, "ad_clicks"), out, ckpt, cap=3, buckets=2))
 
     land(CAP_FIRST)
     run()

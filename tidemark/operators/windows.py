@@ -42,6 +42,8 @@ DAY_US = MICROS["day"]
 
 # Expand ranges row by row up to this many windows per range; above it use deltas.
 EXPAND_LIMIT = 16
+# Windows that are searched together for keys that can't be among the best.
+TILE = 12
 
 
 def duration_us(text: str | int) -> int:
@@ -130,6 +132,7 @@ def range_windows(
     max_range: int,
     bucket_ends: int | None = None,
     combine: bool = True,
+    best: int | None = None,
 ) -> DataFrame:
     """Sum additive measures over window-end ranges.
 
@@ -138,6 +141,9 @@ def range_windows(
     ``max_range`` bounds ``_hi - _lo + 1`` and picks the plan. Returns one
     row per key and window with ``cnt > 0``: ``window_start, window_end,
     *keys, cnt, *measures``.
+
+    With ``best`` only the ``best`` keys with the largest counts are needed per window (ties
+    by key), and most others are left out before they are expanded to single windows.
     """
     keys = list(keys)
     measures = list(measures)
@@ -154,6 +160,9 @@ def range_windows(
         runs = summed.select(*keys, "_e", *values)
     else:
         runs = _delta_runs(ranges, keys, values, slide_us, max_range, bucket_ends)
+        if best:
+            runs = _may_be_best(runs, keys, values, best)
+        runs = runs.select(*keys, F.explode(F.sequence(F.col("_e"), F.col("_next") - 1)).alias("_e"), *values)
 
     end_us = F.col("_e") * F.lit(slide_us)
     return runs.select(
@@ -172,7 +181,7 @@ def _delta_runs(
     max_range: int,
     bucket_ends: int | None,
 ) -> DataFrame:
-    """Deltas and a running sum per (key, bucket of window ends), then expand runs."""
+    """Deltas and a running sum per (key, bucket of window ends): runs ``[_e, _next)`` of equal sums."""
     b_len = bucket_ends or max(max_range, DAY_US // slide_us)
     if b_len < max_range:
         raise ValueError("a bucket must hold at least one full range")
@@ -218,11 +227,25 @@ def _delta_runs(
         ],
     )
     next_e = F.coalesce(F.col("_next"), (F.col("_b") + 1) * F.lit(b_len))
-    return running.where(F.col("cnt") > 0).select(
-        *keys,
-        F.explode(F.sequence(F.col("_e"), next_e - 1)).alias("_e"),
-        *values,
+    return running.where(F.col("cnt") > 0).select(*keys, "_e", next_e.alias("_next"), *values)
+
+
+def _may_be_best(runs: DataFrame, keys: list[str], values: list[str], best: int) -> DataFrame:
+    """Runs without the parts that can't be among the ``best`` of any window.
+
+    Time is cut into tiles of ``TILE`` windows. If ``best`` keys keep at least some count all
+    through a tile, a key with less can't be among the best of any window in it.
+    """
+    start, end = F.col("_tile") * TILE, (F.col("_tile") + 1) * TILE
+    tiles = F.sequence(F.floor(F.col("_e") / TILE), F.floor((F.col("_next") - 1) / TILE))
+    parts = runs.select(*keys, *values, "_e", "_next", F.explode(tiles).alias("_tile")).select(
+        *keys, *values, "_tile", F.greatest("_e", start).alias("_e"), F.least("_next", end).alias("_next")
     )
+    whole = parts.where(F.col("_next") - F.col("_e") == TILE)
+    order = Window.partitionBy("_tile").orderBy(F.desc("cnt"))
+    least = whole.withColumn("_place", F.row_number().over(order)).where(F.col("_place") == best)
+    least = least.select("_tile", F.col("cnt").alias("_least"))
+    return parts.join(least, "_tile", "left").where(F.col("_least").isNull() | (F.col("cnt") >= F.col("_least")))
 
 
 def sliding_agg(
@@ -233,11 +256,12 @@ def sliding_agg(
     keys: Sequence[str] | str | None = None,
     measures: dict[str, Column] | None = None,
     bucket_ends: int | None = None,
+    best: int | None = None,
 ) -> DataFrame:
     """Count (and sum ``measures``) per key in sliding windows, batch plan.
 
     Returns ``window_start, window_end, *keys, cnt, *measures`` for every
-    window and key with at least one row.
+    window and key with at least one row; see ``range_windows`` for ``best``.
     """
     keys = _keys(keys)
     measures = dict(measures or {})
@@ -247,7 +271,7 @@ def sliding_agg(
     k = size_us // slide_us
     ranges = _pane_ranges(df, ts, size_us, slide_us, keys, measures)
     return range_windows(
-        ranges, keys, list(measures), slide_us, size_us, k, bucket_ends, combine=False
+        ranges, keys, list(measures), slide_us, size_us, k, bucket_ends, combine=False, best=best
     )
 
 
@@ -258,22 +282,10 @@ def sliding_count(
     slide: str | int,
     keys: Sequence[str] | str | None = None,
     bucket_ends: int | None = None,
+    best: int | None = None,
 ) -> DataFrame:
     """Rows per key in each sliding window (batch): ``window_start, window_end, *keys, cnt``."""
-    return sliding_agg(df, ts, size, slide, keys, None, bucket_ends)
-
-
-def window_count(
-    df: DataFrame,
-    ts: str,
-    size: str,
-    slide: str | None = None,
-    keys: Sequence[str] | str | None = None,
-) -> DataFrame:
-    """Count per key in tumbling (``slide`` None or equal to ``size``) or sliding windows."""
-    if slide is None or duration_us(slide) == duration_us(size):
-        return tumbling_agg(df, ts, size, keys)
-    return sliding_count(df, ts, size, slide, keys)
+    return sliding_agg(df, ts, size, slide, keys, None, bucket_ends, best)
 
 
 def window_avg(

@@ -164,17 +164,26 @@ LATE_PAGE_HITS_SQL = (
 )
 
 
-def page_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits per URL and sliding page window, late hits included while allowed."""
-    classified = _classified(spark, data_dir).where(F.col("windows_counted") > 0)
-    ranges = classified.groupBy("url", "_lo", "_hi").agg(F.count(F.lit(1)).alias("cnt"))
+def counted_ranges(classified: DataFrame) -> DataFrame:
+    """Hits per URL and range of page windows: ``url, _lo, _hi, cnt``."""
+    counted = classified.where(F.col("windows_counted") > 0)
+    return counted.groupBy("url", "_lo", "_hi").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def page_windows(ranges: DataFrame, best: int | None = None) -> DataFrame:
+    """Hits per URL and page window; with ``best`` only URLs that may be among the window's best."""
     size_us, slide_us = duration_us(PAGE_WINDOW), duration_us(PAGE_SLIDE)
     counts = range_windows(
-        ranges, ["url"], [], slide_us, size_us, size_us // slide_us, combine=False
+        ranges, ["url"], [], slide_us, size_us, size_us // slide_us, combine=False, best=best
     )
     return counts.select("window_start", "window_end", "url", "cnt")
 
 
+def page_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per URL and sliding page window, late hits included while allowed."""
+    return page_windows(counted_ranges(_classified(spark, data_dir)))
+
+
 PAGE_HIT_COUNTS_SQL = (
     "WITH "
     + _LATENESS_CTE
@@ -188,7 +197,8 @@ FROM x GROUP BY e, url
 
 def hot_pages(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Top ``n`` URLs per sliding page window, ties by URL in code-point order."""
-    ranked = top_n_by_count(page_hit_counts(spark, data_dir), "window_end", "url", n)
+    counts = page_windows(counted_ranges(_classified(spark, data_dir)), best=n)
+    ranked = top_n_by_count(counts, "window_end", "url", n)
     return ranked.select(
         "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "url", "cnt"
     )
@@ -232,7 +242,7 @@ FROM ranked WHERE rk <= 3 GROUP BY e
 def hot_client_ips(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Top ``n`` client IPs per sliding page window (every hit counts), to spot crawlers."""
     hits = parse_access_log(spark, data_dir).select("ip", "ts")
-    counts = sliding_count(hits, "ts", PAGE_WINDOW, PAGE_SLIDE, ["ip"])
+    counts = sliding_count(hits, "ts", PAGE_WINDOW, PAGE_SLIDE, ["ip"], best=n)
     ranked = top_n_by_count(counts, "window_end", "ip", n)
     return ranked.select(
         "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "ip", "cnt"

@@ -29,7 +29,7 @@ from tidemark.operators.distinct import (
 from tidemark.operators.ranking import ranking_report, top_n_by_count
 from tidemark.operators.windows import duration_us, sliding_agg, sliding_count, tumbling_agg
 from tidemark.session import use_utc
-from tidemark.sources.sinks import VERSION_COL, read_if_present, read_latest, upsert_by_key, write_versioned
+from tidemark.sources.keyed import KeyedTable
 from tidemark.operators.ordering import scan_sum
 from tidemark.sources.tables import read_table, with_file_order
 
@@ -280,64 +280,46 @@ def _hour_index(ts: str = "ts") -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("long")
 
 
-_SEEN_SCHEMA = "hour long, user_id long, increment int"
-
 
 def merge_uv_increment(spark: SparkSession, increment: DataFrame, state_path: str,
                        result_path: str, number: int) -> None:
     """Merge increment ``number`` of the feed into the exact hourly visitor table.
 
-    State is the set of (hour, user) pairs seen so far, one folder per
-    increment. New pairs are the increment's pairs missing from earlier
-    increments of the same hours (the join prunes to the hours touched);
-    each touched hour's count grows by its new pairs and is upserted as
-    version ``number`` of the keyed result table. Re-running an increment
-    rewrites the same folders, so a retry never double counts.
+    State is the set of (hour, user) pairs seen so far. New pairs are the increment's pairs
+    missing from earlier increments of the same hours; each touched hour's count grows by
+    its new pairs. Both tables are cut by hour, so only the hours an increment touches are
+    read. Re-running an increment replaces what it wrote, so a retry never double counts.
     """
-    pairs = page_view_rows(increment).select(_hour_index().alias("hour"), "user_id").distinct()
-    touched = pairs.select("hour").distinct()
-    state = read_if_present(spark, state_path, _SEEN_SCHEMA)
-    new_pairs = pairs
-    if state is not None:
-        seen = state.where(F.col("increment") < number).join(touched, "hour", "left_semi")
-        new_pairs = pairs.join(seen.select("hour", "user_id"), ["hour", "user_id"], "left_anti")
-    (
-        new_pairs.withColumn("increment", F.lit(number))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("increment")
-        .parquet(state_path)
-    )
-    added = (
-        spark.read.schema(_SEEN_SCHEMA).parquet(state_path)
-        .where(F.col("increment") == number)
-        .groupBy("hour")
-        .agg(F.count(F.lit(1)).alias("_added"))
-    )
-    current = _latest_before(spark, result_path, number)
-    hours = added.select(
-        "hour", F.timestamp_micros((F.col("hour") + 1) * F.lit(3_600_000_000)).alias("window_end"), "_added"
-    )
-    if current is not None:
-        hours = hours.join(current, "window_end", "left")
-        uv = F.coalesce(F.col("uv"), F.lit(0)) + F.col("_added")
-    else:
-        uv = F.col("_added")
-    updates = hours.select("window_end", uv.cast("long").alias("uv"))
-    write_versioned(updates, result_path, number)
+    pairs = page_view_rows(increment).select(_hour_index().alias("hour"), "user_id").distinct().persist()
+    try:
+        hours = [r[0] for r in pairs.select("hour").distinct().collect()]  # a row per hour
+        seen = _seen_visitors(state_path).read(spark, hours, before=number)
+        new_pairs = pairs.join(seen, ["hour", "user_id"], "left_anti").withColumn("views", F.lit(1))
+        _seen_visitors(state_path).write(new_pairs, F.col("hour"), number)
+    finally:
+        pairs.unpersist()
+    seen = _seen_visitors(state_path).read(spark, hours, before=number + 1)
+    counts = seen.groupBy("hour").agg(F.count(F.lit(1)).alias("uv"))
+    updates = counts.select(F.timestamp_micros((F.col("hour") + 1) * F.lit(3_600_000_000)).alias("window_end"), "uv")
+    hourly_visitors(result_path).write(updates, _end_hour(), number)
+
+
+def _seen_visitors(path: str) -> KeyedTable:
+    return KeyedTable(path, "hour long, user_id long, views int", ["hour", "user_id"])
+
 
+def _end_hour() -> Column:
+    return F.floor(F.unix_seconds("window_end") / F.lit(3600))
 
-def _latest_before(spark: SparkSession, path: str, number: int) -> DataFrame | None:
-    log = read_if_present(spark, path, f"window_end timestamp, uv long, {VERSION_COL} long")
-    if log is None:
-        return None
-    latest = log.where(F.col(VERSION_COL) < number).groupBy("window_end").agg(F.max_by("uv", VERSION_COL).alias("uv"))
-    return latest
+
+def hourly_visitors(path: str) -> KeyedTable:
+    """The keyed table of visitors per hour: ``window_end, uv``."""
+    return KeyedTable(path, "window_end timestamp, uv long", ["window_end"])
 
 
 def hourly_visitor_table(spark: SparkSession, result_path: str) -> DataFrame:
     """Current rows of the keyed hourly visitor table: ``window_end, uv``."""
-    return read_latest(spark, result_path, ["window_end"]).select("window_end", "uv")
+    return hourly_visitors(result_path).read(spark).select("window_end", "uv")
 
 
 # --------------------------------------------------------------------------
@@ -372,9 +354,10 @@ SELECT to_timestamp((h + 1) * 3600) AS window_end, count(DISTINCT bit) AS uv FRO
 """
 
 
-def write_bitmap_visitors(spark: SparkSession, data_dir: str, path: str) -> int:
+def write_bitmap_visitors(spark: SparkSession, data_dir: str, path: str) -> None:
     """Upsert the hourly bitmap visitor counts into the keyed table at ``path``."""
-    return upsert_by_key(spark, unique_visitors_bitmap(spark, data_dir), path, ["window_end"])
+    table = hourly_visitors(path)
+    table.write(unique_visitors_bitmap(spark, data_dir), _end_hour(), table.next_version(spark))
 
 
 # --------------------------------------------------------------------------
@@ -410,48 +393,52 @@ FROM user_behavior
 """
 
 
-def _behavior_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    parts = tokens(F.col(value), ",")
-    f = [token(parts, i) for i in range(5)]
-    return lines.select(
-        "*",
-        F.size(parts).alias("_n"),
-        strict_long(f[0]).alias("_user"),
-        strict_long(f[1]).alias("_item"),
-        f[2].alias("_cat_text"),
-        strict_int(f[2]).alias("_cat"),
-        f[3].alias("_behavior"),
-        epoch_seconds(f[4]).alias("_secs"),
-    )
-
+def read_behavior(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every line with its typed fields, and the first rule it breaks as ``reason`` (null if none).
 
-def _behavior_reason() -> Column:
-    return (
-        F.when(F.col("_n") < 5, "too_few_fields")
-        .when(F.col("_user").isNull(), "bad_user")
-        .when(F.col("_item").isNull(), "bad_item")
-        .when((F.col("_cat_text") != "") & F.col("_cat").isNull(), "bad_category")
-        .when(F.col("_secs").isNull(), "bad_time")
+    Returns ``line, user_id, item_id, category_id, behavior, ts, reason``.
+    """
+    # Functions over an array keep each result once; as columns, Spark would copy the
+    # expressions into each other and split a line anew for every field and rule.
+    fields = F.transform(
+        F.array(tokens(F.col(value), ",")),
+        lambda parts: F.struct(
+            F.size(parts).alias("n"),
+            strict_long(token(parts, 0)).alias("user_id"),
+            strict_long(token(parts, 1)).alias("item_id"),
+            strict_int(token(parts, 2)).alias("category_id"),
+            token(parts, 2).alias("category"),
+            token(parts, 3).alias("behavior"),
+            epoch_seconds(token(parts, 4)).alias("secs"),
+        ),
+    )
+    rows = F.transform(
+        fields,
+        lambda f: F.struct(
+            f["user_id"].alias("user_id"),
+            f["item_id"].alias("item_id"),
+            f["category_id"].alias("category_id"),
+            F.when(f["behavior"] != "", f["behavior"]).alias("behavior"),
+            F.timestamp_seconds(f["secs"]).alias("ts"),
+            F.when(f["n"].isNull() | (f["n"] < 5), "too_few_fields")
+            .when(f["user_id"].isNull(), "bad_user")
+            .when(f["item_id"].isNull(), "bad_item")
+            .when((f["category"] != "") & f["category_id"].isNull(), "bad_category")
+            .when(f["secs"].isNull(), "bad_time")
+            .alias("reason"),
+        ),
     )
+    return lines.select(F.col(value).alias("line"), F.inline(rows))
 
 
 def parse_behavior(lines: DataFrame, value: str = "value") -> DataFrame:
     """Typed behaviour rows from valid comma-separated lines (invalid lines dropped)."""
-    fields = _behavior_fields(lines, value)
-    return fields.where(_behavior_reason().isNull()).select(
-        F.col("_user").alias("user_id"),
-        F.col("_item").alias("item_id"),
-        F.col("_cat").alias("category_id"),
-        F.when(F.col("_behavior") != "", F.col("_behavior")).alias("behavior"),
-        F.timestamp_seconds("_secs").alias("ts"),
-    )
+    return read_behavior(lines, value).where(F.col("reason").isNull()).drop("line", "reason")
 
 
 def reject_behavior(lines: DataFrame, value: str = "value") -> DataFrame:
     """Lines that do not parse, with the first failing rule as ``reason``."""
-    fields = _behavior_fields(lines, value)
-    reason = _behavior_reason()
-    return fields.where(reason.isNotNull()).select(F.col(value).alias("line"), reason.alias("reason"))
+    return read_behavior(lines, value).where(F.col("reason").isNotNull()).select("line", "reason")
 
 
 def parse_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Readers and writers: Parquet tables, text lines, Kafka, sockets, console."""
+"""Readers and writers: Parquet tables, text lines, Kafka, sockets, keyed tables."""
 
+from tidemark.sources.keyed import KeyedTable
 from tidemark.sources.lines import (
     kafka_options,
     kafka_values,
@@ -8,29 +9,22 @@ from tidemark.sources.lines import (
     read_socket_lines,
 )
 from tidemark.sources.sinks import (
-    read_latest,
-    upsert_by_key,
-    write_console,
     write_kafka_lines,
     write_table,
-    write_versioned,
 )
 from tidemark.sources.tables import SCHEMAS, read_table, stream_table, table_path
 
 __all__ = [
+    "KeyedTable",
     "SCHEMAS",
     "kafka_options",
     "kafka_values",
     "read_kafka_lines",
-    "read_latest",
     "read_lines",
     "read_socket_lines",
     "read_table",
     "stream_table",
     "table_path",
-    "upsert_by_key",
-    "write_console",
     "write_kafka_lines",
     "write_table",
-    "write_versioned",
 ]

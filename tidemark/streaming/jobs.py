@@ -1,8 +1,8 @@
 """Continuous versions of the jobs, on Structured Streaming.
 
-Every job reads its table folder as a file stream (new Parquet files are
-picked up as they land, oldest first), keeps its progress and state in a
-checkpoint folder, and writes to a result folder. Results are exactly once
+Every job takes its feed as a streaming DataFrame (new files of a table, see
+``stream_table``, or lines from text files, a socket or Kafka, parsed), keeps
+its progress and state in a checkpoint folder, and writes to a result folder. Results are exactly once
 across restarts:
 
 * append-only outputs use Spark's Parquet file sink, whose commit log makes
@@ -13,32 +13,32 @@ across restarts:
 
 Windows are final once the watermark, the largest event time seen minus the
 allowed disorder, passes their end; append-mode aggregations then emit them
-once and drop their state. ``trigger_available_now`` drains what has landed
-and stops, which is how a scheduled run or a test uses these jobs; leaving it
-off runs the job continuously.
+once and drop their state. The default trigger drains what has landed and
+stops, which is how a scheduled run or a test uses these jobs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.hashing import id_bit
-from tidemark.operators.ranking import top_n_by_count
-from tidemark.operators.windows import duration_us
+from tidemark.operators.lateness import window_suffix, with_watermark_at_arrival
+from tidemark.operators.ranking import ranking_report, top_n_by_count
+from tidemark.operators.windows import duration_us, range_windows
 from tidemark.plans import access
-from tidemark.plans.behavior import page_view_rows
+from tidemark.plans.behavior import PAGE_VIEW, page_view_rows, read_behavior
 from tidemark.plans.market import TOTAL, counted_events
 from tidemark.session import use_utc
-from tidemark.sources.sinks import VERSION_COL
-from tidemark.sources.tables import stream_table
+from tidemark.sources.keyed import KeyedTable, read_or_empty
 
 BATCH_COL = "batch_id"
+DRAIN = {"availableNow": True}
+"""Take what has arrived and stop; ``{"processingTime": "10 seconds"}`` keeps a job running."""
 FEED_DISORDER = "31 minutes"
 MARKET_DISORDER = "6 minutes"
 
@@ -51,16 +51,12 @@ SELECT user_id, item_id, category_id, behavior, ts, CAST(ts AS DATE) AS event_da
 # Sinks
 # --------------------------------------------------------------------------
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-
-
 def append_to_table(
     df: DataFrame,
     path: str,
     checkpoint: str,
     partition_by: Sequence[str] = (),
-    available_now: bool = True,
+    trigger: dict = DRAIN,
     name: str | None = None,
 ) -> StreamingQuery:
     """Append a stream's rows to a Parquet table, exactly once per micro-batch."""
@@ -69,7 +65,7 @@ def append_to_table(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, available_now).start(path)
+    return writer.trigger(**trigger).start(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -89,7 +85,7 @@ def for_each_batch(
     path: str,
     checkpoint: str,
     output_mode: str = "append",
-    available_now: bool = True,
+    trigger: dict = DRAIN,
 ) -> StreamingQuery:
     """Run a batch plan on every micro-batch and land its result idempotently."""
 
@@ -101,7 +97,7 @@ def for_each_batch(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(run)
     )
-    return _trigger(writer, available_now).start()
+    return writer.trigger(**trigger).start()
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -119,7 +115,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
 def read_keyed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Latest row per key of a table revised by micro-batches (largest batch id wins)."""
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c not in (BATCH_COL, VERSION_COL)]
+    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
@@ -132,40 +128,36 @@ def _window_cols(w: str = "w") -> list[Column]:
 # Landing the feeds
 # --------------------------------------------------------------------------
 
-def ingest_behavior(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+def ingest_behavior(feed: DataFrame, out: str, checkpoint: str,
+                    trigger: dict = DRAIN) -> StreamingQuery:
     """Land every delivery of the behaviour feed, unchanged, partitioned by UTC event date."""
-    use_utc(spark)
-    feed = stream_table(spark, source_dir, "user_behavior", max_files_per_trigger=1)
+    use_utc(feed.sparkSession)
     landed = feed.withColumn("event_date", F.to_date("ts"))
-    return append_to_table(landed, out, checkpoint, ["event_date"], available_now)
+    return append_to_table(landed, out, checkpoint, ["event_date"], trigger)
 
 
 def ingest_lines(
-    spark: SparkSession,
-    source_dir: str,
-    table: str,
+    lines: DataFrame,
     parse: Callable[[DataFrame], DataFrame],
     reject: Callable[[DataFrame], DataFrame],
     parsed_columns: Sequence[str],
     out: str,
     quarantine: str,
     checkpoint: str,
-    available_now: bool = True,
+    trigger: dict = DRAIN,
 ) -> list[StreamingQuery]:
-    """Parse a raw line table as it lands: typed rows to ``out``, bad lines to ``quarantine``.
+    """Parse raw lines as they arrive: typed rows to ``out``, bad lines to ``quarantine``.
 
     Two queries over the same source, each with its own checkpoint; every
     line goes to exactly one of them because the parse and reject rules are
     complements of each other.
     """
-    use_utc(spark)
-    lines = stream_table(spark, source_dir, table, max_files_per_trigger=1)
+    use_utc(lines.sparkSession)
     good = parse(lines).select(*parsed_columns)
     bad = reject(lines).select("line_no", "line", "reason")
     return [
-        append_to_table(good, out, f"{checkpoint}/parsed", available_now=available_now),
-        append_to_table(bad, quarantine, f"{checkpoint}/rejected", available_now=available_now),
+        append_to_table(good, out, f"{checkpoint}/parsed", trigger=trigger),
+        append_to_table(bad, quarantine, f"{checkpoint}/rejected", trigger=trigger),
     ]
 
 
@@ -173,44 +165,43 @@ def ingest_lines(
 # Windowed counts of the behaviour feed
 # --------------------------------------------------------------------------
 
-def _page_views(spark: SparkSession, source_dir: str, disorder: str) -> DataFrame:
-    use_utc(spark)
-    feed = stream_table(spark, source_dir, "user_behavior", max_files_per_trigger=1)
+def _page_views(feed: DataFrame, disorder: str) -> DataFrame:
+    use_utc(feed.sparkSession)
     return page_view_rows(feed).withWatermark("ts", disorder)
 
 
-def page_views(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-               disorder: str = FEED_DISORDER, available_now: bool = True) -> StreamingQuery:
+def page_views(feed: DataFrame, out: str, checkpoint: str,
+               disorder: str = FEED_DISORDER, trigger: dict = DRAIN) -> StreamingQuery:
     """Final page views per UTC hour, each hour appended once."""
-    pv = _page_views(spark, source_dir, disorder)
+    pv = _page_views(feed, disorder)
     counts = pv.groupBy(F.window("ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("pv"))
     return append_to_table(counts.select(F.col("w.end").alias("window_end"), "pv"), out, checkpoint,
-                           available_now=available_now)
+                           trigger=trigger)
 
 
-def unique_visitors(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                    disorder: str = FEED_DISORDER, available_now: bool = True) -> StreamingQuery:
+def unique_visitors(feed: DataFrame, out: str, checkpoint: str,
+                    disorder: str = FEED_DISORDER, trigger: dict = DRAIN) -> StreamingQuery:
     """Final exact distinct viewers per UTC hour, each hour appended once.
 
     Two chained aggregations: one row per (hour, user), then a count per
     hour, so the distinct set is spread over the cluster by user.
     """
-    pv = _page_views(spark, source_dir, disorder)
+    pv = _page_views(feed, disorder)
     per_user = pv.groupBy(F.window("ts", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
     per_hour = per_user.groupBy("w").agg(F.count(F.lit(1)).alias("uv"))
     return append_to_table(per_hour.select(F.col("w.end").alias("window_end"), "uv"), out, checkpoint,
-                           available_now=available_now)
+                           trigger=trigger)
 
 
-def hot_items(spark: SparkSession, source_dir: str, out: str, checkpoint: str, n: int = 5,
-              disorder: str = FEED_DISORDER, available_now: bool = True) -> StreamingQuery:
+def hot_items(feed: DataFrame, out: str, checkpoint: str, n: int = 5,
+              disorder: str = FEED_DISORDER, trigger: dict = DRAIN) -> StreamingQuery:
     """Final top ``n`` items per sliding hour (5 minute slide), each window once.
 
     Item counts per window are an append-mode aggregation, so a window's
     counts for all items arrive together in the micro-batch where the window
     closes; ranking that micro-batch with the batch ``top_n`` plan is exact.
     """
-    pv = _page_views(spark, source_dir, disorder)
+    pv = _page_views(feed, disorder)
     counts = pv.groupBy(F.window("ts", "1 hour", "5 minutes").alias("w"), "item_id").agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -221,11 +212,63 @@ def hot_items(spark: SparkSession, source_dir: str, out: str, checkpoint: str, n
         return ranked.select("window_start", "window_end", F.col("rank").cast("int").alias("rank"),
                              "item_id", "cnt")
 
-    return for_each_batch(flat, rank, out, checkpoint, available_now=available_now)
+    return for_each_batch(flat, rank, out, checkpoint, trigger=trigger)
+
+
+ITEM_PANES = duration_us("1 hour") // duration_us("5 minutes")
+"""Panes of 5 minutes in a window of hot items."""
+
+
+def hot_items_report(lines: DataFrame, out: str, checkpoint: str, n: int = 5, disorder: str = "30 minutes",
+                     trigger: dict = DRAIN) -> StreamingQuery:
+    """Final top ``n`` items per sliding hour as text blocks, from raw lines in ``value``.
+
+    Each micro-batch is parsed once. Lines that can't be read go to ``out/quarantine`` with
+    the reason; page views are counted per item and 5 minutes in a keyed table. A window is
+    final once a line came that is at least ``disorder`` newer than its end, as no line may
+    be older than an earlier one by more. Its text is then appended to ``out/reports``.
+    """
+    use_utc(lines.sparkSession)
+    pane_us = duration_us("5 minutes")
+    counts = KeyedTable(f"{out}/item_counts", "pane long, item_id long, cnt long", ["pane", "item_id"], additive=True)
+    progress, state = f"{out}/progress", "newest_us long, last_pane long"
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = read_or_empty(session, f"{progress}/{BATCH_COL}={batch_id - 1}", state).first()
+        before, last_pane = earlier or (None, None)
+        rows = read_behavior(batch).persist()
+        try:
+            write_batch(rows.where(F.col("reason").isNotNull()).select("line", "reason"), f"{out}/quarantine", batch_id)
+            read = rows.where(F.col("reason").isNull())
+            pane = F.floor(F.unix_micros("ts") / pane_us)
+            views = page_view_rows(read)
+            counts.write(views.groupBy(pane.alias("pane"), "item_id").agg(F.count(F.lit(1)).alias("cnt")), F.floor(F.col("pane") / ITEM_PANES), batch_id)
+            times = read.agg(F.max(F.unix_micros("ts")), F.max(F.when(F.col("behavior") == PAGE_VIEW, pane)), F.min(pane)).first()
+        finally:
+            rows.unpersist()
+        newest, last_pane = (max((t for t in pair if t is not None), default=None) for pair in ((before, times[0]), (last_pane, times[1])))
+        if newest is not None and last_pane is not None:
+            final = (newest - duration_us(disorder)) // pane_us
+            first = (before - duration_us(disorder)) // pane_us + 1 if before is not None else times[2]
+            held = counts.read(session, range((first - ITEM_PANES) // ITEM_PANES, min(final, last_pane) // ITEM_PANES + 1), before=batch_id + 1)
+            ranges = held.select("item_id", (F.col("pane") + 1).alias("_lo"), (F.col("pane") + ITEM_PANES).alias("_hi"), "cnt")
+            windows = range_windows(ranges, ["item_id"], [], pane_us, pane_us * ITEM_PANES, ITEM_PANES)
+            closed = windows.where(F.floor(F.unix_micros("window_end") / pane_us).between(first, final))
+            write_batch(ranking_report(top_n_by_count(closed, "window_end", "item_id", n), "window_end", "item_id"), f"{out}/reports", batch_id)
+        # Written last: the next micro-batch finds it only if this one is complete.
+        session.createDataFrame([(newest, last_pane)], state).write.mode("overwrite").parquet(f"{progress}/{BATCH_COL}={batch_id}")
+
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(report).trigger(**trigger).start()
+
 
+def read_item_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The text blocks written by ``hot_items_report``."""
+    return read_or_empty(spark, f"{out}/reports", "window_end timestamp, report string").select("window_end", "report")
 
-def bitmap_visitors(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                    disorder: str = FEED_DISORDER, available_now: bool = True) -> StreamingQuery:
+
+def bitmap_visitors(feed: DataFrame, out: str, checkpoint: str,
+                    disorder: str = FEED_DISORDER, trigger: dict = DRAIN) -> StreamingQuery:
     """Running count of distinct 2^30-bitmap positions per hour, upserted per micro-batch.
 
     Each (hour, bit) is kept once (deduplicated in the state store until
@@ -233,23 +276,22 @@ def bitmap_visitors(spark: SparkSession, source_dir: str, out: str, checkpoint:
     emitted in update mode whenever it grows; the keyed table holds the
     latest count per hour.
     """
-    pv = _page_views(spark, source_dir, disorder)
+    pv = _page_views(feed, disorder)
     bits = pv.select(F.window("ts", "1 hour").alias("w"), id_bit(F.col("user_id")).alias("bit"))
     distinct_bits = bits.dropDuplicates(["w", "bit"])
     counts = distinct_bits.groupBy("w").agg(F.count(F.lit(1)).alias("uv"))
     flat = counts.select(F.col("w.end").alias("window_end"), F.col("uv").cast("long").alias("uv"))
     return for_each_batch(flat, lambda b: b, out, checkpoint, output_mode="update",
-                          available_now=available_now)
+                          trigger=trigger)
 
 
 # --------------------------------------------------------------------------
 # Sliding marketing counts
 # --------------------------------------------------------------------------
 
-def _market(spark: SparkSession, source_dir: str, disorder: str) -> DataFrame:
-    use_utc(spark)
-    events = stream_table(spark, source_dir, "market_events", max_files_per_trigger=1)
-    return counted_events(events).withWatermark("ts", disorder)
+def _market(feed: DataFrame, disorder: str) -> DataFrame:
+    use_utc(feed.sparkSession)
+    return counted_events(feed).withWatermark("ts", disorder)
 
 
 def chained_sliding_count(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -278,62 +320,41 @@ def chained_sliding_count(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def marketing_by_channel(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                         disorder: str = MARKET_DISORDER, available_now: bool = True) -> StreamingQuery:
+def marketing_by_channel(feed: DataFrame, out: str, checkpoint: str,
+                         disorder: str = MARKET_DISORDER, trigger: dict = DRAIN) -> StreamingQuery:
     """Final counts per channel and behavior in 1 h windows sliding by 5 s."""
-    counts = chained_sliding_count(_market(spark, source_dir, disorder), ["channel", "behavior"])
-    return append_to_table(counts, out, checkpoint, available_now=available_now)
+    counts = chained_sliding_count(_market(feed, disorder), ["channel", "behavior"])
+    return append_to_table(counts, out, checkpoint, trigger=trigger)
 
 
-def marketing_total(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                    disorder: str = MARKET_DISORDER, available_now: bool = True) -> StreamingQuery:
+def marketing_total(feed: DataFrame, out: str, checkpoint: str,
+                    disorder: str = MARKET_DISORDER, trigger: dict = DRAIN) -> StreamingQuery:
     """Final counts of all counted events in 1 h windows sliding by 5 s."""
-    counts = chained_sliding_count(_market(spark, source_dir, disorder), [])
+    counts = chained_sliding_count(_market(feed, disorder), [])
     labelled = counts.select("window_start", "window_end", F.lit(TOTAL).alias("channel"),
                              F.lit(TOTAL).alias("behavior"), "cnt")
-    return append_to_table(labelled, out, checkpoint, available_now=available_now)
+    return append_to_table(labelled, out, checkpoint, trigger=trigger)
 
 
 # --------------------------------------------------------------------------
 # Hot pages with revisions for late hits
 # --------------------------------------------------------------------------
 
-# Disorder (1 s) plus allowed lateness (1 min): a page window stops counting
-# hits once the largest event time seen is this far past its end.
-PAGE_LATENESS = "61 seconds"
-RANKING_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("cnt", T.LongType()),
-        T.StructField("window_hour", T.LongType()),
-        T.StructField(BATCH_COL, T.LongType()),
-    ]
-)
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_ts_us", T.LongType())])
+PAGE_BUCKET = duration_us(access.PAGE_WINDOW) // duration_us(access.PAGE_SLIDE)
+"""Window ends in a bucket of the page tables: as many as one hit counts in."""
 
 
-def _hits(spark: SparkSession, source_dir: str) -> DataFrame:
-    use_utc(spark)
-    lines = stream_table(spark, source_dir, "access_log", max_files_per_trigger=1)
-    return access.parse_hits(lines).select(*access.HIT_COLUMNS)
+def page_counts(out: str) -> KeyedTable:
+    """Hits per URL and range of windows, from which any window can be counted again."""
+    return KeyedTable(f"{out}/page_counts", "url string, _lo long, _hi long, cnt long", ["url", "_lo", "_hi"], additive=True)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or no rows while nothing has been written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def page_rankings(out: str) -> KeyedTable:
+    return KeyedTable(f"{out}/rankings", "window_start timestamp, window_end timestamp, rank int, url string, cnt long", ["window_end", "rank"])
 
 
-def _hour_of(ts: str) -> Column:
-    """Hours since 1970-01-01 00:00 UTC, the partition of a window in the rankings table."""
-    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(3600))
+def _end_index(ts: str) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(duration_us(access.PAGE_SLIDE)))
 
 
 def revise_rankings(batch: DataFrame, previous: DataFrame, n: int) -> DataFrame:
@@ -359,127 +380,71 @@ def revise_rankings(batch: DataFrame, previous: DataFrame, n: int) -> DataFrame:
     )
 
 
-def hot_pages(spark: SparkSession, source_dir: str, out: str, checkpoint: str, n: int = 3,
-              available_now: bool = True) -> list[StreamingQuery]:
+def hot_pages(lines: DataFrame, out: str, checkpoint: str, n: int = 3, trigger: dict = DRAIN,
+              compact_every: int = 20) -> StreamingQuery:
     """Top ``n`` URLs per 10 minute window sliding by 5 s, revised as late hits arrive.
 
-    Two queries over the access log folder, each with its own checkpoint:
-
-    * ``out/rankings``: hits per (window, url) are an update-mode
-      aggregation with a 61 s watermark, so a hit still counts in every
-      window whose end is less than 61 s behind the largest event time of
-      earlier micro-batches; Spark drops it from older windows and evicts
-      their state. Each micro-batch re-ranks the windows it changed (see
-      ``revise_rankings``) and writes them under ``window_hour`` (the hour
-      of ``window_end`` since 1970, so reading the previous ranking of a window only
-      lists a few hour folders) and ``batch_id``. ``read_rankings`` gives
-      the latest ranking per window.
-    * ``out/too_late``: hits whose last window is already past the same
-      watermark, i.e. that count nowhere, as a side table. The largest event
-      time up to each micro-batch is kept in ``out/progress`` (one row per
-      micro-batch, replaced on replay), so each micro-batch reads one row.
-    """
-    hits = _hits(spark, source_dir)
-    counts = (
-        hits.withWatermark("ts", PAGE_LATENESS)
-        .groupBy(F.window("ts", access.PAGE_WINDOW, access.PAGE_SLIDE).alias("w"), "url")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select(*_window_cols(), "url", "cnt")
-    )
-    rankings = f"{out}/rankings"
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            hours = [r[0] for r in batch.select(_hour_of("window_end")).distinct().collect()]
-            if not hours:
-                return
-            seen = _read_or_empty(batch.sparkSession, rankings, RANKING_SCHEMA).where(
-                F.col("window_hour").isin(hours)
-            )
-            latest = seen.groupBy("window_end", "rank").agg(
-                F.max_by(F.struct("window_start", "url", "cnt"), F.col(BATCH_COL)).alias("_r")
-            )
-            previous = latest.select("window_end", "_r.window_start", "_r.url", "_r.cnt")
-            revised = revise_rankings(batch, previous, n)
-            (
-                revised.withColumn("window_hour", _hour_of("window_end"))
-                .withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("window_hour", BATCH_COL)
-                .parquet(rankings)
-            )
-        finally:
-            batch.unpersist()
+    ``lines`` are raw log lines with their arrival number ``line_no``. A hit counts in each
+    of its windows that the largest event time of all earlier hits hasn't passed by 61 s.
+    That time is found hit by hit in arrival order and carried from one micro-batch to the
+    next, so how the log is cut into micro-batches changes nothing, as long as later ones
+    hold later lines. Three tables are kept below ``out``:
 
-    ranking_query = _trigger(
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint}/rankings")
-        .foreachBatch(revise),
-        available_now,
-    ).start()
+    * ``page_counts``: hits per URL and range of windows. A micro-batch reads its own URLs
+      in the time it touches, counts them again, and ranks them with the ``n`` best so far.
+    * ``rankings``: the last ranking of each window, see ``read_rankings``.
+    * ``too_late``: hits that count in no window, each once, see ``read_too_late``.
 
-    progress, too_late = f"{out}/progress", f"{out}/too_late"
-    size_us, slide_us = duration_us(access.PAGE_WINDOW), duration_us(access.PAGE_SLIDE)
-    lateness_us = duration_us(PAGE_LATENESS)
+    Every ``compact_every`` micro-batches, the tables are compacted in the time touched.
+    """
+    use_utc(lines.sparkSession)
+    counts, rankings, progress = page_counts(out), page_rankings(out), f"{out}/progress"
 
-    def split_off(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = read_or_empty(session, f"{progress}/{BATCH_COL}={batch_id - 1}", "newest_us long").first()
+        newest = earlier[0] if earlier else None
+        hits = access.parse_hits(batch).select(*access.HIT_COLUMNS)
+        hits = with_watermark_at_arrival(hits, "ts", "line_no", access.DISORDER)
+        if newest is not None:
+            carried = F.timestamp_micros(F.lit(newest - duration_us(access.DISORDER)))
+            hits = hits.withColumn("wm", F.greatest("wm", carried))
+        hits = window_suffix(hits, "ts", "wm", access.PAGE_WINDOW, access.PAGE_SLIDE, access.ALLOWED_LATENESS).persist()
         try:
-            session = batch.sparkSession
-            before = None
-            if batch_id > 0:
-                row = _read_or_empty(session, f"{progress}/{BATCH_COL}={batch_id - 1}",
-                                     PROGRESS_SCHEMA).first()
-                before = row[0] if row else None
-            if before is not None:
-                wm_us = F.lit(before - lateness_us)
-                last_end_us = (
-                    F.floor(F.unix_micros("ts") / F.lit(slide_us)) * F.lit(slide_us) + F.lit(size_us)
-                )
-                write_batch(batch.where(last_end_us <= wm_us), too_late, batch_id)
-            newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
-            known = [t for t in (before, newest) if t is not None]
-            running = max(known) if known else None
-            (
-                session.createDataFrame([(running,)], PROGRESS_SCHEMA)
-                .coalesce(1)
-                .write.mode("overwrite")
-                .parquet(f"{progress}/{BATCH_COL}={batch_id}")
-            )
+            write_batch(hits.where(F.col("windows_counted") == 0).select(*access.HIT_COLUMNS), f"{out}/too_late", batch_id)
+            counts.write(access.counted_ranges(hits), F.floor(F.col("_hi") / PAGE_BUCKET), batch_id)
+            last = hits.agg(F.max(F.unix_micros("ts"))).first()[0]
+            ranges = hits.where(F.col("windows_counted") > 0).select("url", "_lo", "_hi").distinct()
+            first_end, last_end = ranges.agg(F.min("_lo"), F.max("_hi")).first()
+            if first_end is not None:
+                # Ranges that hold one of these windows end in it or in the bucket behind it.
+                touched = range(first_end // PAGE_BUCKET, last_end // PAGE_BUCKET + 2)
+                held = counts.read(session, touched, before=batch_id + 1).join(ranges.select("url").distinct(), "url", "left_semi")
+                changed = ranges.select("_lo", "_hi").distinct().select(F.explode(F.sequence("_lo", "_hi")).alias("_end")).distinct()
+                counted = access.page_windows(held, best=n).withColumn("_end", _end_index("window_end")).join(changed, "_end", "left_semi")
+                revised = revise_rankings(counted, rankings.read(session, touched, before=batch_id), n)
+                rankings.write(revised, F.floor(_end_index("window_end") / PAGE_BUCKET), batch_id)
+                if batch_id and batch_id % compact_every == 0:
+                    for table in (counts, rankings):
+                        table.compact(session, touched, batch_id - 1)
         finally:
-            batch.unpersist()
+            hits.unpersist()
+        newest = max((t for t in (newest, last) if t is not None), default=None)
+        # Written last: the next micro-batch finds it only if this one is complete.
+        session.createDataFrame([(newest,)], "newest_us long").write.mode("overwrite").parquet(f"{progress}/{BATCH_COL}={batch_id}")
 
-    side_query = _trigger(
-        hits.writeStream.option("checkpointLocation", f"{checkpoint}/too_late").foreachBatch(split_off),
-        available_now,
-    ).start()
-    return [ranking_query, side_query]
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(revise).trigger(**trigger).start()
 
 
 def read_rankings(spark: SparkSession, out: str) -> DataFrame:
     """Latest ranking of every window written by ``hot_pages``."""
-    seen = spark.read.schema(RANKING_SCHEMA).parquet(f"{out}/rankings")
-    latest = seen.groupBy("window_end", "rank").agg(
-        F.max_by(F.struct("window_start", "url", "cnt"), F.col(BATCH_COL)).alias("_r")
-    )
-    return latest.select("_r.window_start", "window_end", "rank", "_r.url", "_r.cnt")
+    return page_rankings(out).read(spark).select("window_start", "window_end", "rank", "url", "cnt")
 
 
 def read_too_late(spark: SparkSession, out: str) -> DataFrame:
     """Hits split off by ``hot_pages`` because they count in no window."""
-    schema = T.StructType(
-        [
-            T.StructField("line_no", T.LongType()),
-            T.StructField("ip", T.StringType()),
-            T.StructField("user_id", T.StringType()),
-            T.StructField("ts", T.TimestampType()),
-            T.StructField("method", T.StringType()),
-            T.StructField("url", T.StringType()),
-        ]
-    )
-    return read_batches(spark, f"{out}/too_late", schema)
+    hits = "line_no long, ip string, user_id string, ts timestamp, method string, url string"
+    return read_or_empty(spark, f"{out}/too_late", hits).select(*access.HIT_COLUMNS)
 
 
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery], timeout: float | None = None) -> None:
