@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import access_log_time, token, tokens
 from tidemark.operators.lateness import TOO_LATE, classify_lateness
+from tidemark.operators.ordering import time_block, with_previous
 from tidemark.operators.ranking import ranking_report, top_n_by_count
 from tidemark.operators.windows import duration_us, range_windows, sliding_count, tumbling_agg
 from tidemark.session import use_utc
@@ -283,3 +284,39 @@ SELECT to_timestamp((epoch_us(ts) // 3600000000 + 1) * 3600) AS window_end, p[7]
 FROM v WHERE n >= 7 AND ts IS NOT NULL GROUP BY 1, 2
 """
 )
+
+
+VISIT_PAUSE = "30 minutes"
+
+
+def next_pages(hits: DataFrame, pause: str = VISIT_PAUSE) -> DataFrame:
+    """``from_url, to_url`` of hits that follow each other in one visit of a client.
+
+    A client's hits are ordered by time, then ``line_no``, and looked through in hours, so
+    no task gets all hits of a crawler.
+    """
+    ordered = with_previous(hits.select("ip", "ts", "line_no", "url"), ["ip"], ["ts", "line_no"], ["url"], time_block("ts", 3600))
+    soon = F.unix_micros("ts") - F.unix_micros("prev.ts") < duration_us(pause)
+    return ordered.where(soon).select(F.col("prev.url").alias("from_url"), F.col("url").alias("to_url"))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page is followed by each other page, and at what rate of its hits."""
+    hits = parse_access_log(spark, data_dir)
+    steps = next_pages(hits).groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("transitions"))
+    totals = hits.groupBy(F.col("url").alias("from_url")).agg(F.count(F.lit(1)).alias("hits"))
+    return steps.join(totals, "from_url").select("from_url", "to_url", "transitions", (F.col("transitions") / F.col("hits")).alias("rate"))
+
+
+PAGE_TRANSITIONS_SQL = (
+    "WITH "
+    + _PARSE_CTE
+    + """,
+h AS (SELECT p[1] AS ip, p[7] AS url, ts, line_no FROM v WHERE n >= 7 AND ts IS NOT NULL),
+s AS (SELECT url AS from_url, ts, lead(url) OVER w AS to_url, lead(ts) OVER w AS next_ts
+      FROM h WINDOW w AS (PARTITION BY ip ORDER BY ts, line_no)),
+a AS (SELECT url AS from_url, count(*) AS hits FROM h GROUP BY url)
+SELECT from_url, to_url, count(*) AS transitions, count(*) / any_value(hits) AS rate
+FROM s JOIN a USING (from_url) WHERE next_ts < ts + INTERVAL 30 MINUTE GROUP BY from_url, to_url
+"""
+)
