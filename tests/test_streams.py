@@ -142,3 +142,28 @@ def test_capped_click_stream_matches_the_batch_cap(spark, scratch_dir):
     assert warnings == [(1, 7, "P", "c", dt.datetime(2025, 6, 2, 10, 0, 5), ads.blacklist_message(3))]
     expected = ads.blacklist_warnings(clicks, 3).select("user_id", "ad_id", "ts").collect()
     assert [(w[0], w[1], w[4]) for w in warnings] == [tuple(r) for r in expected]
+
+
+def test_decided_orders_and_transactions_are_forgotten(spark, scratch_dir):
+    from tidemark.plans import orders
+    from tidemark.streaming import stateful
+
+    day = dt.timedelta(days=1)
+    events = [[(i + 100 * d, "create", None, _time(i) + d * day) for i in range(40)] + [(i + 100 * d, "pay", f"t{i + 100 * d}", _time(i + 60) + d * day) for i in range(0, 40, 2)] for d in range(4)]
+    receipts = [[(f"t{i + 100 * d}", "card", _time(i + 65) + d * day) for i in range(0, 40, 4)] for d in range(4)]
+    held = {"orders": [], "payments": []}
+    for d in range(4):
+        for name, rows in (("order_events", events[d] + events[d][:5]), ("pay_receipts", receipts[d])):
+            spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(table_path(scratch_dir, name))
+        feed, paid = stream_table(spark, scratch_dir, "order_events"), stream_table(spark, scratch_dir, "pay_receipts")
+        runs = {"orders": stateful.order_timeouts(feed, f"{scratch_dir}/orders", f"{scratch_dir}/c1", remembered="1 hour"),
+                "payments": stateful.payment_reconciliation(feed, paid, f"{scratch_dir}/payments", f"{scratch_dir}/c2", remembered="1 hour")}
+        jobs.await_all(list(runs.values()))
+        for name, query in runs.items():
+            held[name].append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    # Only the last day's keys are held, however many days there were.
+    assert all(0 < n <= 40 for counts in held.values() for n in counts)
+    labels = spark.read.parquet(f"{scratch_dir}/orders/paid_orders").unionByName(spark.read.parquet(f"{scratch_dir}/orders/timed_out_orders"))
+    first_days = labels.where("order_id < 300").select("order_id", "status").collect()
+    assert sorted(map(tuple, first_days)) == [(i + 100 * d, orders.TIMEOUT if i % 2 else orders.PAID) for d in range(3) for i in range(40)]
+    assert spark.read.parquet(f"{scratch_dir}/payments/matched").where("order_id < 300").count() == 30
