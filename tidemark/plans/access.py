@@ -116,7 +116,8 @@ FROM v WHERE n < 7 OR ts IS NULL
 )
 
 
-def _classified(spark: SparkSession, data_dir: str, block_len: int | None = None) -> DataFrame:
+def judged_hits(spark: SparkSession, data_dir: str, block_len: int | None = None) -> DataFrame:
+    """Hits with their lateness and the range of page windows they count in."""
     hits = parse_access_log(spark, data_dir)
     kwargs = {"block_len": block_len} if block_len else {}
     return classify_lateness(
@@ -126,7 +127,7 @@ def _classified(spark: SparkSession, data_dir: str, block_len: int | None = None
 
 def page_hit_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit's lateness class and the number of page windows it still counts in."""
-    return _classified(spark, data_dir).select("line_no", "ts", "url", "lateness", "windows_counted")
+    return judged_hits(spark, data_dir).select("line_no", "ts", "url", "lateness", "windows_counted")
 
 
 _LATENESS_CTE = (
@@ -155,7 +156,7 @@ PAGE_HIT_LATENESS_SQL = (
 
 def late_page_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side output: hits too late for every page window they fall in."""
-    return _classified(spark, data_dir).where(F.col("lateness") == TOO_LATE).select(*HIT_COLUMNS)
+    return judged_hits(spark, data_dir).where(F.col("lateness") == TOO_LATE).select(*HIT_COLUMNS)
 
 
 LATE_PAGE_HITS_SQL = (
@@ -182,7 +183,7 @@ def page_windows(ranges: DataFrame, best: int | None = None) -> DataFrame:
 
 def page_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per URL and sliding page window, late hits included while allowed."""
-    return page_windows(counted_ranges(_classified(spark, data_dir)))
+    return page_windows(counted_ranges(judged_hits(spark, data_dir)))
 
 
 PAGE_HIT_COUNTS_SQL = (
@@ -196,15 +197,20 @@ FROM x GROUP BY e, url
 )
 
 
-def hot_pages(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+def top_pages(judged: DataFrame, n: int = 3) -> DataFrame:
     """Top ``n`` URLs per sliding page window, ties by URL in code-point order."""
-    counts = page_windows(counted_ranges(_classified(spark, data_dir)), best=n)
+    counts = page_windows(counted_ranges(judged), best=n)
     ranked = top_n_by_count(counts, "window_end", "url", n)
     return ranked.select(
         "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "url", "cnt"
     )
 
 
+def hot_pages(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Top ``n`` URLs per sliding page window, hits up to one minute late included."""
+    return top_pages(judged_hits(spark, data_dir), n)
+
+
 TOP_PAGES_SQL = (
     "WITH "
     + _LATENESS_CTE

@@ -24,7 +24,6 @@ from tidemark.operators.caps import cap_warnings, daily_cap
 from tidemark.operators.ranking import top_n_by_count
 from tidemark.operators.windows import sliding_count, tumbling_agg
 from tidemark.session import use_utc
-from tidemark.sources.sinks import write_table
 from tidemark.sources.tables import read_table
 
 DAILY_CAP = 100
@@ -220,20 +219,3 @@ def parse_ad_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARSED_CLICK_LINES_SQL = "SELECT user_id, ad_id, province, city, ts FROM ad_clicks"
-
-
-# --------------------------------------------------------------------------
-# Landing results
-# --------------------------------------------------------------------------
-
-def write_capped_clicks(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Land passed clicks and blacklist warnings as two Parquet tables under ``out_dir``."""
-    clicks = _clicks(spark, data_dir)
-    write_table(cap_clicks(clicks).select(*CLICK_COLUMNS), f"{out_dir}/passed_clicks")
-    write_table(blacklist_warnings(clicks), f"{out_dir}/blacklist_warnings")
-
-
-def write_province_counts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Land the capped province counts, with the warnings in a side table."""
-    write_table(ad_clicks_by_province(spark, data_dir), f"{out_dir}/province_counts")
-    write_table(ad_click_blacklist(spark, data_dir), f"{out_dir}/blacklist_warnings")

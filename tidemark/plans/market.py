@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.windows import sliding_count
 from tidemark.session import use_utc
-from tidemark.sources.sinks import write_table
 from tidemark.sources.tables import read_table
 
 UNINSTALL = "UNINSTALL"
@@ -111,8 +110,3 @@ SELECT CAST(ts AS DATE) AS event_date, channel, behavior, count(*) AS events,
        count(DISTINCT user_id) AS users
 FROM market_events GROUP BY 1, 2, 3
 """
-
-
-def write_channel_counts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Land the per-channel sliding counts as a Parquet result table."""
-    write_table(marketing_by_channel(spark, data_dir), f"{out_dir}/marketing_by_channel")

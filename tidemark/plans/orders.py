@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.windows import duration_us, tumbling_agg
 from tidemark.session import use_utc
-from tidemark.sources.sinks import write_table
 from tidemark.sources.tables import read_table
 
 CREATE, PAY = "create", "pay"
@@ -199,18 +198,3 @@ UNION ALL
 SELECT tx_id, 'receipt_only', NULL, NULL, receipt_ts, pay_channel FROM j
 WHERE receipt_ts IS NOT NULL AND (pay_ts IS NULL OR abs(epoch_us(receipt_ts) - epoch_us(pay_ts)) > 300000000)
 """
-
-
-def write_order_labels(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Land paid orders and timed-out orders as two Parquet tables under ``out_dir``."""
-    labels = order_timeouts(spark, data_dir)
-    write_table(labels.where(F.col("status") == PAID), f"{out_dir}/paid_orders")
-    write_table(labels.where(F.col("status") == TIMEOUT), f"{out_dir}/timed_out_orders")
-
-
-def write_reconciliation(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Land matched pairs, unmatched payments and unmatched receipts as three tables."""
-    out = payment_reconciliation(spark, data_dir)
-    for status, name in ((MATCHED, "matched"), (PAY_ONLY, "unmatched_payments"),
-                         (RECEIPT_ONLY, "unmatched_receipts")):
-        write_table(out.where(F.col("status") == status), f"{out_dir}/{name}")
