@@ -290,6 +290,29 @@ def test_sampled_pieces_are_distinct_restored_and_unbiased(spark):
     assert sum(math.exp(p) / included for _, _, p, included, _ in drawn) / 4000 == pytest.approx(1, abs=0.05)
 
 
+def test_samples_equal_a_search_over_all_segmentations():
+    """Samples without replacement from a short text come as often as theory says, in this order."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as f:
+        pieces = sampled_pieces.Pieces(f.read(), 0.2)
+    runs, text = 20_000, "on a b"
+    drawn = sampled_pieces._sample_slice(pa.array([text] * runs), np.arange(runs) * 104_729, 3, pieces)
+    ways: dict[bytes, float] = {p: math.exp(log_p) for _, _, log_p, _, p in drawn}
+    assert sum(ways.values()) == pytest.approx(1, abs=0.01)  # all ways turned up
+    orders: dict[tuple, int] = {}
+    for i in range(0, len(drawn), 3):
+        assert [d[1] for d in drawn[i : i + 3]] == [1, 2, 3]
+        found = tuple(d[4] for d in drawn[i : i + 3])
+        assert len(set(found)) == 3
+        orders[found] = orders.get(found, 0) + 1
+    for (a, b, c), times in orders.items():
+        p, q, r = ways[a], ways[b], ways[c]
+        expected = runs * p * q / (1 - p) * r / (1 - p - q)
+        assert abs(times - expected) < 6 * math.sqrt(expected) + 6
+    few = sampled_pieces._sample_slice(pa.array(["a"] * 9), np.arange(9), 50, pieces)
+    assert len({d[4] for d in few}) == len(few) / 9 and all(d[3] == 1.0 for d in few)
+
+
 def test_runs_of_spaces_are_sampled_with_all_pieces():
     import sentencepiece
 
@@ -324,3 +347,29 @@ def test_pipeline_keeps_columns_and_handles_an_empty_table(spark, corpus):
             table = stage(spark, table, "")
             assert table.columns == docs.columns
             table.count()
+
+
+def test_pages_of_unclosed_elements_take_linear_time():
+    import time
+
+    start = time.process_time()
+    for page in ("<span><p>One, two. ", "<div>One, two. ", "<p>One, two.</b></i></div>"):
+        # Of nested containers the best one is kept, so a little around it may be missing.
+        assert main_text.extract(page * 20_000).count("One") > 19_000
+    assert time.process_time() - start < 30
+    deep = "<article>" + "<div>" * 1000 + "<p>One, two.</p>" + "</div>" * 1000 + "<p>Three, four.</p></article><footer>Five</footer>"
+    assert main_text.extract(deep) == "One, two.\nThree, four."
+
+
+def test_signs_for_numbers_are_no_letters(spark):
+    model = language.LanguageModel(["en"], {"^a": np.zeros(1)}, np.zeros(1), {"latin": np.ones(1, bool)})
+    rows = spark.createDataFrame([(1, "½ ²"), (2, "a ½"), (3, "①"), (4, None)], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(rows, model).collect()}
+    assert found == {1: "und", 2: "en", 3: "und", 4: "und"}
+
+
+def test_columns_with_clashing_names_pass_through(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = spark.createDataFrame([(1, "a b", 5, 6)], "doc_id long, text string, _key int, key int")
+    found = sampled_pieces.sample_pieces(rows, path, 1).first()
+    assert (found._key, found.key) == (5, 6)

@@ -32,7 +32,9 @@ SCRIPT_RANGES = [
     (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"),
 ]
 _STARTS, _SCRIPTS = [r[0] for r in SCRIPT_RANGES], [r[1] for r in SCRIPT_RANGES]
-_WORD = re.compile(r"[^\W\d_]+")
+# Signs like ½ and ² count as word characters, but aren't letters.
+_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 _WORDS_KEPT = 400_000
 
 

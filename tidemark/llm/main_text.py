@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,12 @@ class _Element:
         self.size, self.points, self.chars, self.linked, self.children = 0, 0.0, 0, 0, []
 
 
+DEEPEST = 200
+"""Elements nested deeper are taken as part of the one around them, as browsers do at some depth.
+
+Pages full of unclosed elements would otherwise take time by the square of their length."""
+
+
 def _marks_boilerplate(name: str) -> bool:
     words = [w for w in re.split(r"[^a-z]+", name) if len(w) > 1]
     return any(w in BOILERPLATE_NAMES for w in words) and all(w in BOILERPLATE_NAMES or w in NEUTRAL_WORDS for w in words)
@@ -105,6 +112,7 @@ def _blocks(page: str, wrappers: set[int] | None = None) -> tuple[_Element, list
     pieces: list[str] = []
     links = linked = 0
     at, size = 0, len(page)
+    depth, beyond = 0, Counter()
 
     def close_block():
         nonlocal linked
@@ -134,10 +142,15 @@ def _blocks(page: str, wrappers: set[int] | None = None) -> tuple[_Element, list
         if m[1]:
             if tag == "a":
                 links = max(0, links - 1)
-            found = here
+            if beyond[tag]:
+                beyond[tag] -= 1
+                continue
+            found, up = here, 1
             while found is not root and found.tag != tag:
-                found = found.parent
-            here = found.parent if found is not root else here
+                found, up = found.parent, up + 1
+            if found is not root:
+                here, depth = found.parent, depth - up
+                beyond.clear()
         elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else size
@@ -146,18 +159,22 @@ def _blocks(page: str, wrappers: set[int] | None = None) -> tuple[_Element, list
                 pieces.append(" ")
         else:
             ends = ENDS.get(tag) or ({"p"} if tag in BLOCKS else ())
-            found = here
+            found, up = here, 1
             while ends and found is not root and found.tag not in _LISTS and (found.tag in ends or tag == "tr" or found.tag not in BLOCKS or found.tag == "p"):
                 if found.tag in ends:
-                    here = found.parent
-                found = found.parent
+                    here, depth, up = found.parent, depth - up, 0
+                    beyond.clear()
+                found, up = found.parent, up + 1
             links += tag == "a"
+            if depth == DEEPEST:
+                beyond[tag] += 1
+                continue
             hidden = here.hidden or tag not in _ROOTS and tag not in ("article", "main") and bool(m[3] and _HIDDEN.search(m[3]))
             skipped = here.skipped or hidden or len(elements) not in (wrappers or ()) and _is_boilerplate(tag, m[3], here)
             child = _Element(tag, here, skipped, hidden)
             elements.append(child)
             here.children.append(child)
-            here = child
+            here, depth = child, depth + 1
             links = links if tag not in BLOCKS else 0
     close_block()
     if wrappers is None and any(e.skipped for e in elements) and (wrappers := _wrappers(elements)):

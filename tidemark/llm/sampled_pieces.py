@@ -2,19 +2,20 @@
 
 A text is a lattice of pieces; a piece is the likelier the earlier the model lists it. Each
 segmentation gets its log-probability plus Gumbel noise, and the ones with the highest
-sums are returned: a sample without replacement. They are found best first. The
-search holds regions of segmentations with the highest perturbed value in each, which
-follows from the region's mass alone; the region on top yields its best segmentation and
-the rest of it goes back with the next lower value. Regions are as coarse as
-possible: for most texts the rest is "all but those found", and only where those found
-hold most of the mass does the search go on piece by piece.
+sums are returned: a sample without replacement.
+
+They are found best first, without listing the others. The mass of all ways from each place
+on tells how high the best sum of any region of segmentations is, before one of them is
+known. The best segmentation found splits its region: for each of its pieces, one region
+holds those that are equal up to there and then go another way. The region with the highest
+value holds the next best segmentation, and so on. The highest value that is left in the end
+is the threshold from which each one's chance of inclusion follows.
 
 Noise comes from a hash of the row's key, so a row gets the same samples in any run.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 import os
 
@@ -28,11 +29,10 @@ from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType,
 from tidemark.llm.texts import RollingHash, mix, slices, text_bytes
 
 SPACE = "▁"
-SLICE = 1 << 20
+SLICE = 1 << 19
 _CELLS = 22
 _PLACE, _PIECE = 21, 15
 """Bits below an edge's place and below its length."""
-_REDRAWS = 8
 
 
 class Pieces:
@@ -62,6 +62,14 @@ class Pieces:
         ends = np.cumsum(sizes)
         hashes = RollingHash(np.frombuffer(b"".join(self.texts[i] for i in usable), np.uint8)).ranges(ends - sizes, ends)
         self.lengths = np.unique(sizes).tolist()
+        if len(self.texts) > 1 << _PIECE or self.lengths[-1] >= 1 << _PLACE - _PIECE:
+            raise ValueError(f"the model has more than {1 << _PIECE} pieces, or one of {1 << _PLACE - _PIECE} bytes or more")
+        # Cells of all pieces and of their beginnings, to see early where no longer piece can follow.
+        self.begins = np.zeros(1 << _CELLS, bool)
+        all_starts, rolling = ends - sizes, RollingHash(np.frombuffer(b"".join(self.texts[i] for i in usable), np.uint8))
+        for length in self.lengths:
+            longer = all_starts[sizes >= length]
+            self.begins[(rolling.ranges(longer, longer + length) & np.uint64((1 << _CELLS) - 1)).astype(np.int64)] = True
         self.cells = [np.full(1 << _CELLS, -1, np.int32) for _ in range(2)]
         self.hashes = np.zeros(len(self.texts), np.uint64)
         for i, h in zip(usable, hashes.tolist()):
@@ -91,35 +99,38 @@ class Lattice:
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pieces):
         left = np.repeat(ends, ends - starts) - np.arange(len(data))
-        hashes, places = RollingHash(data), np.arange(len(data))
         heads = (data & 0xC0) != 0x80
+        hashes, places = RollingHash(data), np.flatnonzero(heads)
         width = np.select([data < 0x80, data < 0xE0, data < 0xF0], [1, 2, 3], 4)
         whole = np.zeros(len(data), bool)
         # An edge is one number: its place, its length and its piece. Plain numbers sort fastest.
         edges = []
         for length in pieces.lengths:
             places = places[left[places] >= length]
-            here = places[heads[places]]
-            found = pieces.find(hashes.ranges(here, here + length))
-            here, found = here[found >= 0], found[found >= 0]
+            begun = hashes.ranges(places, places + length)
+            known = pieces.begins[(begun & np.uint64((1 << _CELLS) - 1)).astype(np.int64)]
+            places = places[known]
+            found = pieces.find(begun[known])
+            here, found = places[found >= 0], found[found >= 0]
             edges.append((here << _PLACE) + (length << _PIECE) + found)
             whole[here[width[here] == length]] = True
         head = np.maximum.accumulate(np.where(heads, np.arange(len(data)), 0))
         alone = np.flatnonzero(~whole[head])  # bytes of characters that have no piece
         edges = np.concatenate([*edges, (alone << _PLACE) + (1 << _PIECE) + pieces.of_byte[data[alone]]])
         rest = (1 << _PLACE) - 1
-        # Places by what is left of their unit, so that all targets are done before.
-        order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        first_pass = np.sort((rank[edges >> _PLACE] << _PLACE) + (edges & rest))
-        at = order[first_pass >> _PLACE]
-        target, weight = at + ((first_pass & rest) >> _PIECE), pieces.weights[first_pass & (1 << _PIECE) - 1]
+        edges.sort()
+        self.at, self.piece = edges >> _PLACE, edges & (1 << _PIECE) - 1
+        self.target = self.at + ((edges & rest) >> _PIECE)
+        # By what is left of the unit, so that all targets are done before.
+        ahead = left[self.at]
+        order = np.argsort(ahead.astype(np.uint16) if ahead.max() < 1 << 16 else ahead, kind="stable")
+        at, target, weight = self.at[order], self.target[order], pieces.weights[self.piece[order]]
         # What is left behind the last piece of a unit has no mass of its own; its place begins another unit.
-        open_end = left[at] > target - at
+        ahead = ahead[order]
+        open_end = ahead > target - at
         mass = np.zeros(len(data) + 1)
         place_starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-        by_left = left[at[place_starts]]
+        by_left = ahead[place_starts]
         rounds = np.flatnonzero(np.append(True, by_left[1:] != by_left[:-1])).tolist()
         bounds = np.append(place_starts, len(at))
         for a, b in zip(rounds, [*rounds[1:], len(place_starts)]):
@@ -128,9 +139,6 @@ class Lattice:
             top = np.maximum.reduceat(values, cuts)
             total = np.add.reduceat(np.exp(values - np.repeat(top, np.diff(np.append(cuts, y - x)))), cuts)
             mass[at[place_starts[a:b]]] = top + np.log(total)
-        edges.sort()
-        self.at, self.piece = edges >> _PLACE, edges & (1 << _PIECE) - 1
-        self.target = self.at + ((edges & rest) >> _PIECE)
         self.log_p = pieces.weights[self.piece] + mass[self.target] * (left[self.at] > self.target - self.at) - mass[self.at]
         self.first = np.searchsorted(self.at, np.arange(len(data) + 1))
         # Place number plus cumulated probability: one sorted array serves draws at every place.
@@ -143,32 +151,28 @@ def _uniform(seeds: np.ndarray) -> np.ndarray:
     return ((mix(seeds) >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
 
 
-def _search(lattice: Lattice, units: list[tuple[int, int]], found: set[tuple[int, ...]], seed: int) -> tuple[tuple[int, ...], float] | None:
-    """Best segmentation that is not in ``found``, going through the lattice piece by piece."""
-    noise = np.random.default_rng(seed)
-    # Highest perturbed value first; each entry is a beginning with all its continuations.
-    queue = [(-noise.gumbel(), 0, 0, units[0][0] if units else 0, (), 0.0)]
-    number = 0
-    while queue:
-        value, _, unit, place, path, log_p = heapq.heappop(queue)
-        if unit == len(units):
-            if path not in found:
-                return path, log_p
-            continue
-        edges = range(lattice.first[place], lattice.first[place + 1])
-        draws = [log_p + lattice.log_p[e] + noise.gumbel() for e in edges]
-        highest = max(draws)
-        for e, draw in zip(edges, draws):
-            # Shift the draws so that the highest of them is the value of the region they split.
-            gap = -value - draw + (math.log1p(-math.exp(draw - highest)) if draw < highest else -math.inf)
-            bound = -value - max(0.0, gap) - math.log1p(math.exp(-abs(gap)))
-            number += 1
-            target, next_unit = int(lattice.target[e]), unit
-            if target == units[unit][1]:
-                next_unit += 1
-                target = units[next_unit][0] if next_unit < len(units) else 0
-            heapq.heappush(queue, (-bound, number, next_unit, target, (*path, int(lattice.piece[e])), log_p + float(lattice.log_p[e])))
-    return None
+def _highest(log_mass: np.ndarray, below: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Highest sum in regions of these masses, given that it lies below a value."""
+    with np.errstate(over="ignore", divide="ignore"):
+        return -np.log(np.exp(-below) - np.log(_uniform(seeds)) * np.exp(-log_mass))
+
+
+class _Round:
+    """One more segmentation of each text, and the regions that branch off it."""
+
+    def __init__(self, lattice: Lattice, path: np.ndarray, unit: np.ndarray, at: np.ndarray, shared: np.ndarray, below: np.ndarray, seed: np.ndarray):
+        self.path, self.unit, self.at = path, unit, at
+        log_p = np.minimum(lattice.log_p[path], 0.0)
+        sums = np.append(0.0, np.cumsum(log_p))
+        sizes = np.diff(at)
+        self.before = sums[:-1] - np.repeat(sums[at[:-1]], sizes)
+        self.log_p = sums[at[1:]] - sums[at[:-1]]
+        number = np.arange(len(path)) - np.repeat(at[:-1], sizes)
+        with np.errstate(divide="ignore"):
+            mass = self.before + np.log(-np.expm1(log_p))
+        self.values = _highest(mass, np.repeat(below, sizes), np.repeat(seed, sizes) + number.astype(np.uint64) * np.uint64(1 << 30))
+        # Up to where it left an earlier one, its regions are known already.
+        self.values[(number < np.repeat(shared, sizes)) | ~np.isfinite(mass)] = -np.inf
 
 
 def _sample_slice(texts: pa.Array, keys: np.ndarray, samples: int, pieces: Pieces):
@@ -194,70 +198,100 @@ def _sample_slice(texts: pa.Array, keys: np.ndarray, samples: int, pieces: Piece
     lattice = Lattice(buffer, own_starts, own_ends, pieces)
     edges = np.searchsorted(starts, bounds)
     by_unit = np.argsort(which, kind="stable")  # draws in the order of the lattice stay in the cache
+    n = len(bounds) - 1
+    doc = np.repeat(np.arange(n), np.diff(edges))
+    seed = keys.astype(np.uint64) * np.uint64(3)
 
-    def draw(texts_wanted: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pieces of one draw for each wanted text, where each text's begin, and log-probabilities."""
-        doc = np.repeat(np.arange(len(bounds) - 1), np.diff(edges))
-        wanted = np.zeros(len(bounds) - 1, bool)
-        wanted[texts_wanted] = True
-        active = by_unit[wanted[doc[by_unit]]]
+    def draw(first: np.ndarray, begin: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Edges drawn for each text from its unit ``first`` on, their units, and where each text's begin.
+
+        ``begin`` is the place to go on from in that unit, or -1 for its start.
+        """
+        active = by_unit[by_unit >= first[doc[by_unit]]]
         seeds = mix(keys[doc].astype(np.uint64) + np.uint64(salt)) + (np.arange(len(doc)) - edges[doc]).astype(np.uint64) * np.uint64(1 << 20)
         place, end = own_starts[which[active]], own_ends[which[active]]
-        counts, log_p, drawn, step = np.zeros(len(doc), np.int64), np.zeros(len(doc)), [], 0
+        inside = (first[doc[active]] == active) & (begin[doc[active]] >= 0)
+        place[inside] = begin[doc[active[inside]]]
+        counts, drawn, step = np.zeros(len(doc), np.int64), [], 0
         while len(active):
             edge = np.searchsorted(lattice.reach, place + _uniform(seeds[active] + np.uint64(step)))
-            drawn.append((active, lattice.piece[edge].astype(np.uint16)))
+            drawn.append((active, edge.astype(np.int32)))
             counts[active] += 1
-            log_p[active] += lattice.log_p[edge]
             place, step = lattice.target[edge], step + 1
             more = place < end
             active, place, end = active[more], place[more], end[more]
         offsets = np.append(0, np.cumsum(counts))
-        out = np.zeros(offsets[-1], np.uint16)
+        out = np.zeros(offsets[-1], np.int32)
         for step, (units, found) in enumerate(drawn):
             out[offsets[units] + step] = found
-        sums = np.append(0.0, np.cumsum(log_p))
-        return out, offsets[edges], sums[edges[1:]] - sums[edges[:-1]]
+        return out, np.repeat(np.arange(len(doc), dtype=np.int32), counts), offsets[edges]
+
+    value = -np.log(-np.log(_uniform(seed)))
+    whole = draw(edges[:-1], np.full(n, -1), 1)
+    rounds = [_Round(lattice, *whole, np.zeros(n, np.int64), value, seed + np.uint64(2))]
+    again: list[list[tuple[float, int, int, list[int]]]] = [[] for _ in range(n)]
+    """Regions at a piece that several segmentations left: value, round, place in its path and edges taken."""
+    last = [0 if edges[i] < edges[i + 1] else -1 for i in range(n)]
+
+    def best_region(i: int) -> tuple[float, int, int, list[int]]:
+        found = max(again[i], key=lambda region: region[0], default=(-math.inf, 0, 0, []))
+        for number, one in enumerate(rounds[: last[i] + 1]):
+            values = one.values[one.at[i] : one.at[i + 1]]
+            at = int(values.argmax())
+            if values[at] > found[0]:
+                found = (float(values[at]), number, at, [int(one.path[one.at[i] + at])])
+        return found
+
+    for sample in range(1, samples):
+        first, begin, shared, heads = edges[1:].copy(), np.full(n, -1), np.zeros(n, np.int64), {}
+        draws = _uniform(seed + np.uint64(sample * 5 + 1))
+        for i in range(n):
+            if last[i] != sample - 1:
+                continue
+            top, number, at, taken = region = best_region(i)
+            if top == -math.inf:
+                continue  # there are no more segmentations
+            one = rounds[number]
+            if len(taken) > 1:
+                again[i].remove(region)
+            else:
+                one.values[one.at[i] + at] = -math.inf
+            place = one.at[i] + at
+            node = lattice.at[taken[0]]
+            start = lattice.first[node]
+            chances = np.exp(lattice.log_p[start : lattice.first[node + 1]])
+            chances[np.array(taken) - start] = 0.0
+            sums = chances.cumsum()
+            edge = int(np.searchsorted(sums, draws[i] * sums[-1]))
+            if (left := sums[-1] - chances[edge]) > 1e-12 * sums[-1] and np.count_nonzero(chances) > 1:
+                mass = np.array(one.before[place] + math.log(left))
+                below = float(_highest(mass, np.array(top), seed[i : i + 1] + np.uint64(sample * 5 + 2))[0])
+                again[i].append((below, number, at, [*taken, start + edge]))
+            unit = one.unit[place]
+            ended = lattice.target[start + edge] == own_ends[which[unit]]
+            first[i], begin[i] = (unit + 1, -1) if ended else (unit, lattice.target[start + edge])
+            heads[i], shared[i], value[i], last[i] = (one, place, start + edge), at + 1, top, sample
+        path, unit, at = draw(first, begin, 1000 * sample)
+        paths, units, sizes = [], [], np.diff(at)
+        for i, (one, place, edge) in heads.items():
+            paths += [one.path[one.at[i] : place], [edge], path[at[i] : at[i + 1]]]
+            units += [one.unit[one.at[i] : place + 1], unit[at[i] : at[i + 1]]]
+            sizes[i] += place - one.at[i] + 1
+        if not heads:
+            break
+        at = np.append(0, np.cumsum(sizes))
+        rounds.append(_Round(lattice, np.concatenate(paths).astype(np.int32), np.concatenate(units), at, shared, value, seed + np.uint64(sample * 5 + 3)))
 
-    n = len(bounds) - 1
-    found: list[list[bytes]] = [[] for _ in range(n)]
-    chances: list[list[float]] = [[] for _ in range(n)]
-    full = np.flatnonzero(np.diff(bounds))
-    for sample in range(samples):
-        waiting = full
-        for again in range(_REDRAWS):  # a repeated draw tells nothing about the rest, so it may be drawn anew
-            if not len(waiting):
-                break
-            out, at, log_p = draw(waiting, 1000 * sample + again + 1)
-            left = []
-            for i in waiting.tolist():
-                path = out[at[i] : at[i + 1]].tobytes()
-                if path in found[i]:
-                    left.append(i)
-                else:
-                    found[i].append(path)
-                    chances[i].append(float(log_p[i]))
-            waiting = np.array(left, np.int64)
-        for i in waiting.tolist():
-            units = [(int(own_starts[u]), int(own_ends[u])) for u in which[edges[i] : edges[i + 1]]]
-            known = {tuple(np.frombuffer(p, np.uint16).tolist()) for p in found[i]}
-            if best := _search(lattice, units, known, int(mix(keys[i : i + 1].astype(np.uint64) + np.uint64(sample))[0])):
-                found[i].append(np.array(best[0], np.uint16).tobytes())
-                chances[i].append(best[1])
     rows = []
-    noise = _uniform(np.repeat(keys.astype(np.uint64), samples + 1) * np.uint64(3) + np.tile(np.arange(samples + 1, dtype=np.uint64), n)).reshape(n, -1)
     for i in range(n):
-        if not found[i]:
+        if last[i] < 0:
             rows.append((i, 1, 0.0, 1.0, b""))
             continue
-        # Highest perturbed value of what is left after each sample; the last one is the threshold.
-        value, rest = math.inf, 1.0
-        for u, p in zip(noise[i], [*chances[i], None]):
-            value = -math.log(math.exp(-value) - math.log(u) / rest) if rest > 1e-12 else -math.inf
-            rest -= math.exp(p) if p is not None else 0.0
-        for j, (path, p) in enumerate(zip(found[i], chances[i])):
-            included = 1.0 if value == -math.inf else -math.expm1(-math.exp(min(p - value, 700.0)))
-            rows.append((i, j + 1, p, included, path))
+        threshold = best_region(i)[0]
+        for number, one in enumerate(rounds[: last[i] + 1]):
+            log_p = float(one.log_p[i])
+            included = 1.0 if threshold == -math.inf else -math.expm1(-math.exp(min(log_p - threshold, 700.0)))
+            rows.append((i, number + 1, log_p, included, lattice.piece[one.path[one.at[i] : one.at[i + 1]]].astype(np.uint16).tobytes()))
     return rows
 
 
@@ -281,11 +315,12 @@ def sample_pieces(
     ] + [StructField("restored", BooleanType())] * verify
     kept = [c for c in docs.columns if c not in {f.name for f in new}]
     schema = StructType([docs.schema[c] for c in kept] + new)
+    key = "_".join(["key", *kept])  # longer than any other name
 
     def run(batches):
         pieces = Pieces(sent.value, sharpness)
         for part in slices(batches, text_col, SLICE):
-            rows = _sample_slice(part.column(text_col), part.column("_key").to_numpy(), samples, pieces)
+            rows = _sample_slice(part.column(text_col), part.column(key).to_numpy(), samples, pieces)
             at, number, log_p, included, paths = zip(*rows)
             taken = part.select(kept).take(pa.array(at))
             arrays = [pa.array(number, pa.int32()), pa.array(log_p), pa.array(included), pa.array([len(p) // 2 for p in paths], pa.int64()), pa.array(paths, pa.binary())]
@@ -294,7 +329,7 @@ def sample_pieces(
                 arrays.append(pa.array([pieces.decode(p) == texts[i] for i, p in zip(at, paths)]))
             yield pa.RecordBatch.from_arrays([*taken.columns, *arrays], names=schema.names)
 
-    return docs.select(*kept, F.xxhash64(F.col(id_col)).alias("_key")).mapInArrow(run, schema)
+    return docs.select(*kept, F.xxhash64(F.col(id_col)).alias(key)).mapInArrow(run, schema)
 
 
 def join_pieces(sampled: DataFrame, model_path: str, pieces_col: str = "pieces") -> DataFrame:

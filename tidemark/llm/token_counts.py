@@ -89,6 +89,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
         rows = spark.read.schema(_CACHE_SCHEMA).parquet(cache_path).where(F.col("tokenizer") == version)
         return rows.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))  # parallel runs may store a text twice
 
+    own = "_".join(["digest", *docs.columns])  # longer than any other name
     digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     texts = docs.select(digest.alias("digest"), F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"), F.col(text_col).alias("text"))
     wanted = texts.groupBy("digest").agg(F.min("id").alias("id"))
@@ -102,9 +103,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     counted = map_texts(misses, [StructField("n_tokens", LongType())], lambda: _columns(TokenCounter(sent.value, is_json)), "text", ["digest"])
     counted = counted.dropDuplicates(["digest"])  # wholly equal rows pass the join together
     counted.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache_path)
-    rows = docs.withColumn("_digest", digest)
-    counts = stored().withColumnRenamed("digest", "_digest")
-    return rows.drop("n_tokens").join(counts, "_digest", "left").drop("_digest")
+    counts = stored().withColumnRenamed("digest", own)
+    return docs.withColumn(own, digest).drop("n_tokens").join(counts, own, "left").drop(own)
 
 
 def _columns(counter: TokenCounter):
@@ -112,10 +112,14 @@ def _columns(counter: TokenCounter):
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens.
+
+    Counts are kept in one folder below the shared checkpoint folder, so only texts that no
+    earlier run has seen are encoded.
+    """
     n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     # Taken before the counts are joined, so that the texts stay out of that join.
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", n_bytes.alias("n_bytes"))
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counted = count_tokens(docs, path, work_dir(spark, "token_counts"))
+    counted = count_tokens(docs, path, work_dir(spark, "token_counts", fresh=False))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
