@@ -18,10 +18,12 @@ from tidemark.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null and empty texts, and those without a letter."""
+    """Drop texts without a letter, and name the language of those that have none given."""
     found = language.identify(docs, language.train_on_documents(docs), with_spans=False)
     # Without usable labels nothing is learned and no text gets a language; those with letters stay.
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    known = F.nullif("lang_pred", F.lit(language.UNDETERMINED))
+    kept = found.where(known.isNotNull() | F.col("text").rlike(r"\p{L}"))
+    return kept.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
