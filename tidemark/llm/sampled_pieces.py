@@ -119,10 +119,11 @@ class Lattice:
         edges = np.concatenate([*edges, (alone << _PLACE) + (1 << _PIECE) + pieces.of_byte[data[alone]]])
         rest = (1 << _PLACE) - 1
         edges.sort()
-        self.at, self.piece = edges >> _PLACE, edges & (1 << _PIECE) - 1
-        self.target = self.at + ((edges & rest) >> _PIECE)
+        # Half as wide numbers from here on; a slice has far fewer places.
+        self.at, self.piece = (edges >> _PLACE).astype(np.int32), (edges & (1 << _PIECE) - 1).astype(np.int32)
+        self.target = self.at + ((edges & rest) >> _PIECE).astype(np.int32)
         # By what is left of the unit, so that all targets are done before.
-        ahead = left[self.at]
+        ahead = left.astype(np.int32)[self.at]
         order = np.argsort(ahead.astype(np.uint16) if ahead.max() < 1 << 16 else ahead, kind="stable")
         at, target, weight = self.at[order], self.target[order], pieces.weights[self.piece[order]]
         # What is left behind the last piece of a unit has no mass of its own; its place begins another unit.
@@ -244,7 +245,7 @@ def _sample_slice(texts: pa.Array, keys: np.ndarray, samples: int, pieces: Piece
 
     for sample in range(1, samples):
         first, begin, shared, heads = edges[1:].copy(), np.full(n, -1), np.zeros(n, np.int64), {}
-        draws = _uniform(seed + np.uint64(sample * 5 + 1))
+        draws, fresh = (_uniform(seed + np.uint64(sample * 5 + i)).tolist() for i in (1, 2))
         for i in range(n):
             if last[i] != sample - 1:
                 continue
@@ -264,9 +265,9 @@ def _sample_slice(texts: pa.Array, keys: np.ndarray, samples: int, pieces: Piece
             sums = chances.cumsum()
             edge = int(np.searchsorted(sums, draws[i] * sums[-1]))
             if (left := sums[-1] - chances[edge]) > 1e-12 * sums[-1] and np.count_nonzero(chances) > 1:
-                mass = np.array(one.before[place] + math.log(left))
-                below = float(_highest(mass, np.array(top), seed[i : i + 1] + np.uint64(sample * 5 + 2))[0])
-                again[i].append((below, number, at, [*taken, start + edge]))
+                mass = one.before[place] + math.log(left)
+                highest = -math.log(math.exp(-top) - math.log(fresh[i]) * math.exp(min(-mass, 700.0)))
+                again[i].append((highest, number, at, [*taken, start + edge]))
             unit = one.unit[place]
             ended = lattice.target[start + edge] == own_ends[which[unit]]
             first[i], begin[i] = (unit + 1, -1) if ended else (unit, lattice.target[start + edge])
