@@ -32,9 +32,7 @@ SCRIPT_RANGES = [
     (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"),
 ]
 _STARTS, _SCRIPTS = [r[0] for r in SCRIPT_RANGES], [r[1] for r in SCRIPT_RANGES]
-# Signs like ½ and ² count as word characters, but aren't letters.
-_NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
 _WORDS_KEPT = 400_000
 
 
@@ -43,6 +41,11 @@ def script_of(letter: str) -> str:
     return _SCRIPTS[bisect_right(_STARTS, ord(letter)) - 1]
 
 
+def _has_letter(words: list[str]) -> bool:
+    """Whether any word has one; signs like ½ and ² count as word characters, but aren't letters."""
+    return words[0].isalpha() or any(any(map(str.isalpha, w)) for w in words)
+
+
 def _grams(word: str) -> list[str]:
     padded = f"^{word}$"
     return [padded[i : i + n] for n in (2, 3, 4) for i in range(len(padded) - n + 1)]
@@ -173,7 +176,7 @@ def identify(
             return table[np.fromiter(map(known.__getitem__, words), np.int64, len(words))]
 
         def one(text: str | None, words: list[str]):
-            if not words or not m.languages:
+            if not words or not m.languages or not _has_letter(words):
                 return UNDETERMINED, 0.0, []
             path = label_words(rows_of(words), penalty)
             spans = []
