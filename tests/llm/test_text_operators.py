@@ -42,7 +42,7 @@ def _sorted(rows) -> list[tuple]:
     return sorted((tuple(r) for r in rows), key=repr)
 
 
-def test_similar_texts_equal_a_comparison_of_all_pairs(spark, corpus):
+def _groups_by_all_pairs(corpus) -> list[tuple]:
     sets = []
     for _, text, *_ in corpus:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -54,8 +54,27 @@ def test_similar_texts_equal_a_comparison_of_all_pairs(spark, corpus):
                 group = [group[j] if g == group[i] else g for g in group]
     ids = [r[0] for r in corpus]
     smallest = [min((ids[j] for j, h in enumerate(group) if h == g and ids[j] is not None), default=None) for g in group]
-    expected = [(ids[i], len(s), smallest[i] if s else ids[i]) for i, s in enumerate(sets)]
-    assert _sorted(similar_texts.similar_texts(spark.createDataFrame(corpus, DOCS)).collect()) == _sorted(expected)
+    return _sorted((ids[i], len(s), smallest[i] if s else ids[i]) for i, s in enumerate(sets))
+
+
+def test_similar_texts_equal_a_comparison_of_all_pairs(spark, corpus):
+    assert _sorted(similar_texts.similar_texts(spark.createDataFrame(corpus, DOCS)).collect()) == _groups_by_all_pairs(corpus)
+
+
+@pytest.mark.parametrize("block_tokens", [1 << 19, 2000])
+def test_variants_of_one_text_are_compared_in_blocks(spark, monkeypatch, block_tokens):
+    """Most variants are too far from most others, so they stay in many components."""
+    monkeypatch.setattr(similar_texts, "FREQUENT", 6)
+    monkeypatch.setattr(similar_texts, "BLOCK_TOKENS", block_tokens)
+    rng = random.Random(3)
+    words = _text(rng, 150).split()
+    variants = []
+    for i in range(90):
+        changed = set(rng.sample(range(150), rng.choice((2, 3, 4, 5))))
+        variants.append((i, " ".join(f"{w}{i}" if k in changed else w for k, w in enumerate(words)), "en", 1))
+    expected = _groups_by_all_pairs(variants)
+    assert 5 < len({component for *_, component in expected}) < 85
+    assert _sorted(similar_texts.similar_texts(spark.createDataFrame(variants, DOCS)).collect()) == expected
 
 
 def test_prefixes_of_similar_sets_share_enough_tokens():

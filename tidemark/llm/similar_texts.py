@@ -8,8 +8,10 @@ How many a pair has to share follows from both sizes. Only pairs that pass are c
 in full.
 
 Copies with equal sets count as one node throughout. Most pairs of a large group never
-need a comparison: each member is first compared with one other, then every component
-with its most promising partners, and after that only members that are still apart.
+need a comparison: each member is first compared with one other, and after that only
+members that are still apart. Where many of them share a token, pairs are not listed at
+all: the sets come together in blocks, and each block gives just the links that join
+components, fewer than it has sets.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ ASKED_PART = 6
 """A pair is asked for this part of the prefix tokens that it could be asked for.
 
 Asking for more rules out more pairs but looks at more frequent tokens. The result is the same."""
-PARTNERS = 64
-"""Pairs that each component tries before all that remain."""
+FREQUENT = 64
+"""Sets that share a token of more sets than this are compared in blocks instead of by pairs."""
+BLOCK_TOKENS = 1 << 19
+"""Tokens of the sets in one block; a single larger set makes its block larger."""
 CELL_BITS, CHUNK = 20, 8192
 PLACE_BITS = 24
 POSTINGS_HELD = 1_000_000
@@ -216,33 +220,70 @@ def _candidates(postings: DataFrame) -> DataFrame:
     asked = f"greatest(least(matches_a, matches_b), ceil({most} / {ASKED_PART}))"
     met = left.join(right, "token").where("key_a < key_b and component_a <> component_b").where(_close_sizes("size_a", "size_b"))
     met = met.where(f"place_a < size_a - {both} + {asked} and place_b < size_b - {both} + {asked}")
-    pairs = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(
-        F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("component_a", "component_b")), F.first(F.expr(asked)).alias("asked")
-    )
-    return pairs.where("n >= asked").drop("asked")
+    pairs = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(F.count("*").alias("n"), F.first(F.expr(asked)).alias("asked"))
+    return pairs.where("n >= asked").select("a", "b")
+
 
+def _neighbourhoods(postings: DataFrame) -> DataFrame:
+    """Groups of sets such that any two that share a token are together in at least one.
 
-def _most_promising(pairs: DataFrame) -> DataFrame:
-    """For each component, up to PARTNERS of its pairs, chosen for many shared tokens."""
-    sides = pairs.select("a", "b", "n", F.explode(F.array("component_a", "component_b")).alias("component"))
-    best = sides.groupBy("component", F.pmod(F.xxhash64("a", "b"), F.lit(PARTNERS))).agg(F.max(F.struct("n", "a", "b")).alias("pair"))
-    return best.select("pair.a", "pair.b").distinct()
+    A group per token would hold the members of a large group once for each token they
+    share. So tokens that occur together take the name of the smallest one near them.
+    """
+    named = postings.withColumn("near", F.min("token").over(Window.partitionBy("key")))
+    named = named.withColumn("near", F.min("near").over(Window.partitionBy("token")))
+    return named.select("near", "key", "component", "size").distinct()
 
 
-def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Those of the pairs whose components have not been joined by newer links."""
-    for side in "ab":
-        now = groups.select(F.col("node").alias(f"component_{side}"), F.col("component").alias(f"now_{side}"))
-        pairs = pairs.join(now, f"component_{side}", "left")
-    return pairs.where("coalesce(now_a, component_a) <> coalesce(now_b, component_b)").select("a", "b")
+def joining_links(sets: list[np.ndarray], components: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int]]:
+    """Positions of similar sets, just enough of them to join all components that links join.
+
+    With two different ``blocks``, only sets of different blocks are compared.
+    """
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holder = np.repeat(np.arange(len(sets)), sizes)[np.argsort(token, kind="stable")]
+    begins = np.cumsum(holders) - holders
+    _, label = np.unique(components, return_inverse=True)
+    across, links = blocks.min() != blocks.max(), []
+    # One side of a pair to be joined is outside the largest component.
+    for i in np.flatnonzero(label != np.bincount(label).argmax()).tolist():
+        own = token[ends[i] - sizes[i] : ends[i]]
+        counts = holders[own]
+        places = np.arange(counts.sum()) + np.repeat(begins[own] - np.cumsum(counts) + counts, counts)
+        both = np.bincount(holder[places], minlength=len(sets))
+        similar = (both * sum(SHARE) >= SHARE[0] * (sizes + sizes[i])) & (label != label[i])
+        if across:
+            similar &= blocks != blocks[i]
+        for j in np.flatnonzero(similar).tolist():
+            if label[j] != label[i]:
+                links.append((i, j))
+                label[label == label[j]] = label[i]
+    return links
+
+
+def _links_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join the components of each neighbourhood, found block against block."""
+
+    def run(table):
+        keys = table.column("key").to_numpy()
+        found = joining_links([_tokens(x) for x in table.column("hashes").to_pylist()], table.column("component").to_numpy(), table.column("block").to_numpy())
+        return pa.table({side: pa.array([keys[pair[i]] for pair in found], pa.int64()) for i, side in enumerate("ab")})
+
+    totals = members.groupBy("near").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).alias("blocks"))
+    dealt = members.join(totals, "near").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+    dealt = dealt.join(sets, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    return dealt.select("near", "low", "high", "key", "component", "block", "hashes").groupBy("near", "low", "high").applyInArrow(run, "a long, b long")
 
 
 def _place(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (mix(keys.view(np.uint64) ^ mix(ids.view(np.uint64))) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
 
-def _sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shingles of the wanted sets, given by ``key`` and the ``id`` of one row that has it.
+def _sets_of(texts: DataFrame, keys: DataFrame, owners: DataFrame) -> DataFrame:
+    """Shingles of the sets with these keys; ``owners`` names a row that has each.
 
     A bitmap of fixed size says which rows can be wanted, so the others never leave
     their task. With very many keys it lets more through, and the joins drop them.
@@ -252,6 +293,7 @@ def _sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(_place(batch.column("key").to_numpy(), batch.column("id").to_numpy()))], names=["place"])
 
+    wanted = keys.distinct().join(owners, "key")
     words = wanted.select("key", "id").mapInArrow(places, "place long").groupBy(F.expr("shiftright(place, 5)").alias("w"))
     found = words.agg(F.expr("bit_or(shiftleft(1L, cast(place % 32 as int)))").alias("b")).toPandas()  # 2^PLACE_BITS / 32 rows at most
     bitmap = np.zeros(1 << (PLACE_BITS - 5), np.int64)
@@ -268,25 +310,27 @@ def _sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             for i in np.flatnonzero(bitmap[place >> 5] >> (place & 31) & 1).tolist():
                 if len(sets[i]) and int(keys[i]) not in seen:
                     seen.add(int(keys[i]))
-                    # 40 bits tell the tokens of two texts apart.
-                    rows[int(keys[i])] = np.ascontiguousarray(sets[i].view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
+                    # 48 bits tell the tokens of two texts apart.
+                    rows[int(keys[i])] = np.ascontiguousarray(sets[i].view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int64()), pa.array(list(rows.values()), pa.binary())], names=["key", "hashes"])
 
-    return texts.mapInArrow(run, "key long, hashes binary")
+    return written(texts.mapInArrow(run, "key long, hashes binary"), "wanted_sets")
 
 
 def _tokens(packed: bytes) -> np.ndarray:
-    parts = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    parts = np.frombuffer(packed, np.uint8).reshape(-1, 6)
     full = np.zeros((len(parts), 8), np.uint8)
-    full[:, 3:] = parts
+    full[:, 2:] = parts
     return full.view(np.uint64).ravel()
 
 
-def _links(pairs: DataFrame, texts: DataFrame, owners: DataFrame) -> DataFrame:
+def _keys(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("key"))
+
+
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(owners, "key")
-    sets = _sets_of(texts, wanted)
 
     def run(batches):
         for batch in batches:
@@ -326,19 +370,20 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     with_hub = shared.withColumn("hub", F.min(F.struct("key", "size")).over(by_token))
     first = with_hub.where(F.col("key") != F.col("hub.key")).where(_close_sizes("size", "hub.size"))
     first = written(first.select(F.col("hub.key").alias("a"), F.col("key").alias("b")).distinct(), "first_pairs")
-    links = written(_links(first, with_ids, owners), "first_links")
+    links = written(_links(first, _sets_of(with_ids, _keys(first), owners)), "first_links")
     groups = written(connected_components(links), "first_components")
 
     # Members that are still apart: every pair of them that shares enough prefix tokens.
     grouped = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    apart = grouped.withColumn("low", F.min("component").over(by_token)).withColumn("high", F.max("component").over(by_token)).where("low <> high")
+    around = {"low": F.min("component"), "high": F.max("component"), "holders": F.count("*")}
+    apart = grouped.withColumns({name: value.over(by_token) for name, value in around.items()}).where("low <> high")
     apart = written(apart.drop("low", "high"), "tokens_apart")
-    pairs = written(_candidates(apart).join(first, ["a", "b"], "left_anti"), "further_pairs")
-    second = written(_most_promising(pairs), "second_pairs")
-    links = links.unionAll(written(_links(second, with_ids, owners), "second_links"))
-    groups = written(connected_components(links), "second_components")
-    last = written(_still_apart(pairs, groups).join(second, ["a", "b"], "left_anti"), "last_pairs")
-    groups = connected_components(links.unionAll(written(_links(last, with_ids, owners), "last_links")))
+    members = written(_neighbourhoods(apart.where(F.col("holders") > FREQUENT)), "neighbourhoods")
+    pairs = _candidates(apart.where(F.col("holders") <= FREQUENT).drop("holders"))
+    pairs = written(pairs.join(first, ["a", "b"], "left_anti"), "further_pairs")
+    sets = _sets_of(with_ids, _keys(pairs).unionAll(members.select("key")), owners)
+    further = written(_links(pairs, sets).unionAll(_links_in_blocks(members, sets)), "further_links")
+    groups = connected_components(links.unionAll(further))
 
     keyed = rows.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = keyed.where("key is not null").groupBy("component").agg(F.min("id").alias("component_id"))
