@@ -208,22 +208,35 @@ def _shared_tokens(postings: DataFrame) -> DataFrame:
     return postings.groupBy("bucket").applyInArrow(run, "token long, key long, size long, matches short, place int")
 
 
-def _candidates(postings: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of different components that share enough of their prefix tokens.
+def _candidates(met: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that share enough of their prefix tokens.
 
-    The closer two sizes are, the more tokens similar sets share. So a pair looks only at
-    the rarer part of both prefixes, and still has to share several tokens there.
+    ``met`` has a row for each token that two sets share, with both sides' columns of the
+    postings. The closer two sizes are, the more tokens similar sets share. So a pair looks
+    only at the rarer part of both prefixes, and still has to share several tokens there.
     """
-    left, right = (postings.select("token", *(F.col(c).alias(f"{c}_{side}") for c in postings.columns if c != "token")) for side in "ab")
     both = f"ceil({SHARE[0]} * (size_a + size_b) / {sum(SHARE)})"
     most = f"least({', '.join(_least_shared(both, f'size_{x}', f'matches_{x}') for x in 'ab')})"
     asked = f"greatest(least(matches_a, matches_b), ceil({most} / {ASKED_PART}))"
-    met = left.join(right, "token").where("key_a < key_b and component_a <> component_b").where(_close_sizes("size_a", "size_b"))
+    met = met.where(_close_sizes("size_a", "size_b"))
     met = met.where(f"place_a < size_a - {both} + {asked} and place_b < size_b - {both} + {asked}")
     pairs = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(F.count("*").alias("n"), F.first(F.expr(asked)).alias("asked"))
     return pairs.where("n >= asked").select("a", "b")
 
 
+def _with_first_holder(postings: DataFrame) -> DataFrame:
+    """Each set beside the one with the smallest key that has the same token."""
+    fields = ("key", "size", "matches", "place")
+    met = postings.withColumn("first", F.min(F.struct(*fields)).over(Window.partitionBy("token")))
+    return met.select(*(F.col(f"first.{c}").alias(f"{c}_a") for c in fields), *(F.col(c).alias(f"{c}_b") for c in fields)).where("key_a < key_b")
+
+
+def _still_apart(postings: DataFrame) -> DataFrame:
+    """All pairs of sets with the same token and different components."""
+    left, right = (postings.select("token", *(F.col(c).alias(f"{c}_{side}") for c in postings.columns if c != "token")) for side in "ab")
+    return left.join(right, "token").where("key_a < key_b and component_a <> component_b")
+
+
 def _neighbourhoods(postings: DataFrame) -> DataFrame:
     """Groups of sets such that any two that share a token are together in at least one.
 
@@ -366,20 +379,18 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     shared = written(_shared_tokens(_postings(texts, _cell_counts(summary), buckets)), "shared_tokens")
     owners = rows.where("key is not null").groupBy("key").agg(F.min(F.coalesce("id", F.lit(NO_ID))).alias("id"))
 
-    by_token = Window.partitionBy("token")
-    with_hub = shared.withColumn("hub", F.min(F.struct("key", "size")).over(by_token))
-    first = with_hub.where(F.col("key") != F.col("hub.key")).where(_close_sizes("size", "hub.size"))
-    first = written(first.select(F.col("hub.key").alias("a"), F.col("key").alias("b")).distinct(), "first_pairs")
+    first = written(_candidates(_with_first_holder(shared)), "first_pairs")
     links = written(_links(first, _sets_of(with_ids, _keys(first), owners)), "first_links")
     groups = written(connected_components(links), "first_components")
 
     # Members that are still apart: every pair of them that shares enough prefix tokens.
     grouped = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    by_token = Window.partitionBy("token")
     around = {"low": F.min("component"), "high": F.max("component"), "holders": F.count("*")}
     apart = grouped.withColumns({name: value.over(by_token) for name, value in around.items()}).where("low <> high")
     apart = written(apart.drop("low", "high"), "tokens_apart")
     members = written(_neighbourhoods(apart.where(F.col("holders") > FREQUENT)), "neighbourhoods")
-    pairs = _candidates(apart.where(F.col("holders") <= FREQUENT).drop("holders"))
+    pairs = _candidates(_still_apart(apart.where(F.col("holders") <= FREQUENT).drop("holders")))
     pairs = written(pairs.join(first, ["a", "b"], "left_anti"), "further_pairs")
     sets = _sets_of(with_ids, _keys(pairs).unionAll(members.select("key")), owners)
     further = written(_links(pairs, sets).unionAll(_links_in_blocks(members, sets)), "further_links")
