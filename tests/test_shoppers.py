@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from tidemark.plans import access, shoppers
 
@@ -55,3 +56,8 @@ def test_next_pages_follow_a_plain_walk(spark):
         last[ip] = (url, ts)
     found = access.next_pages(spark.createDataFrame(hits, "line_no long, ip string, url string, ts timestamp"))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_pairs_of_items_are_counted_where_their_lists_arrive(spark, capsys):
+    shoppers.most_similar(spark.createDataFrame([(1, 1), (2, 1)], "item long, user long"), "item", "user").explain()
+    assert not re.search(r"hashpartitioning\(a#\d+, b#", capsys.readouterr().out)
