@@ -31,3 +31,10 @@ def test_item_counts_are_dealt_over_more_tasks_as_rows_grow(spark, views):
     counts = behavior.item_view_counts(spark, views)
     assert _tasks(counts) == 4
     assert counts.count() == 300 * 12
+
+
+def test_mean_times_are_dealt_over_more_tasks_and_exact(spark, views):
+    means = behavior.item_avg_event_time(spark, views)
+    assert _tasks(means) == 4
+    second = F.unix_seconds(F.lit(NOON)) + F.col("item_id")
+    assert means.where(F.col("avg_ts") == second).count() == 300 * 12
