@@ -40,7 +40,7 @@ def test_mean_times_are_dealt_over_more_tasks_and_exact(spark, views):
     assert means.where(F.col("avg_ts") == second).count() == 300 * 12
 
 
-@pytest.mark.parametrize("job", [behavior.hot_items])
+@pytest.mark.parametrize("job", [behavior.hot_items, behavior.hot_items_report])
 def test_rankings_sort_windows_in_many_tasks(spark, views, job, capsys):
     job(spark, views).explain()
     assert ", 4), REPARTITION_BY_NUM" in capsys.readouterr().out
