@@ -44,3 +44,12 @@ def test_mean_times_are_dealt_over_more_tasks_and_exact(spark, views):
 def test_rankings_sort_windows_in_many_tasks(spark, views, job, capsys):
     job(spark, views).explain()
     assert ", 4), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_bitmaps_are_built_in_hashed_words(spark, capsys):
+    rows = spark.range(500).select("id", F.lit(NOON).alias("ts"))
+    found = window_distinct_bitmap(rows, "ts", "1 hour", "id")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+    assert found.first().uv == 500

@@ -5,11 +5,11 @@
   that pair, then a count per window. No single task ever sees all ids of a
   window.
 * ``window_distinct_bitmap`` – ids are hashed to positions of a ``2^bits``
-  bitmap (the seed-55 string hash) and the distinct positions are counted
-  with Spark's bitmap aggregates: per (window, bitmap bucket of 32768 bits)
-  a 4 KiB bitmap is built with map-side merging, then bit counts are summed
-  per window. Memory per window is bounded by the bitmap size; colliding
-  ids count once, so the result never exceeds the exact count.
+  bitmap (the seed-55 string hash), kept as words of 64 bits: per (window,
+  word) the bits are or-ed together, with map-side merging, then bit counts
+  are summed per window. Words without a bit take no memory, so a window
+  takes no more than its ids or the bitmap's size need; colliding ids count
+  once, so the result never exceeds the exact count.
 * ``window_distinct_approx`` – HyperLogLog++ (``approx_count_distinct``),
   a few KiB per window whatever the number of ids.
 """
@@ -38,13 +38,10 @@ def window_distinct(
 
 
 def bitmap_bucket_counts(bits: DataFrame, group_by: Sequence[Column | str], bit: str = "bit") -> DataFrame:
-    """Per group and 32768-bit bitmap bucket: number of set bits.
-
-    ``bit`` is a 0-based position; Spark's bitmap functions number from 1.
-    """
-    one_based = F.col(bit) + 1
-    return bits.groupBy(*group_by, F.bitmap_bucket_number(one_based).alias("_bucket")).agg(
-        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(one_based))).alias("_bits")
+    """Per group and 64-bit word of the bitmap: number of set bits; ``bit`` is a 0-based position."""
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.col(bit), F.lit(64)).cast("int"))
+    return bits.groupBy(*group_by, F.shiftright(bit, 6).alias("_bucket")).agg(
+        F.bit_count(F.bit_or(mask)).alias("_bits")
     )
 
 
