@@ -46,6 +46,13 @@ def test_rankings_sort_windows_in_many_tasks(spark, views, job, capsys):
     assert ", 4), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_client_rankings_sort_windows_in_many_tasks(spark, scratch_dir, monkeypatch, capsys):
+    monkeypatch.setattr(windows, "WINDOWS_PER_TASK", 1000)
+    spark.range(100).selectExpr("id AS line_no", "'made up' AS line").write.parquet(f"{scratch_dir}/access_log.parquet")
+    access.hot_client_ips(spark, scratch_dir).explain()
+    assert ", 13), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_bitmaps_are_built_in_hashed_words(spark, capsys):
     rows = spark.range(500).select("id", F.lit(NOON).alias("ts"))
     found = window_distinct_bitmap(rows, "ts", "1 hour", "id")

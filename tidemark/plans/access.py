@@ -249,7 +249,7 @@ FROM ranked WHERE rk <= 3 GROUP BY e
 def hot_client_ips(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Top ``n`` client IPs per sliding page window (every hit counts), to spot crawlers."""
     hits = parse_access_log(spark, data_dir).select("ip", "ts")
-    counts = sliding_count(hits, "ts", PAGE_WINDOW, PAGE_SLIDE, ["ip"], best=n)
+    counts = sliding_count(hits, "ts", PAGE_WINDOW, PAGE_SLIDE, ["ip"], best=n, rows=read_table(spark, data_dir, "access_log").count())
     ranked = top_n_by_count(counts, "window_end", "ip", n)
     return ranked.select(
         "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "ip", "cnt"
