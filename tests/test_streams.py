@@ -82,6 +82,17 @@ def test_item_reports_from_text_lines(spark, scratch_dir):
     assert reasons == dict(zip(bad, ("too_few_fields", "too_few_fields", "bad_user", "bad_time", "bad_category", "bad_item")))
 
 
+def test_streamed_item_views_are_stored_once_and_not_per_window(spark, scratch_dir):
+    views = [(n, n % 40, None, "pv", _time(n * 20 - n % 3 * 590)) for n in range(600)]  # made up
+    end = [(-1, -1, None, "pv", _time(10_000_000))]
+    for part in (views[:250], views[250:], end):
+        spark.createDataFrame(part, SCHEMAS["user_behavior"]).write.mode("append").parquet(table_path(f"{scratch_dir}/in", "user_behavior"))
+        jobs.await_all(jobs.hot_items(stream_table(spark, f"{scratch_dir}/in", "user_behavior"), f"{scratch_dir}/out", f"{scratch_dir}/ckpt"))
+    spark.createDataFrame(views, SCHEMAS["user_behavior"]).write.parquet(table_path(scratch_dir, "user_behavior"))
+    assert sorted(jobs.read_batches(spark, f"{scratch_dir}/out").collect()) == sorted(behavior.hot_items(spark, scratch_dir).collect())
+    assert spark.read.parquet(f"{scratch_dir}/ckpt/hot_items/item_counts/changes").count() <= len(views) + 1
+
+
 # Clicks made up for the test: one (user, ad, day) goes over a cap of 3 with
 # ties, a repeated row, a null city and a late arrival after a restart.
 CAP_FIRST = [
