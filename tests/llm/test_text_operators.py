@@ -115,6 +115,15 @@ def test_repeated_passages_equal_a_comparison_of_all_windows(spark, corpus):
     assert _sorted(found.collect()) == _sorted(expected)
 
 
+def test_anchors_cover_all_windows_and_fill_the_filter_evenly():
+    data = np.random.default_rng(4).integers(97, 123, 40_000, dtype=np.uint8)
+    bounds = np.array([0, 0, 30, 79, 129, 20_000, 39_990, 40_000])
+    first, last, anchors = repeated_passages.anchored_windows(data, bounds)
+    covered = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
+    assert covered.tolist() == repeated_passages.window_starts(bounds).tolist()
+    assert np.bincount((anchors >> np.uint64(62)).astype(int), minlength=4).min() > len(anchors) / 5
+
+
 def test_merged_runs_are_sorted_and_know_their_shared_prefixes():
     rng = random.Random(2)
     runs = [sorted(bytes(rng.choices(b"ab", k=6)) for _ in range(rng.randrange(12))) for _ in range(5)]

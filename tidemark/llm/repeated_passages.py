@@ -36,8 +36,13 @@ PASSAGE = PASSAGE_STEPS + 2 * LENGTH - ANCHOR
 AROUND = 2 * LENGTH - ANCHOR
 """Longest passage and longest text around a single anchor."""
 HASHES_HELD, BYTES_HELD = 1_500_000, 12 << 20
-BITMAP_BITS = 27
+SLICE = 1 << 18
+"""Bytes of text searched for anchors at once; their hashes stay in the processor's cache."""
+BUCKET_BYTES = 8 << 20
+FILTER_BITS = range(20, 31)
 _TAIL = 8 + 8 + 4  # document, row, position
+_UPPER_HALF = np.uint64(0xFFFFFFFF00000000)
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9], np.uint64)
 
 
 def window_starts(bounds: np.ndarray) -> np.ndarray:
@@ -60,41 +65,57 @@ def passages(first: np.ndarray, last: np.ndarray, anchors: np.ndarray) -> tuple[
     return first[cuts], last[np.append(cuts[1:], len(first)) - 1] if len(cuts) else last
 
 
+def _anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """Hashes of the ``ANCHOR`` bytes from every position that has so many left, from three words of 8 bytes each."""
+    words = np.lib.stride_tricks.sliding_window_view(data, 8).view("<u8").ravel() * _FACTORS[0]
+    words ^= words >> np.uint64(32)
+    hashes = words[:-16] * _FACTORS[1]
+    hashes += words[8:-8]
+    hashes *= _FACTORS[2]
+    hashes += words[16:]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= _FACTORS[3]
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
 def anchored_windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last start of the windows with one anchor, and the anchor's hash."""
     empty = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return empty, empty, empty.astype(np.uint64)
-    hashes, steps = RollingHash(data).windows(ANCHOR), LENGTH - ANCHOR + 1
-    least, at, reach = hashes, np.arange(len(hashes), dtype=np.int32), 1
-    while reach < steps:  # leftmost least hash of ever wider ranges
+    hashes, steps, reach = _anchor_hashes(data), LENGTH - ANCHOR + 1, 1
+    # With the position in the lower half, the least value is the leftmost least hash.
+    least = (hashes & _UPPER_HALF) | np.arange(len(hashes), dtype=np.uint64)
+    while reach < steps:  # of ever wider ranges
         step = min(reach, steps - reach)
-        later = least[step:] < least[:-step]
-        at = np.where(later, at[step:], at[:-step])
-        least = np.where(later, least[step:], least[:-step])
+        least = np.minimum(least[step:], least[:-step])
         reach += step
-    starts = window_starts(bounds)
-    at = at[starts]
-    new = np.ones(len(starts), bool)
-    new[1:] = at[1:] != at[:-1]
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(starts)) - 1
-    return starts[first], starts[last], hashes[at[first]]
+    new = np.ones(len(least) + 1, bool)
+    np.not_equal(least[1:], least[:-1], out=new[1:-1])
+    ends = np.maximum(bounds[1:] - LENGTH + 1, bounds[:-1])
+    new[np.minimum(bounds, len(least))] = True
+    new[np.minimum(ends, len(least))] = True
+    cuts = np.flatnonzero(new)
+    first, last = cuts[:-1], cuts[1:] - 1
+    within = first < ends[np.searchsorted(bounds, first, side="right") - 1]
+    first, last = first[within], last[within]
+    # The least of many hashes are small numbers; mixed again, they fill all of the filter evenly.
+    return first, last, mix(hashes[(least[first] & ~_UPPER_HALF).astype(np.int64)])
 
 
 def _anchors_by_document(batches) -> Iterator[np.ndarray]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", SLICE):
         data, bounds = text_bytes(part.column("text"))
         starts, _, anchors = anchored_windows(data, bounds)
         edges = np.searchsorted(starts, bounds).tolist()
         yield from (np.unique(anchors[a:b]) for a, b in zip(edges, edges[1:]) if a < b)
 
 
-def _shared_hashes(rows: DataFrame, hashes_of, buckets_log2: int) -> np.ndarray:
+def _shared_hashes(rows: DataFrame, hashes_of, buckets_log2: int, bits_log2: int) -> np.ndarray:
     """Bitmap over hashes that ``hashes_of`` yields for more than one document.
 
-    Its size is fixed. Once very many hashes are shared it lets others through too,
-    which costs time but changes no result.
+    It lets a few others through too, which costs time but changes no result.
     """
     low = np.uint64((1 << 32) - 1)
 
@@ -120,7 +141,7 @@ def _shared_hashes(rows: DataFrame, hashes_of, buckets_log2: int) -> np.ndarray:
         if held:
             yield flush()
 
-    part_bits = BITMAP_BITS - buckets_log2
+    part_bits = bits_log2 - buckets_log2
 
     def shared(key, table):
         hashes = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("hashes").to_pylist()]))
@@ -130,13 +151,13 @@ def _shared_hashes(rows: DataFrame, hashes_of, buckets_log2: int) -> np.ndarray:
 
     bitmap = np.zeros((1 << buckets_log2, (1 << part_bits) // 8), np.uint8)
     found = rows.mapInArrow(run, "bucket int, hashes binary").groupBy("bucket")
-    for r in found.applyInArrow(shared, "bucket int, bits binary").collect():  # BITMAP_BITS / 8 bytes in all
+    for r in found.applyInArrow(shared, "bucket int, bits binary").collect():  # at most 128 MB in all
         bitmap[r.bucket] = np.frombuffer(r.bits, np.uint8)
     return bitmap.ravel()
 
 
 def _may_be_shared(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+    place = (hashes >> np.uint64(62 - len(bitmap).bit_length())).astype(np.int64)  # of 8 * len(bitmap) bits
     return bitmap[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
 
 
@@ -325,7 +346,7 @@ def _single_windows(data: np.ndarray, bounds: np.ndarray):
     return RollingHash(data).ranges(starts, starts + LENGTH), starts, np.full(len(starts), LENGTH)
 
 
-def _finer_runs(merged: DataFrame, cut, width: int, buckets: int, buckets_log2: int) -> DataFrame:
+def _finer_runs(merged: DataFrame, cut, width: int, buckets: int, *filter_size: int) -> DataFrame:
     """Runs of the parts that ``cut`` makes of open texts, as far as several documents may hold them."""
     opened = merged.where("open is not null").select("open", "texts")
 
@@ -337,7 +358,7 @@ def _finer_runs(merged: DataFrame, cut, width: int, buckets: int, buckets_log2:
             hashes, docs = hashes[order], docs[order]
             yield hashes[np.append(True, (hashes[1:] != hashes[:-1]) | (docs[1:] != docs[:-1]))[: len(hashes)]]
 
-    sent = opened.sparkSession.sparkContext.broadcast(_shared_hashes(opened, hashes_of, buckets_log2))
+    sent = opened.sparkSession.sparkContext.broadcast(_shared_hashes(opened, hashes_of, *filter_size))
 
     def parts(batches):
         for data, bounds, docs, rows, places in _open_texts(batches):
@@ -411,12 +432,15 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
-    buckets = 8 * max(32, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    buckets_log2 = min(16, max(9, buckets.bit_length()))
-    sent = spark.sparkContext.broadcast(_shared_hashes(texts.select("text"), _anchors_by_document, buckets_log2))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Both grow with the texts: what a task merges at once stays small, and the filter keeps telling hashes apart.
+    buckets = max(32, int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+    bits_log2 = min(max(FILTER_BITS[0], (size // 8).bit_length()), FILTER_BITS[-1])
+    filter_size = min(16, max(9, buckets.bit_length())), bits_log2
+    sent = spark.sparkContext.broadcast(_shared_hashes(texts.select("text"), _anchors_by_document, *filter_size))
 
     def suffixes(batches):
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             data, bounds = text_bytes(part.column("text"))
             first, last, anchors = anchored_windows(data, bounds)
             found = _may_be_shared(sent.value, anchors)
@@ -430,9 +454,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     runs = texts.mapInArrow(lambda batches: _held_runs(suffixes(batches), PASSAGE, buckets), _OUT)
     long = written(_merge(runs, PASSAGE, "all"), "merged_passages")
-    runs = _finer_runs(long, _around_anchors, AROUND, buckets, buckets_log2)
+    runs = _finer_runs(long, _around_anchors, AROUND, buckets, *filter_size)
     short = written(_merge(runs, AROUND, "different"), "merged_anchors")
-    runs = _finer_runs(short, _single_windows, LENGTH, buckets, buckets_log2)
+    runs = _finer_runs(short, _single_windows, LENGTH, buckets, *filter_size)
     settled = [long, short, _merge(runs, LENGTH, "none")]
     return _joined_spans(settled, buckets)
 
