@@ -6,6 +6,7 @@ All log lines, clicks and behaviour lines below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -178,3 +179,30 @@ def test_decided_orders_and_transactions_are_forgotten(spark, scratch_dir):
     first_days = labels.where("order_id < 300").select("order_id", "status").collect()
     assert sorted(map(tuple, first_days)) == [(i + 100 * d, orders.TIMEOUT if i % 2 else orders.PAID) for d in range(3) for i in range(40)]
     assert spark.read.parquet(f"{scratch_dir}/payments/matched").where("order_id < 300").count() == 30
+
+
+def _many_orders(spark, folder):
+    """Orders paid in time, late, twice at once or not at all; transactions with and without receipts."""
+    events = [(i, "create", None, _time(i % 50)) for i in range(1000)]
+    events += [(i, "pay", f"t{i}-{k}", _time(i % 50 + (60 if i % 3 else 1000))) for i in range(0, 1000, 2) for k in (1, 0)]
+    receipts = [(f"t{i}-0", "card", _time(i % 50 + (70 if i % 5 else 900))) for i in range(0, 1200, 4)]
+    marker = _time(50_000)
+    for name, rows, last in (("order_events", events, (-1, "pay", "end", marker)), ("pay_receipts", sorted(receipts, key=lambda r: r[2]), ("end", "card", marker))):
+        spark.createDataFrame([*rows, last], SCHEMAS[name]).coalesce(1).write.parquet(table_path(folder, name))
+    return spark.createDataFrame(events, SCHEMAS["order_events"]), spark.createDataFrame(receipts, SCHEMAS["pay_receipts"])
+
+
+def _written(spark, out, columns):
+    return sorted((tuple(r) for name in os.listdir(out) for r in spark.read.parquet(f"{out}/{name}").select(*columns).collect()), key=repr)
+
+
+def test_many_orders_share_few_state_groups(spark, scratch_dir):
+    from tidemark.plans import orders
+    from tidemark.streaming import stateful
+
+    events, _ = _many_orders(spark, scratch_dir)
+    query = stateful.order_timeouts(stream_table(spark, scratch_dir, "order_events"), f"{scratch_dir}/out", f"{scratch_dir}/c")
+    jobs.await_all(query)
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 256
+    expected = orders.label_orders(events).select(*orders.TIMEOUT_COLUMNS).collect()
+    assert _written(spark, f"{scratch_dir}/out", orders.TIMEOUT_COLUMNS) == sorted(map(tuple, expected), key=repr)
