@@ -206,3 +206,17 @@ def test_many_orders_share_few_state_groups(spark, scratch_dir):
     assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 256
     expected = orders.label_orders(events).select(*orders.TIMEOUT_COLUMNS).collect()
     assert _written(spark, f"{scratch_dir}/out", orders.TIMEOUT_COLUMNS) == sorted(map(tuple, expected), key=repr)
+
+
+def test_many_transactions_share_few_state_groups(spark, scratch_dir):
+    from tidemark.plans import orders
+    from tidemark.streaming import stateful
+
+    events, receipts = _many_orders(spark, scratch_dir)
+    feeds = [stream_table(spark, scratch_dir, name) for name in ("order_events", "pay_receipts")]
+    query = stateful.payment_reconciliation(*feeds, f"{scratch_dir}/out", f"{scratch_dir}/c")
+    jobs.await_all(query)
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 256
+    expected = orders.reconcile(orders.first_payments(events), orders.first_receipts(receipts)).select(*orders.RECONCILE_COLUMNS).collect()
+    found = [r for r in _written(spark, f"{scratch_dir}/out", orders.RECONCILE_COLUMNS) if r[0] != "end"]
+    assert found == sorted(map(tuple, expected), key=repr)
