@@ -220,3 +220,33 @@ def test_many_transactions_share_few_state_groups(spark, scratch_dir):
     expected = orders.reconcile(orders.first_payments(events), orders.first_receipts(receipts)).select(*orders.RECONCILE_COLUMNS).collect()
     found = [r for r in _written(spark, f"{scratch_dir}/out", orders.RECONCILE_COLUMNS) if r[0] != "end"]
     assert found == sorted(map(tuple, expected), key=repr)
+
+
+def _drain_logins(spark, folder, job):
+    """Made-up logins of many users in three parts, up to 3 s out of order, with a restart after each part.
+
+    Some come twice, some lines are broken, and one user fails without a pause. Returns the rows
+    written and the number of state groups held after each part.
+    """
+    rng, lines, held = random.Random(5), [], []
+    for n in range(6000):
+        second = 1748858400 + n // 400 - rng.randrange(4)
+        kind = rng.choice(["fail", "fail", "fail", "success", "FAIL", ""])
+        user = 7 if n % 5 == 0 else rng.randrange(900)
+        lines.append((n, "broken,line" if n % 97 == 0 else f"{user},10.0.0.1,{'fail' if user == 7 and n % 400 else kind},{second}"))
+    parts = [lines[:2000], lines[2000:4000] + lines[3990:4000], lines[4000:], [(9000, "-1,10.0.0.1,marker,1748900000")]]
+    for part in parts:
+        spark.createDataFrame(part, SCHEMAS["login_lines"]).write.mode("append").parquet(table_path(folder, "login_lines"))
+        query = job(stream_table(spark, folder, "login_lines"), f"{folder}/out", f"{folder}/checkpoint")
+        jobs.await_all(query)
+        held.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    return sorted(map(tuple, spark.read.parquet(f"{folder}/out").collect())), held
+
+
+def test_many_users_share_few_groups_of_back_to_back_failures(spark, scratch_dir):
+    from tidemark.plans import logins
+    from tidemark.streaming import stateful
+
+    found, held = _drain_logins(spark, scratch_dir, stateful.consecutive_login_failures)
+    assert 0 < max(held) <= 64
+    assert len(found) > 500 and found == sorted(map(tuple, logins.consecutive_login_failures(spark, scratch_dir).collect()))
