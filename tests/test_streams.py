@@ -10,6 +10,7 @@ import os
 import random
 
 import pytest
+from table_comparison import assert_same_rows
 
 from tidemark.operators.lateness import classify_lateness
 from tidemark.operators.ranking import top_n_by_count
@@ -250,3 +251,15 @@ def test_many_users_share_few_groups_of_back_to_back_failures(spark, scratch_dir
     found, held = _drain_logins(spark, scratch_dir, stateful.consecutive_login_failures)
     assert 0 < max(held) <= 64
     assert len(found) > 500 and found == sorted(map(tuple, logins.consecutive_login_failures(spark, scratch_dir).collect()))
+
+
+def test_many_users_share_few_groups_of_failure_bursts(spark, scratch_dir):
+    from tidemark.plans import logins
+    from tidemark.streaming import stateful
+
+    found, held = _drain_logins(spark, scratch_dir, stateful.login_fail_alerts)
+    assert len(found) > 300 and 0 < max(held) <= 64
+    os.makedirs(f"{scratch_dir}/whole")
+    lines = spark.read.parquet(table_path(scratch_dir, "login_lines")).toPandas()
+    lines.to_parquet(table_path(f"{scratch_dir}/whole", "login_lines"))
+    assert_same_rows(spark.read.parquet(f"{scratch_dir}/out"), f"{scratch_dir}/whole", logins.LOGIN_FAIL_ALERTS_SQL)
