@@ -15,7 +15,7 @@ from tidemark.operators.caps import cap_warnings, daily_cap
 from tidemark.operators.lateness import classify_lateness
 from tidemark.operators.ranking import ranking_report, top_n_by_count
 from tidemark.operators.windows import native_sliding_count, sliding_count
-from tidemark.plans import access, ads, logins, orders
+from tidemark.plans import access, ads, behavior, logins, orders
 
 T0 = dt.datetime(2025, 6, 2, 0, 0, 0)
 
@@ -239,6 +239,39 @@ def test_access_log_quarantine_reasons(spark):
     assert bad == {3: "too_few_tokens", 4: "too_few_tokens", 5: "bad_time", 6: "bad_time", 7: "bad_time"}
 
 
+BEHAVIOR_LINES = {
+    # made up for the test
+    "1,2,3,pv,10": (1, 2, 3, "pv", 10, None),
+    "-1,2,,,-10,more,": (-1, 2, None, None, -10, None),
+    "1,2,3, PV ,9223372036854": (1, 2, 3, " PV ", 9223372036854, None),
+    None: (None, None, None, None, None, "too_few_fields"),
+    "": (None, None, None, None, None, "too_few_fields"),
+    "x,2,3,pv": (None, 2, 3, "pv", None, "too_few_fields"),
+    " 1,x,3,pv,10": (None, None, 3, "pv", 10, "bad_user"),
+    "9223372036854775808,2,3,pv,10": (None, 2, 3, "pv", 10, "bad_user"),
+    "1,+2,x,pv,10": (1, None, None, "pv", 10, "bad_item"),
+    "1,2,2147483648,pv,10": (1, 2, None, "pv", 10, "bad_category"),
+    "1,2,3,pv,": (1, 2, 3, "pv", None, "bad_time"),
+    "1,2,3,pv,9223372036855": (1, 2, 3, "pv", None, "bad_time"),
+}
+
+
+def test_behavior_lines_with_their_reasons(spark):
+    lines = spark.createDataFrame([(line,) for line in [*BEHAVIOR_LINES, "1,2,3,pv,10"]], "value string")
+    read = behavior.read_behavior(lines).withColumn("ts", F.unix_seconds("ts"))
+    assert read.columns == ["line", "user_id", "item_id", "category_id", "behavior", "ts", "reason"]
+    expected = [(line, *row) for line, row in BEHAVIOR_LINES.items()] + [("1,2,3,pv,10", 1, 2, 3, "pv", 10, None)]
+    assert [tuple(r) for r in read.collect()] == expected
+    assert behavior.parse_behavior(lines).count() == 4 and behavior.reject_behavior(lines).count() == 9
+
+
+@pytest.mark.parametrize("job", [behavior.parse_behavior, behavior.reject_behavior])
+def test_a_behavior_line_is_split_once_by_compiled_code(spark, sf0001, job):
+    lines = behavior.publish_behavior_lines(spark, sf0001)
+    plan = job(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("split(") == 1 and "lambda" not in plan
+
+
 def test_login_quarantine_reasons(spark):
     # Made-up login lines, good and broken, for the test.
     lines = [

parse_behavior_lines: parse fields with compiled code

Symptom: Parsing and quarantining the feed's lines cost 940 CPU seconds per GB of input.
Evidence: The fields were computed in lambda functions over an array, which Spark interprets for
each row. Without them, but as plain columns, a pass took 160 to 180 CPU seconds instead of 31,
because Spark copied the parsing into the filter on the reason.
Fix: A line is split once, its fields are plain columns, and only the finished row goes through
inline, which keeps the filter behind it. All of it is compiled. Rows and reasons are the same.
Effect: at 1 GB of input CPU 853 -> 436 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4286 -> 2376 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.84 -> 10.84 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 810 -> 576 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -401,37 +401,33 @@ def read_behavior(lines: DataFrame, value: str = "value") -> DataFrame:
 
     Returns ``line, user_id, item_id, category_id, behavior, ts, reason``.
     """
-    # Functions over an array keep each result once; as columns, Spark would copy the
-    # expressions into each other and split a line anew for every field and rule.
-    fields = F.transform(
-        F.array(tokens(F.col(value), ",")),
-        lambda parts: F.struct(
-            F.size(parts).alias("n"),
-            strict_long(token(parts, 0)).alias("user_id"),
-            strict_long(token(parts, 1)).alias("item_id"),
-            strict_int(token(parts, 2)).alias("category_id"),
-            token(parts, 2).alias("category"),
-            token(parts, 3).alias("behavior"),
-            epoch_seconds(token(parts, 4)).alias("secs"),
-        ),
+    parts = F.col("parts")
+    fields = lines.select(F.col(value).alias("line"), tokens(F.col(value), ",").alias("parts")).select(
+        "line",
+        F.size(parts).alias("n"),
+        strict_long(token(parts, 0)).alias("user_id"),
+        strict_long(token(parts, 1)).alias("item_id"),
+        strict_int(token(parts, 2)).alias("category_id"),
+        token(parts, 2).alias("category"),
+        token(parts, 3).alias("behavior"),
+        epoch_seconds(token(parts, 4)).alias("secs"),
     )
-    rows = F.transform(
-        fields,
-        lambda f: F.struct(
-            f["user_id"].alias("user_id"),
-            f["item_id"].alias("item_id"),
-            f["category_id"].alias("category_id"),
-            F.when(f["behavior"] != "", f["behavior"]).alias("behavior"),
-            F.timestamp_seconds(f["secs"]).alias("ts"),
-            F.when(f["n"].isNull() | (f["n"] < 5), "too_few_fields")
-            .when(f["user_id"].isNull(), "bad_user")
-            .when(f["item_id"].isNull(), "bad_item")
-            .when((f["category"] != "") & f["category_id"].isNull(), "bad_category")
-            .when(f["secs"].isNull(), "bad_time")
-            .alias("reason"),
-        ),
+    reason = (
+        F.when(F.col("n").isNull() | (F.col("n") < 5), "too_few_fields")
+        .when(F.col("user_id").isNull(), "bad_user")
+        .when(F.col("item_id").isNull(), "bad_item")
+        .when((F.col("category") != "") & F.col("category_id").isNull(), "bad_category")
+        .when(F.col("secs").isNull(), "bad_time")
     )
-    return lines.select(F.col(value).alias("line"), F.inline(rows))
+    # Spark would copy plain columns into a later filter on the reason, and split a line anew for
+    # every field and rule in it. It doesn't look into the rows that inline makes.
+    row = F.struct(
+        "user_id", "item_id", "category_id",
+        F.when(F.col("behavior") != "", F.col("behavior")).alias("behavior"),
+        F.timestamp_seconds("secs").alias("ts"),
+        reason.alias("reason"),
+    )
+    return fields.select("line", F.inline(F.array(row)))
 
 
 def parse_behavior(lines: DataFrame, value: str = "value") -> DataFrame:
